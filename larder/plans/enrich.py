@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.json import pairs_last_wins
 from larder.operators.numbering import assign_batches, global_row_number
 from larder.sources.tables import read_tables
 
@@ -161,14 +162,7 @@ def decode_responses(responses: DataFrame, response: str = "response") -> DataFr
         "batch_id", header.alias("_header"), F.explode(F.map_filter("_m", lambda k, v: k.rlike(RECORD_KEY_PATTERN)))
     )
     values = F.split(F.col("value"), r"\|", -1)
-    n = F.least(F.size("_header"), F.size(values))
-    pairs = F.arrays_zip(F.slice("_header", 1, n).alias("name"), F.slice(values, 1, n).alias("val"))
-    # Keep a pair only when no later pair has the same name: the last value wins.
-    last_only = F.filter(
-        pairs,
-        lambda p, i: ~F.exists(F.slice(pairs, i + 2, F.greatest(n - i - 1, F.lit(0))), lambda q: q["name"] == p["name"]),
-    )
-    record = F.map_from_entries(last_only)
+    record = F.map_from_entries(pairs_last_wins(F.col("_header"), values))
     return recs.select(
         "batch_id",
         F.regexp_extract("key", r"rec([0-9]+)", 1).cast("bigint").alias("slot"),
