@@ -4,11 +4,12 @@
 one task.  Instead:
 
 1. range-partition the rows on the order keys and sort each partition;
-2. freeze that layout with a reliable checkpoint (range bounds are sampled,
-   so a recompute could move rows between partitions);
-3. read each row's partition and position from
-   ``monotonically_increasing_id`` (documented layout: partition index in
-   the upper 31 bits, record number within the partition in the lower 33);
+2. take each row's partition (``spark_partition_id``) and position within
+   it (the lower 33 bits of ``monotonically_increasing_id``, documented as
+   the record number within the partition) in the sorting tasks;
+3. freeze rows with their positions (range bounds are sampled, so a
+   recompute could move rows between partitions) -- a reliable checkpoint
+   or a table snapshot;
 4. add each partition's offset, the running count of the partitions before
    it.  The offsets table has one row per partition, a size fixed by the
    partition count and not by the data, so it is broadcast.
@@ -18,6 +19,8 @@ One shuffle (the range exchange), no second sort, no single-task step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,31 +34,36 @@ def global_row_number(
     order: list[str | Column],
     name: str = "row_number",
     partitions: int | None = None,
+    freeze: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Number rows 1..N in the order of ``order`` (ascending), without gaps.
 
     Rows equal on every order key are numbered in an arbitrary but frozen
-    order.  The result is backed by a checkpoint under the session's
-    ``spark.checkpoint.dir``.
+    order.  ``freeze`` stores the located rows (default: a reliable
+    checkpoint under the session's ``spark.checkpoint.dir``); pass a table
+    snapshot to control when the frozen copy is dropped.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    frozen = ranged.checkpoint(eager=True)
-    mid = F.monotonically_increasing_id()
-    located = frozen.withColumns(
+    # Partition and position are taken in the sorting tasks themselves, then frozen with the rows.
+    located = ranged.withColumns(
         {
-            "_part": F.shiftright(mid, _POSITION_BITS),
-            "_pos": mid.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
+            "_part": F.spark_partition_id().cast("bigint"),
+            "_pos": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
         }
     )
-    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    if freeze is None:
+        checkpoint_root(spark)
+        frozen = located.checkpoint(eager=True)
+    else:
+        frozen = freeze(located)
+    sizes = frozen.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset")
     )
-    numbered = located.join(F.broadcast(offsets), "_part").withColumn(
+    numbered = frozen.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + F.col("_pos") + 1).cast("bigint")
     )
     return numbered.drop("_part", "_pos", "_offset")

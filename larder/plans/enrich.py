@@ -17,6 +17,7 @@ callers set by repartitioning the (small) payload table.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable, Iterator
 
@@ -24,9 +25,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.json import pairs_last_wins
+from larder.functions.json import json_text, pairs_last_wins
 from larder.operators.numbering import assign_batches, global_row_number
-from larder.sources.tables import read_tables
+from larder.sources import catalog
+from larder.sources.files import relative_path, write_jsonl
+from larder.sources.loads import incremental_load
 
 # Largest batch the service accepts, and the default.
 MAX_BATCH_SIZE = 300
@@ -96,14 +99,18 @@ def _check_size(size: int) -> int:
     return int(size)
 
 
-def pending_batches(lines: DataFrame, size: int = MAX_BATCH_SIZE) -> DataFrame:
+def pending_batches(
+    lines: DataFrame, size: int = MAX_BATCH_SIZE, freeze: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Number lines 1..N by (customer_id, request_body) and cut them into batches.
 
-    The numbered lines are frozen (checkpointed), so every batch reads the
-    same rows even if a task is recomputed.
+    The numbered lines are frozen (by default checkpointed; ``freeze`` may
+    snapshot them into a work table instead), so every batch reads the same
+    rows even if a task is recomputed.
     """
     size = _check_size(size)
-    numbered = global_row_number(lines, [F.col("customer_id").asc(), F.col("request_body").asc()])
+    order = [F.col("customer_id").asc(), F.col("request_body").asc()]
+    numbered = global_row_number(lines, order, freeze=freeze)
     return assign_batches(numbered, size).select(
         "row_number", "batch_id", "slot", "customer_id", "request_body"
     )
@@ -239,3 +246,97 @@ def records_as_json(decoded: DataFrame) -> DataFrame:
 def lead_id(raw: Column) -> Column:
     """The record's ``lead_id`` as bigint; NULL when missing or not an integer."""
     return F.try_variant_get(raw, "$.lead_id", "bigint")
+
+
+# ---------------------------------------------------------------------------
+# Enrichment responses
+# ---------------------------------------------------------------------------
+
+
+def land_enrichment_records(decoded: DataFrame, landing_root: str, run_id: str) -> None:
+    """Write decoded records as JSON lines grouped by run and batch (one folder each)."""
+    rows = decoded.select(
+        F.to_json("record").alias("value"),
+        F.lit(run_id).alias("run_id"),
+        F.col("batch_id").cast("string").alias("batch_id"),
+    )
+    write_jsonl(rows, landing_root, ["run_id", "batch_id"])
+
+
+def enrichment_reader(spark: SparkSession, landing_root: str, loaded_at: dt.datetime):
+    """Reader of landed response files into raw rows keyed by the record's lead id."""
+
+    def read(paths: list[str]) -> DataFrame:
+        lines = spark.read.text(paths)
+        raw = json_text(F.col("value"))
+        return lines.select(
+            raw.alias("raw_data"),
+            relative_path(F.col("_metadata.file_path"), landing_root).alias("filename"),
+            F.lit(loaded_at).cast("timestamp").alias("updated"),
+            lead_id(F.try_parse_json(raw)).alias("customer_id"),
+        )
+
+    return read
+
+
+def load_enrichment_responses(
+    spark: SparkSession, landing_root: str, raw_table: str, loaded_at: dt.datetime, full_refresh: bool = False
+) -> DataFrame:
+    """Load landed response files once into the raw enrichment table; returns the table."""
+    incremental_load(
+        spark, landing_root, raw_table, enrichment_reader(spark, landing_root, loaded_at),
+        full_refresh=full_refresh, loaded_at=loaded_at,
+    )
+    return spark.table(raw_table)
+
+
+# ---------------------------------------------------------------------------
+# The daily enrichment run
+# ---------------------------------------------------------------------------
+
+
+def enriched_ids(spark: SparkSession, raw_table: str) -> DataFrame:
+    """Customer ids already holding a stored response (none while the raw table is missing)."""
+    if catalog.table_exists(spark, raw_table):
+        return spark.table(raw_table).select("customer_id")
+    return spark.createDataFrame([], "customer_id bigint")
+
+
+def customer_enrichment(
+    spark: SparkSession,
+    customers: DataFrame,
+    addresses: DataFrame,
+    attributes: DataFrame,
+    client_factory: Callable[[], Client],
+    landing_root: str,
+    raw_table: str,
+    work_database: str,
+    run_id: str,
+    loaded_at: dt.datetime,
+    size: int = MAX_BATCH_SIZE,
+    full_refresh: bool = False,
+    concurrency: int = 8,
+    sleep: Callable[[float], None] = time.sleep,
+) -> DataFrame:
+    """Enrich every customer without a stored response; returns one result row per batch.
+
+    Pending lines are numbered and frozen in a work table (dropped when the
+    run ends), packed per batch and sent to the service; answers of
+    successful batches are decoded, landed as JSON lines under
+    ``landing_root/run_id=<run>/batch_id=<n>/`` and loaded once into the raw
+    table, whose customer ids are skipped by the next run.
+    """
+    work = f"{work_database}.enrichment_work_{run_id}"
+    try:
+        pending = pending_customers(customers, enriched_ids(spark, raw_table), full_refresh)
+        lines = customer_request_lines(pending, addresses)
+        batches = pending_batches(lines, size, freeze=lambda d: catalog.snapshot_table(d, work))
+        results = enrich_batches(batch_payloads(batches), attributes, client_factory, concurrency, sleep=sleep)
+        # Answers are stored before they are decoded: a rerun task must not call the service again.
+        results = catalog.snapshot_table(results, f"{work_database}.enrichment_results_{run_id}")
+        decoded = decode_responses(results.where(F.col("ok")))
+        land_enrichment_records(decoded, landing_root, run_id)
+        load_enrichment_responses(spark, landing_root, raw_table, loaded_at, full_refresh)
+        return results.select("batch_id", "ok", "attempts", "error")
+    finally:
+        catalog.drop_table(spark, work)

@@ -31,14 +31,12 @@ from pyspark.sql.types import (
 )
 
 from larder.functions.json import json_text
-from larder.plans.enrich import lead_id
 from larder.sources import catalog
 from larder.sources.files import (
     delimited_records,
     infer_table,
     list_files,
     load_by_name,
-    relative_path,
     write_jsonl,
 )
 from larder.sources.loads import incremental_load
@@ -188,48 +186,6 @@ def mail_response_ingest(
     return spark.table(raw_table)
 
 
-# ---------------------------------------------------------------------------
-# Enrichment responses
-# ---------------------------------------------------------------------------
-
-
-def land_enrichment_records(decoded: DataFrame, landing_root: str, run_id: str) -> None:
-    """Write decoded records as JSON lines grouped by run and batch (one folder each)."""
-    rows = decoded.select(
-        F.to_json("record").alias("value"),
-        F.lit(run_id).alias("run_id"),
-        F.col("batch_id").cast("string").alias("batch_id"),
-    )
-    write_jsonl(rows, landing_root, ["run_id", "batch_id"])
-
-
-def enrichment_reader(spark: SparkSession, landing_root: str, loaded_at: dt.datetime):
-    """Reader of landed response files into raw rows keyed by the record's lead id."""
-
-    def read(paths: list[str]) -> DataFrame:
-        lines = spark.read.text(paths)
-        raw = json_text(F.col("value"))
-        return lines.select(
-            raw.alias("raw_data"),
-            relative_path(F.col("_metadata.file_path"), landing_root).alias("filename"),
-            F.lit(loaded_at).cast("timestamp").alias("updated"),
-            lead_id(F.try_parse_json(raw)).alias("customer_id"),
-        )
-
-    return read
-
-
-def load_enrichment_responses(
-    spark: SparkSession, landing_root: str, raw_table: str, loaded_at: dt.datetime, full_refresh: bool = False
-) -> DataFrame:
-    """Load landed response files once into the raw enrichment table; returns the table."""
-    incremental_load(
-        spark, landing_root, raw_table, enrichment_reader(spark, landing_root, loaded_at),
-        full_refresh=full_refresh, loaded_at=loaded_at,
-    )
-    return spark.table(raw_table)
-
-
 # ---------------------------------------------------------------------------
 # Messaging export
 # ---------------------------------------------------------------------------
