@@ -1,0 +1,22 @@
+"""Spread CPU-heavy row work over the cluster when a scan yields few partitions.
+
+A small input (one Parquet row group, one gzipped file) is read by a single
+task; per-row work such as JSON parsing or a chain of regular expressions
+then runs on one core.  ``spread`` adds a round-robin exchange only in that
+case: on large inputs, whose scans already have at least one partition per
+core, it changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (default: the cluster's parallelism)."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -80,12 +80,12 @@ def _as_int(v: Column) -> Column:
     return F.when(~_is_bool(v) & t.rlike(_INT), t.try_cast("bigint"))
 
 
-def _truth(v: Column) -> Column:
+def _truth(v: Column, as_int: Column) -> Column:
     """Truth of a typed value: booleans as written, integers when nonzero, text when non-empty."""
     return (
         F.when(v.isNull(), F.lit(False))
         .when(_is_bool(v), F.lower(v) == "true")
-        .when(_as_int(v).isNotNull(), _as_int(v) != 0)
+        .when(as_int.isNotNull(), as_int != 0)
         .otherwise(F.length(v) > 0)
     )
 
@@ -97,26 +97,30 @@ def parse_tickets(tickets: DataFrame, description: str = "description") -> DataF
     a line that does not give exactly two parts voids the whole ticket (so
     does a trailing newline).  Values whose lower case is true/false are
     booleans, trimmed signed digit strings within 64 bits are integers,
-    anything else stays text as written.
+    anything else stays text as written.  The work is staged (pairs, then
+    raw values, then typed values) so every expression is computed once.
     """
-    lines = F.split(F.col(description), "\n", -1)
-    parts = F.transform(lines, lambda line: F.split(line, ": ", -1))
-    ok = F.col(description).isNotNull() & F.forall(parts, lambda p: F.size(p) == 2)
-    pairs = F.transform(parts, lambda p: F.struct(p[0].alias("k"), p[1].alias("v")))
-    staged = tickets.select(
-        "id", "requester_id", ok.alias("parsed"), F.when(ok, pairs).alias("_pairs"),
-        *[c for c in tickets.columns if c in ("status", "tags")],
+    keep = [c for c in tickets.columns if c in ("status", "tags")]
+    parts = F.transform(F.split(F.col(description), "\n", -1), lambda line: F.split(line, ": ", -1))
+    split = tickets.select("id", "requester_id", *keep, parts.alias("_parts"), F.col(description).isNotNull().alias("_has"))
+    ok = F.col("_has") & F.forall("_parts", lambda p: F.size(p) == 2)
+    paired = split.select(
+        "id", "requester_id", *keep, ok.alias("parsed"),
+        F.when(ok, F.transform("_parts", lambda p: F.struct(p[0].alias("k"), p[1].alias("v")))).alias("_pairs"),
     )
-    uid = _field(F.col("_pairs"), "UserID")
-    commit = _field(F.col("_pairs"), "Commitment")
-    return staged.select(
-        "id", "requester_id", "parsed",
-        _as_int(uid).alias("user_id"),
-        uid.alias("user_id_text"),
+    raw = paired.select(
+        "id", "requester_id", *keep, "parsed",
+        _field(F.col("_pairs"), "UserID").alias("user_id_text"),
         _field(F.col("_pairs"), "Email").alias("email"),
-        commit.alias("commitment_text"),
-        F.when(F.col("parsed"), _truth(commit)).otherwise(F.lit(False)).alias("commitment"),
-        *[c for c in staged.columns if c in ("status", "tags")],
+        _field(F.col("_pairs"), "Commitment").alias("commitment_text"),
+    )
+    typed = raw.select(
+        "*", _as_int(F.col("user_id_text")).alias("user_id"), _as_int(F.col("commitment_text")).alias("_commit_int")
+    )
+    return typed.select(
+        "id", "requester_id", "parsed", "user_id", "user_id_text", "email", "commitment_text",
+        F.when(F.col("parsed"), _truth(F.col("commitment_text"), F.col("_commit_int"))).otherwise(F.lit(False)).alias("commitment"),
+        *keep,
     )
 
 

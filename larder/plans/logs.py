@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.spread import spread
 from larder.sources.tables import read_tables
 
 # Default minimum level shipped for every source (INFO).
@@ -118,49 +119,66 @@ def filter_logs(
     )
 
 
-def event_record(ms: Column, message: Column) -> Column:
-    """JSON record of an event.
+def _with_record(df: DataFrame, ms: str = "timestamp", message: str = "message", out: str = "record") -> DataFrame:
+    """Add the JSON record of each event (see ``normalize_logs``).
 
-    A message that is a JSON object keeps its members with ``timestamp``
-    set to the ISO time; any other message is wrapped as
-    ``{"timestamp": ..., "event": message}``.  An object with repeated keys
-    (which the VARIANT parser refuses) keeps its text, with the timestamp
-    member appended last so that the last value of each key wins.
+    Staged so each row parses its message at most once, and only when the
+    message looks like an object: later stages reuse the parsed members.
     """
-    iso = iso_utc(ms)
-    trimmed = F.regexp_replace(message, r"^\s+|\s+$", "")
-    closed = trimmed.startswith("{") & trimmed.endswith("}")
-    members = F.try_variant_get(F.try_parse_json(message), "$", "map<string,variant>")
+    msg = F.col(message)
+    trimmed = F.btrim(msg, F.lit(" \t\r\n\f\u000b"))
+    staged = df.withColumns(
+        {
+            "_iso": iso_utc(F.col(ms)),
+            "_closed": F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False)),
+        }
+    )
+    staged = staged.withColumn(
+        "_members",
+        F.when(F.col("_closed"), F.try_variant_get(F.try_parse_json(msg), "$", "map<string,variant>")),
+    )
+    iso = F.col("_iso")
     stamp = F.parse_json(F.concat(F.lit('"'), iso, F.lit('"')))
     as_object = F.to_json(
-        F.map_concat(F.map_filter(members, lambda k, v: k != "timestamp"), F.create_map(F.lit("timestamp"), stamp))
+        F.map_concat(
+            F.map_filter("_members", lambda k, v: k != "timestamp"), F.create_map(F.lit("timestamp"), stamp)
+        )
     )
-    keys = F.json_object_keys(message)
+    keys = F.json_object_keys(msg)
     repeated = keys.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys)))
     inner = F.regexp_extract(trimmed, r"(?s)^\{(.*)\}$", 1)
     tail = F.concat(F.lit('"timestamp":"'), iso, F.lit('"}'))
     patched = F.when(F.regexp_replace(inner, r"\s", "") == "", F.concat(F.lit("{"), tail)).otherwise(
         F.concat(F.lit("{"), inner, F.lit(","), tail)
     )
-    wrapped = F.to_json(F.struct(iso.alias("timestamp"), message.alias("event")))
-    return (
-        F.when(closed & members.isNotNull(), as_object)
-        .when(closed & members.isNull() & repeated, patched)
+    wrapped = F.to_json(F.struct(iso.alias("timestamp"), msg.alias("event")))
+    record = (
+        F.when(F.col("_members").isNotNull(), as_object)
+        .when(F.col("_closed") & repeated, patched)
         .otherwise(wrapped)
     )
+    return staged.withColumn(out, record).drop("_iso", "_closed", "_members")
 
 
 def normalize_logs(logs: DataFrame) -> DataFrame:
-    """UTC-stamped JSON records and printable lines, one per event (repeats kept)."""
+    """UTC-stamped JSON records and printable lines, one per event (repeats kept).
+
+    A message that is a JSON object keeps its members with ``timestamp``
+    set to the ISO time; any other message is wrapped as
+    ``{"timestamp": ..., "event": message}``.  An object with repeated keys
+    (which the VARIANT parser refuses) keeps its text, with the timestamp
+    member appended last so that the last value of each key wins.
+    """
     ms = F.col("timestamp")
-    return logs.select(
+    base = spread(logs).select(
         "source",
         "stream",
         "timestamp",
+        "message",
         F.timestamp_millis(ms).alias("event_time"),
-        event_record(ms, F.col("message")).alias("record"),
         log_line(ms, F.col("message")).alias("line"),
     )
+    return _with_record(base).select("source", "stream", "timestamp", "event_time", "record", "line")
 
 
 def task_logs(logs: DataFrame, grace_ms: int = TASK_GRACE_MS) -> DataFrame:
