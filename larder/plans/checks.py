@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.relational import stack
 from larder.plans.logs import event_time_utc
 from larder.sources.tables import read_tables
 
@@ -67,9 +68,7 @@ def source_freshness(
     for spec in specs:
         newest = tables[spec.table].agg(F.max(spec.expr()).alias("newest"))
         parts.append(newest.select(F.lit(spec.table).alias("table_name"), "newest"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = stack(*parts)
     age = F.timestamp_diff("MICROSECOND", F.col("newest"), clock).cast("double") / F.lit(3.6e9)
     status = (
         F.when(F.col("age_hours").isNull(), F.lit("error"))
@@ -125,10 +124,7 @@ def data_checks(tables: dict[str, DataFrame]) -> DataFrame:
         check_row("address_once", repeated_rows(tables["addresses"])),
         check_row("log_once", repeated_rows(tables["log_events"])),
     ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    return stack(*checks)
 
 
 # ---------------------------------------------------------------------------

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.relational import merge_matches, stack
 from larder.sources import catalog
 from larder.sources.tables import read_tables
 
@@ -171,7 +172,7 @@ def identity_form_matches(requests: DataFrame, form_responses: DataFrame) -> Dat
     )
     mails = requests.select(F.lower("email").alias("_mail")).where(F.col("_mail").isNotNull())
     by_mail = forms.join(mails, F.lower(forms.email) == mails._mail, "left_semi")
-    return by_id.select(*cols).unionByName(by_mail.select(*cols)).distinct()
+    return merge_matches(by_id.select(*cols), by_mail.select(*cols))
 
 
 def _identity() -> Column:
@@ -195,29 +196,37 @@ def responses_by_identity(matches: DataFrame) -> DataFrame:
     )
 
 
+def identity_index(matches: DataFrame) -> DataFrame:
+    """One row per identity: a map from form id to its sorted response ids."""
+    per_form = response_ids_by_identity(matches)
+    return per_form.groupBy("identity").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("form_id", "response_ids")))).alias("forms")
+    )
+
+
 def erasure_requests(requests: DataFrame, matches: DataFrame) -> DataFrame:
     """Each valid request with all its form responses: ``form_id -> sorted ids``.
 
-    Responses filed under the user id and under the lower-cased e-mail are
-    merged per form; no match gives an empty map.
+    The request looks up the identity index twice, by user id and by the
+    lower-cased e-mail, and the two maps are merged form by form (a form
+    found both ways gets the union of its ids); no match gives an empty map.
     """
-    index = response_ids_by_identity(matches)
+    index = identity_index(matches)
     reqs = requests.select("ticket_id", "requester_id", "user_id", F.lower("email").alias("email"))
-    keyed = reqs.select("ticket_id", F.col("user_id").cast("string").alias("identity")).unionByName(
-        reqs.select("ticket_id", F.col("email").alias("identity"))
-    ).where(F.col("identity").isNotNull()).distinct()
-    per_form = (
-        keyed.join(index, "identity")
-        .groupBy("ticket_id", "form_id")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("response_ids")))).alias("ids"))
-    )
-    forms = per_form.groupBy("ticket_id").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("form_id", "ids")))).alias("forms")
+    by_id = index.select(F.col("identity").alias("_id_key"), F.col("forms").alias("_by_id"))
+    by_mail = index.select(F.col("identity").alias("_mail_key"), F.col("forms").alias("_by_mail"))
+    joined = reqs.join(by_id, F.col("user_id").cast("string") == F.col("_id_key"), "left").join(
+        by_mail, F.col("email") == F.col("_mail_key"), "left"
     )
     empty = F.create_map().cast("map<string,array<string>>")
-    return reqs.join(forms, "ticket_id", "left").select(
-        "ticket_id", "requester_id", "user_id", "email", F.coalesce("forms", empty).alias("forms")
+    merged = F.map_zip_with(
+        F.coalesce("_by_id", empty),
+        F.coalesce("_by_mail", empty),
+        lambda k, a, b: F.array_sort(
+            F.array_distinct(F.concat(F.coalesce(a, F.array().cast("array<string>")), F.coalesce(b, F.array().cast("array<string>"))))
+        ),
     )
+    return joined.select("ticket_id", "requester_id", "user_id", "email", merged.alias("forms"))
 
 
 def request_form_keys(requests: DataFrame) -> DataFrame:
@@ -292,10 +301,7 @@ def erasure_audit(spark: SparkSession, targets: list[ErasureTarget], requests: D
             .select("ticket_id", F.lit(target.label).alias("table_name"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_left"))
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stack(*parts)
 
 
 # ---------------------------------------------------------------------------

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import dates
+from larder.operators.relational import conform_layout
 from larder.sources.tables import read_tables
 
 # Oven order statuses that count as a sale for the partner (exact match).
@@ -73,11 +74,6 @@ EXAMPLE_BACKFILL_TO = dt.date(2025, 6, 30)
 _MONEY = "decimal(18,2)"
 
 
-def _null_string() -> Column:
-    # A typed NULL: the CSV writer rejects untyped (void) columns.
-    return F.lit(None).cast("string")
-
-
 def is_contactable() -> Column:
     """Neither an internal account nor an employee; a NULL flag excludes the row."""
     return (F.col("is_internal_account") == F.lit(False)) & (F.col("is_employee") == F.lit(False))
@@ -159,39 +155,40 @@ def shipped_orders(
     return oven.unionByName(meal)
 
 
+# Types of the layout columns; the columns not listed are text.
+_EXPORT_TYPES = {
+    "customer_number": "bigint",
+    "order_number": "bigint",
+    "date_of_activity": "timestamp_ntz",
+    "line_item_demand": _MONEY,
+    "units": "bigint",
+}
+EXPORT_LAYOUT = [(c, _EXPORT_TYPES.get(c, "string")) for c in EXPORT_COLUMNS]
+
+# Where each filled layout column comes from; the other twelve are always NULL.
+EXPORT_MAPPING = {
+    "customer_number": "customer_id",
+    "shipping_last_name": "destination_name",
+    "shipping_primary_address": "destination_address_line1",
+    "shipping_xline_address": "destination_address_line2",
+    "shipping_city": "destination_city",
+    "shipping_state": "destination_state",
+    "shipping_zipcode": "destination_zip_cd",
+    "email_address": "email",
+    "order_number": "order_id",
+    "date_of_activity": "order_time",
+    "line_item_demand": "line_item_demand",
+    "units": "units",
+    "channel_indicator": "channel",
+    "sku": "sku",
+    "item_description": "item_description",
+    "category": "category",
+}
+
+
 def conform_export_layout(rows: DataFrame) -> DataFrame:
-    """Rename and pad joined rows into the partner's 28-column layout."""
-    n = _null_string
-    return rows.select(
-        F.col("customer_id").alias("customer_number"),
-        n().alias("billing_first_name"),
-        n().alias("billing_last_name"),
-        n().alias("billing_company_name"),
-        n().alias("billing_primary_address"),
-        n().alias("billing_xline_address"),
-        n().alias("billing_city"),
-        n().alias("billing_state"),
-        n().alias("billing_zipcode"),
-        n().alias("shipping_first_name"),
-        F.col("destination_name").alias("shipping_last_name"),
-        n().alias("shipping_company_name"),
-        F.col("destination_address_line1").alias("shipping_primary_address"),
-        F.col("destination_address_line2").alias("shipping_xline_address"),
-        F.col("destination_city").alias("shipping_city"),
-        F.col("destination_state").alias("shipping_state"),
-        F.col("destination_zip_cd").alias("shipping_zipcode"),
-        F.col("email").alias("email_address"),
-        F.col("order_id").alias("order_number"),
-        F.col("order_time").alias("date_of_activity"),
-        "line_item_demand",
-        "units",
-        F.col("channel").alias("channel_indicator"),
-        "sku",
-        "item_description",
-        n().alias("size"),
-        "category",
-        n().alias("sub_category"),
-    )
+    """Rename and pad joined rows into the partner's 28-column layout (typed NULLs elsewhere)."""
+    return conform_layout(rows, EXPORT_LAYOUT, EXPORT_MAPPING)
 
 
 def _export_rows(tables: dict[str, DataFrame], order_filter: Column) -> DataFrame:
