@@ -18,7 +18,7 @@ def test_conform_layout_pads_with_typed_nulls(spark):
 def test_update_where_null_condition_keeps_row(spark):
     df = spark.createDataFrame([(1, None), (2, 5), (None, 7)], "t bigint, c bigint")
     out = update_where(df, F.col("t") == 1, {"c": F.lit(9).cast("bigint")})
-    assert sorted(tuple(r) for r in out.collect()) == sorted([(1, 9), (2, 5), (None, 7)], key=repr)
+    assert sorted((repr(tuple(r)) for r in out.collect())) == sorted(repr(t) for t in [(1, 9), (2, 5), (None, 7)])
 
 
 def test_only_new_null_keys_pass(spark):
