@@ -3,51 +3,74 @@
 ``row_number() OVER (ORDER BY k)`` with no partition moves every row into
 one task.  Instead:
 
-1. range-partition the rows on the order keys and sort each partition;
-2. take each row's partition (``spark_partition_id``) and position within
+1. collapse identical rows into one record with its count (map-side, before
+   the shuffle), cut each record into chunks of at most ``chunk_rows`` and
+   spread the chunks, then expand them back to rows tagged with a
+   deterministic tiebreak -- so even a group of identical rows holding a
+   third of the input is sorted by many tasks, not one;
+2. range-partition on the order keys plus the tiebreak and sort each
+   partition (the keys are now unique, so the order is total);
+3. take each row's partition (``spark_partition_id``) and position within
    it (the lower 33 bits of ``monotonically_increasing_id``, documented as
    the record number within the partition) in the sorting tasks;
-3. freeze rows with their positions (range bounds are sampled, so a
-   recompute could move rows between partitions) -- a reliable checkpoint
-   or a table snapshot;
-4. add each partition's offset, the running count of the partitions before
+4. freeze rows with their positions -- a reliable checkpoint or a table
+   snapshot -- so every later read sees the same numbers;
+5. add each partition's offset, the running count of the partitions before
    it.  The offsets table has one row per partition, a size fixed by the
    partition count and not by the data, so it is broadcast.
-
-One shuffle (the range exchange), no second sort, no single-task step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.sources.scratch import checkpoint_root
 
 _POSITION_BITS = 33
 
+# Largest number of identical rows expanded by one task.
+DEFAULT_CHUNK_ROWS = 100_000
+
 
 def global_row_number(
     df: DataFrame,
-    order: list[str | Column],
+    order: list[str],
     name: str = "row_number",
     partitions: int | None = None,
     freeze: Callable[[DataFrame], DataFrame] | None = None,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Number rows 1..N in the order of ``order`` (ascending), without gaps.
+    """Number rows 1..N in ascending order of the ``order`` columns, without gaps.
 
-    Rows equal on every order key are numbered in an arbitrary but frozen
-    order.  ``freeze`` stores the located rows (default: a reliable
+    Rows equal on every order column are numbered in an arbitrary but
+    frozen order.  ``freeze`` stores the located rows (default: a reliable
     checkpoint under the session's ``spark.checkpoint.dir``); pass a table
     snapshot to control when the frozen copy is dropped.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    cols = df.columns
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Ordinary groups expand where they are; only groups larger than a chunk are cut and spread.
+    ordinary = grouped.where(F.col("_n") <= chunk_rows).select(
+        *cols, F.lit(0).cast("bigint").alias("_chunk"), F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_k")
+    )
+    last_chunk = F.floor((F.col("_n") - 1) / F.lit(chunk_rows)).cast("bigint")
+    chunks = grouped.where(F.col("_n") > chunk_rows).select(
+        *cols, "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk")
+    )
+    size = F.least(F.lit(chunk_rows).cast("bigint"), F.col("_n") - F.col("_chunk") * chunk_rows)
+    hot = chunks.repartition(n, *cols, "_chunk").select(
+        *cols, "_chunk", F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_k")
+    )
+    rows = ordinary.unionByName(hot)
+    keys = list(order) + [c for c in cols if c not in order] + ["_chunk", "_k"]
+    ranged = rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     # Partition and position are taken in the sorting tasks themselves, then frozen with the rows.
-    located = ranged.withColumns(
+    located = ranged.drop("_chunk", "_k").withColumns(
         {
             "_part": F.spark_partition_id().cast("bigint"),
             "_pos": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),

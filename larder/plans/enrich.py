@@ -109,8 +109,7 @@ def pending_batches(
     rows even if a task is recomputed.
     """
     size = _check_size(size)
-    order = [F.col("customer_id").asc(), F.col("request_body").asc()]
-    numbered = global_row_number(lines, order, freeze=freeze)
+    numbered = global_row_number(lines, ["customer_id", "request_body"], freeze=freeze)
     return assign_batches(numbered, size).select(
         "row_number", "batch_id", "slot", "customer_id", "request_body"
     )
