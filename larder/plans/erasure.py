@@ -236,6 +236,23 @@ def request_form_keys(requests: DataFrame) -> DataFrame:
     )
 
 
+def request_response_keys(requests: DataFrame, matches: DataFrame) -> DataFrame:
+    """The same keys as ``request_form_keys``, found by joins instead of the collected maps.
+
+    Each request looks up the matched responses filed under its user id and
+    its lower-cased e-mail; nothing is gathered per person, so a requester
+    with very many responses is spread over many tasks.
+    """
+    filed = matches.select(_identity().alias("identity"), "form_id", "response_id").where(
+        F.col("identity").isNotNull()
+    )
+    ids = stack(
+        requests.select("ticket_id", F.col("user_id").cast("string").alias("identity")),
+        requests.select("ticket_id", F.lower("email").alias("identity")),
+    ).where(F.col("identity").isNotNull())
+    return ids.join(filed, "identity").select("ticket_id", "form_id", "response_id").distinct()
+
+
 # ---------------------------------------------------------------------------
 # Erasing rows
 # ---------------------------------------------------------------------------
@@ -250,28 +267,39 @@ class ErasureTarget:
     keys: tuple[str, ...] = ("customer_id",)
 
 
-def subject_keys(requests: DataFrame, target: ErasureTarget) -> DataFrame:
+def _response_keys(requests: DataFrame, response_keys: DataFrame | None) -> DataFrame:
+    return request_form_keys(requests) if response_keys is None else response_keys
+
+
+def subject_keys(requests: DataFrame, target: ErasureTarget, response_keys: DataFrame | None = None) -> DataFrame:
     """Distinct key values of ``target`` that belong to a request."""
     if target.keys == ("customer_id",):
         return requests.select(F.col("user_id").alias("customer_id")).where(
             F.col("customer_id").isNotNull()
         ).distinct()
     if target.keys == ("form_id", "response_id"):
-        return request_form_keys(requests).select("form_id", "response_id").distinct()
+        return _response_keys(requests, response_keys).select("form_id", "response_id").distinct()
     key = target.keys[0]
     return requests.select(F.col("user_id").alias(key)).where(F.col(key).isNotNull()).distinct()
 
 
-def erase_subjects(spark: SparkSession, targets: list[ErasureTarget], requests: DataFrame) -> DataFrame:
+def erase_subjects(
+    spark: SparkSession,
+    targets: list[ErasureTarget],
+    requests: DataFrame,
+    response_keys: DataFrame | None = None,
+) -> DataFrame:
     """Rewrite every target table without the requesters' rows; report counts per table.
 
     For each table the removed and remaining rows are counted in one pass
     over the old copy, then the table is rebuilt by swap (the old copy is
     dropped last).  A user id found nowhere is simply a zero count.
+    ``requests`` and ``response_keys`` usually derive from the very tables
+    being rewritten, so pass frozen copies (``catalog.snapshot_table``).
     """
     report = []
     for target in targets:
-        keys = subject_keys(requests, target)
+        keys = subject_keys(requests, target, response_keys)
         cols = list(target.keys)
         marked = spark.table(target.table).join(keys.withColumn("_hit", F.lit(True)), cols, "left")
         counts = marked.agg(
@@ -283,12 +311,17 @@ def erase_subjects(spark: SparkSession, targets: list[ErasureTarget], requests:
     return spark.createDataFrame(report, "table_name string, rows_removed bigint, rows_remaining bigint")
 
 
-def erasure_audit(spark: SparkSession, targets: list[ErasureTarget], requests: DataFrame) -> DataFrame:
+def erasure_audit(
+    spark: SparkSession,
+    targets: list[ErasureTarget],
+    requests: DataFrame,
+    response_keys: DataFrame | None = None,
+) -> DataFrame:
     """Rows still holding each request's key, per request and table (all should be 0)."""
     parts = []
     for target in targets:
         if target.keys == ("form_id", "response_id"):
-            req_keys = request_form_keys(requests).select("ticket_id", "form_id", "response_id").distinct()
+            req_keys = _response_keys(requests, response_keys).select("ticket_id", "form_id", "response_id").distinct()
         else:
             req_keys = requests.select("ticket_id", F.col("user_id").alias(target.keys[0])).where(
                 F.col(target.keys[0]).isNotNull()
@@ -394,3 +427,36 @@ def dispatch_actions(
 
 def run_parse_tickets(spark: SparkSession, root: str) -> DataFrame:
     return parse_tickets(read_tables(spark, root, "tickets")["tickets"]).drop("status", "tags")
+
+
+# ---------------------------------------------------------------------------
+# The daily erasure run
+# ---------------------------------------------------------------------------
+
+
+def erasure_run(
+    spark: SparkSession,
+    tickets: DataFrame,
+    exception_ids: DataFrame,
+    form_responses: DataFrame,
+    targets: list[ErasureTarget],
+    action_factory: Callable[[], Action],
+    work_database: str,
+    run_id: str,
+) -> DataFrame:
+    """Tickets to complete requests, rows erased everywhere, outside actions, status per request.
+
+    Requests and their response keys are frozen in work tables first (they
+    are read from the tables being rewritten); the outcomes of the outside
+    actions are stored before the status is derived from them, so a rerun
+    task never repeats an action for the report.
+    """
+    valid = valid_requests(triage_requests(tickets, exception_ids))
+    matches = identity_form_matches(valid, form_responses)
+    requests = catalog.snapshot_table(erasure_requests(valid, matches), f"{work_database}.erasure_requests_{run_id}")
+    keys = catalog.snapshot_table(request_response_keys(requests, matches), f"{work_database}.erasure_keys_{run_id}")
+    erase_subjects(spark, targets, requests, keys)
+    outcomes = catalog.snapshot_table(
+        dispatch_actions(requests, action_factory), f"{work_database}.erasure_outcomes_{run_id}"
+    )
+    return erasure_status(requests, outcomes.where(F.col("error").isNull()))

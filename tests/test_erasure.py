@@ -130,3 +130,11 @@ def test_dispatch_stops_after_failure(spark):
     assert steps[1] == list(erasure.STEPS)
     assert steps[2] == list(erasure.SIDE_STEPS)
     assert [r.error for r in out if r.ticket_id == 2 and r.step == "messaging_delete"][0].startswith("ConnectionError")
+
+
+def test_response_keys_by_join_equal_keys_from_maps(spark):
+    matches = erasure.identity_form_matches(_requests(spark), _forms(spark))
+    reqs = erasure.erasure_requests(_requests(spark), matches)
+    by_map = sorted(tuple(r) for r in erasure.request_form_keys(reqs).collect())
+    by_join = sorted(tuple(r) for r in erasure.request_response_keys(reqs, matches).collect())
+    assert by_map == by_join == [(1, "f1", "r1"), (1, "f1", "r3"), (1, "f2", "r2")]
