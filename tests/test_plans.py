@@ -51,11 +51,26 @@ def test_no_forbidden_operators(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     for word in FORBIDDEN:
         assert word not in plan, f"{job.__name__}: {word}"
-    # A window must be partitioned: an unpartitioned window moves every row into one task.
-    for block in plan.split("\n\n"):
-        if block.strip().split("\n")[0].endswith(" Window"):
-            args = [line for line in block.split("\n") if line.startswith("Arguments:")]
-            assert args and ", [], [" not in args[0], f"{job.__name__}: unpartitioned window"
+    assert not unpartitioned_windows(plan), f"{job.__name__}: unpartitioned window"
+
+
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Window specs whose first item is an ordering or the frame: no PARTITION BY."""
+    found = []
+    for spec in plan.split("windowspecdefinition(")[1:]:
+        first = spec.split(",")[0]
+        if first.startswith("specifiedwindowframe") or " ASC NULLS" in first or " DESC NULLS" in first:
+            found.append(first)
+    return found
+
+
+def test_window_check_detects_unpartitioned(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(5).withColumn("g", F.col("id") % 2)
+    assert unpartitioned_windows(_plan(df.withColumn("r", F.row_number().over(Window.orderBy("id")))))
+    assert not unpartitioned_windows(_plan(df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("id")))))
 
 
 def test_export_week_reaches_the_scan(spark, small_dir):
