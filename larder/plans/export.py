@@ -311,6 +311,8 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    # No comment character: otherwise a value starting with '#' would be quoted.
+    "comment": "\u0001",
 }
 
 
@@ -326,7 +328,11 @@ def csv_lines(df: DataFrame) -> DataFrame:
     options as the file writer; the header is one extra row.
     """
     options = {k: v for k, v in CSV_WRITE_OPTIONS.items() if k not in ("header", "encoding")}
-    body = df.select(F.to_csv(F.struct(*df.columns), options).alias("line"))
+    line = F.to_csv(F.struct(*df.columns), options)
+    if len(df.columns) == 1:
+        # A single NULL field renders as an empty line, which to_csv cannot return.
+        line = F.when(F.col(df.columns[0]).isNull(), F.lit("")).otherwise(line)
+    body = df.select(line.alias("line"))
     header_text = ",".join(_quote_header(c) for c in df.columns)
     header = df.sparkSession.range(1).select(F.lit(header_text).alias("line"))
     return header.unionByName(body)

@@ -137,3 +137,14 @@ def test_empty_week_writes_header(spark, workdir):
     path = export.write_csv_export(week, workdir, start, end)
     text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(path + "/part-*.csv"))
     assert text.splitlines()[0] == ",".join(export.EXPORT_COLUMNS)
+
+
+def test_csv_lines_quote_only_when_needed(spark):
+    values = [" x ", "a,b", 'q"q', "cr\rx", "lf\nx", "", None, "#hash", "Zoë", "\\back"]
+    df = spark.createDataFrame([(v, 1) for v in values], "v string, n int")
+    lines = [r.line for r in export.csv_lines(df).collect()]
+    assert lines[0] == "v,n"
+    want = [" x ,1", '"a,b",1', '"q""q",1', '"cr\rx",1', '"lf\nx",1', '"",1', ",1", "#hash,1", "Zoë,1", "\\back,1"]
+    assert sorted(lines[1:]) == sorted(want)
+    single = spark.createDataFrame([(None,), ("a",)], "v string")
+    assert sorted(r.line for r in export.csv_lines(single).collect()) == ["", "a", "v"]
