@@ -161,18 +161,26 @@ def valid_requests(triaged: DataFrame) -> DataFrame:
 def identity_form_matches(requests: DataFrame, form_responses: DataFrame) -> DataFrame:
     """Form responses matching a request by user id (exact text) or e-mail (any case).
 
-    The ``OR`` is split into two semi-joins whose union is deduplicated, so
-    each side is an equi-join instead of a nested loop.
+    The ``OR`` becomes one equi-join on a tagged key: every form row offers
+    its ``("id", userid)`` and ``("mail", lower(email))`` keys, every request
+    the same two, so the (large) form table is read once and no nested loop
+    is needed.  Rows matched both ways, and exact repeats, appear once.
     """
     cols = ["form_id", "response_id", "userid", "email"]
-    forms = form_responses.select(*cols)
-    by_id = forms.join(
-        requests.select(F.col("user_id").cast("string").alias("userid")).where(F.col("userid").isNotNull()),
-        "userid", "left_semi",
-    )
-    mails = requests.select(F.lower("email").alias("_mail")).where(F.col("_mail").isNotNull())
-    by_mail = forms.join(mails, F.lower(forms.email) == mails._mail, "left_semi")
-    return merge_matches(by_id.select(*cols), by_mail.select(*cols))
+    offered = form_responses.select(
+        *cols,
+        F.explode(
+            F.array(
+                F.struct(F.lit("id").alias("kind"), F.col("userid").alias("value")),
+                F.struct(F.lit("mail").alias("kind"), F.lower("email").alias("value")),
+            )
+        ).alias("_key"),
+    ).select(*cols, F.col("_key.kind").alias("_kind"), F.col("_key.value").alias("_value"))
+    wanted = merge_matches(
+        requests.select(F.lit("id").alias("_kind"), F.col("user_id").cast("string").alias("_value")),
+        requests.select(F.lit("mail").alias("_kind"), F.lower("email").alias("_value")),
+    ).where(F.col("_value").isNotNull())
+    return offered.join(wanted, ["_kind", "_value"], "left_semi").select(*cols).distinct()
 
 
 def _identity() -> Column:
