@@ -15,6 +15,7 @@ Listings read file metadata only; every file body is read by Spark tasks.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +62,15 @@ SALES_PROJECTION_FILE = "extended_daily_sales_projections.csv"
 
 # Cohort characteristics whose mix files are delivered by default.
 DEFAULT_CHARACTERISTICS = ("purchase_month", "on_commitment", "price_bucket")
-# Assumption files and the tables they replace.
+# Mix file of a characteristic, relative to the delivery root.
+MIX_FILE = "retention_curve_characteristics/{name}/cohort_mix.csv"
+# Assumption tables and the files that replace them.
 ASSUMPTION_FILES = {
-    "unknown_ratio": "assumptions/unknown_ratio.csv",
-    "six_week_attach_rates": "assumptions/six_week_attach_rates.csv",
-    "meals_per_order": "assumptions/meals_per_order.csv",
+    "cohort_mix_unknown_ratio": "retention_curve_characteristics/cohort_mix_unknown_ratio.csv",
+    "oven_sales_six_week_attach_rates": "six_week_attach_rates.csv",
+    "oven_sales_meals_per_order_assumptions": "meals_per_order_assumptions.csv",
 }
+SALES_PROJECTION_TABLE = "extended_daily_oven_sales_projections"
 
 # Messaging export tables, routed by a name found in each file's path.
 MESSAGING_TABLES = (
@@ -248,7 +252,7 @@ def sales_projection_load(
         rows = load_by_name(spark, paths, SALES_PROJECTION_SCHEMA)
         return rows.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
 
-    incremental_load(spark, landing, table, read, pattern=r"(?:.*/)?" + file_name.replace(".", r"\."), loaded_at=loaded_at)
+    incremental_load(spark, landing, table, read, pattern=re.escape(file_name), loaded_at=loaded_at)
     return spark.table(table)
 
 
@@ -263,18 +267,18 @@ def cohort_inputs(
 
     Returns one row per table touched with its row count.
     """
+    base = root.rstrip("/")
     report = []
     for name in characteristics:
         table = f"{database}.{name}_mix"
-        path = f"{root.rstrip('/')}/retention_curve_characteristics/{name}/cohort_mix.csv"
-        catalog.replace_table(infer_table(spark, path), table)
+        catalog.replace_table(infer_table(spark, f"{base}/{MIX_FILE.format(name=name)}"), table)
         report.append(table)
     for name, rel in ASSUMPTION_FILES.items():
         table = f"{database}.{name}"
-        catalog.replace_table(infer_table(spark, f"{root.rstrip('/')}/{rel}"), table)
+        catalog.replace_table(infer_table(spark, f"{base}/{rel}"), table)
         report.append(table)
-    sales = f"{database}.extended_daily_sales_projections"
-    sales_projection_load(spark, f"{root.rstrip('/')}/sales", sales, loaded_at)
+    sales = f"{database}.{SALES_PROJECTION_TABLE}"
+    sales_projection_load(spark, base, sales, loaded_at)
     report.append(sales)
     parts = [spark.table(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t in report]
     out = parts[0]
