@@ -47,9 +47,24 @@ def reporting_week(run_date: dt.date | str, include_end: bool = False):
     return start, end, upper
 
 
+def timestamp_literal(value: dt.datetime | dt.date | str, ntz: bool = True) -> Column:
+    """A timestamp literal built from its text, so no machine or session time zone shifts it.
+
+    ``ntz`` gives a wall-clock ``timestamp_ntz`` (as the raw tables store
+    times); otherwise a ``timestamp`` read in the session time zone.
+    """
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz" if ntz else "timestamp")
+
+
 def midnight(day: dt.date) -> Column:
     """A ``timestamp_ntz`` literal at the day's midnight, comparable to raw order times."""
-    return F.lit(dt.datetime(day.year, day.month, day.day))
+    return timestamp_literal(dt.datetime(day.year, day.month, day.day))
 
 
 def in_reporting_week(ts: Column, run_date: dt.date | str, include_end: bool = False) -> Column:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.dates import timestamp_literal
 from larder.operators.relational import stack
 from larder.plans.logs import event_time_utc
 from larder.sources.tables import read_tables
@@ -63,7 +64,7 @@ def source_freshness(
 
     A table with no value at all is an error.
     """
-    clock = F.lit(as_of).cast("timestamp_ntz")
+    clock = timestamp_literal(as_of)
     parts = []
     for spec in specs:
         newest = tables[spec.table].agg(F.max(spec.expr()).alias("newest"))

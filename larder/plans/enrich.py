@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.dates import timestamp_literal
 from larder.functions.json import json_text, pairs_last_wins
 from larder.operators.numbering import assign_batches, global_row_number
 from larder.sources import catalog
@@ -271,7 +272,7 @@ def enrichment_reader(spark: SparkSession, landing_root: str, loaded_at: dt.date
         return lines.select(
             raw.alias("raw_data"),
             relative_path(F.col("_metadata.file_path"), landing_root).alias("filename"),
-            F.lit(loaded_at).cast("timestamp").alias("updated"),
+            timestamp_literal(loaded_at, ntz=False).alias("updated"),
             lead_id(F.try_parse_json(raw)).alias("customer_id"),
         )
 

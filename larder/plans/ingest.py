@@ -31,6 +31,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from larder.functions.dates import timestamp_literal
 from larder.functions.json import json_text
 from larder.sources import catalog
 from larder.sources.files import (
@@ -141,7 +142,7 @@ def raw_mail_reader(spark: SparkSession, out_dir: str, loaded_at: dt.datetime):
         return lines.select(
             json_text(F.col("value")).alias("raw_data"),
             F.col("output_key").alias("filename"),
-            F.lit(loaded_at).cast("timestamp").alias("updated"),
+            timestamp_literal(loaded_at, ntz=False).alias("updated"),
         )
 
     return read
@@ -174,7 +175,7 @@ def mail_response_ingest(
     try:
         if todo.limit(1).count() > 0:
             _, rejects = convert_partner_files(spark, todo, out_dir)
-            stamp = F.lit(loaded_at).cast("timestamp")
+            stamp = timestamp_literal(loaded_at, ntz=False)
             if catalog.table_exists(spark, quarantine_table):
                 catalog.append_rows(rejects.withColumn("quarantined_at", stamp), quarantine_table)
             else:
@@ -250,7 +251,7 @@ def sales_projection_load(
 
     def read(paths: list[str]) -> DataFrame:
         rows = load_by_name(spark, paths, SALES_PROJECTION_SCHEMA)
-        return rows.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+        return rows.withColumn("loaded_at", timestamp_literal(loaded_at, ntz=False))
 
     incremental_load(spark, landing, table, read, pattern=re.escape(file_name), loaded_at=loaded_at)
     return spark.table(table)
