@@ -8,8 +8,6 @@ their own and set it on the session first.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -25,8 +23,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
-
-
-def new_scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unused folder name under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/larder-{label}-{uuid.uuid4().hex}"
