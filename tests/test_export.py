@@ -9,6 +9,7 @@ import io
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from larder.functions import dates
 from larder.plans import export
@@ -61,7 +62,7 @@ def _tables(spark):
             (13, 2, ts(1998, 11, 17, 9), "10.00", "SKU", "complete"),  # NULL flag
         ],
         "oven_order_id bigint, customer_id bigint, order_time timestamp_ntz, oven_purchase_price string, oven_order_sku string, status string",
-    ).withColumn("oven_purchase_price", __import__("pyspark.sql.functions", fromlist=["col"]).col("oven_purchase_price").cast("decimal(18,2)"))
+    ).withColumn("oven_purchase_price", F.col("oven_purchase_price").cast("decimal(18,2)"))
     meal = spark.createDataFrame(
         [(20, 1, ts(1998, 11, 16, 0), 4, 301, None), (21, 3, ts(1998, 11, 16, 1), 2, 301, None)],
         "meal_order_id bigint, customer_id bigint, order_time timestamp_ntz, order_size bigint, term_id bigint, meal_arr decimal(18,2)",
