@@ -73,6 +73,19 @@ ASSUMPTION_FILES = {
 }
 SALES_PROJECTION_TABLE = "extended_daily_oven_sales_projections"
 
+# Retention curves: one weekly retention value per week since the first order.
+RETENTION_WEEKS = 79
+
+
+def retention_curve_schema(weeks: int = RETENTION_WEEKS) -> StructType:
+    """Declared retention-curve table: id, definition, creation time, ``week_0``..``week_<weeks-1>``."""
+    fields = [
+        StructField("id", StringType()),
+        StructField("curve_definition_id", StringType()),
+        StructField("created", TimestampType()),
+    ]
+    return StructType(fields + [StructField(f"week_{i}", DoubleType()) for i in range(weeks)])
+
 # Messaging export tables, routed by a name found in each file's path.
 MESSAGING_TABLES = (
     "broadcasts", "campaigns", "campaign_actions", "deliveries", "metrics", "outputs", "people", "subjects",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from larder.plans import ingest
 from larder.sources import catalog
 
 
@@ -13,6 +14,6 @@ def test_declare_only_when_absent(spark, workdir):
     catalog.append_rows(df, name)
     assert catalog.declare_table(spark, name, df.schema) is False
     assert spark.table(name).count() == 1
-    wide = spark.createDataFrame([], "id string, " + ", ".join(f"week_{i} double" for i in range(79)))
-    catalog.declare_table(spark, f"{db}.curves", wide.schema)
-    assert len(spark.table(f"{db}.curves").columns) == 80
+    catalog.declare_table(spark, f"{db}.curves", ingest.retention_curve_schema())
+    cols = spark.table(f"{db}.curves").columns
+    assert len(cols) == 82 and cols[3] == "week_0" and cols[-1] == "week_78"
