@@ -411,8 +411,10 @@ def dispatch_actions(
                 rec["forms"] = {k: list(v) for k, v in dict(forms).items()} if forms is not None else {}
 
                 def call(step: str) -> bool:
+                    # The key lets a store ignore a repeat of the same step after a task rerun.
+                    request = dict(rec, idempotency_key=f"{rec['ticket_id']}:{step}")
                     try:
-                        code, err = int(act(step, rec)), None
+                        code, err = int(act(step, request)), None
                     except Exception as exc:  # reported as an outcome row
                         code, err = 0, f"{type(exc).__name__}: {exc}"
                     out.append((rec["ticket_id"], step, code, err))

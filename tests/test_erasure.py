@@ -137,3 +137,15 @@ def test_response_keys_by_join_equal_keys_from_maps(spark):
     by_map = sorted(tuple(r) for r in erasure.request_form_keys(reqs).collect())
     by_join = sorted(tuple(r) for r in erasure.request_response_keys(reqs, matches).collect())
     assert by_map == by_join == [(1, "f1", "r1"), (1, "f1", "r3"), (1, "f2", "r2")]
+
+
+def test_dispatch_passes_idempotency_keys(spark):
+    reqs = erasure.erasure_requests(_requests(spark), erasure.identity_form_matches(_requests(spark), _forms(spark)))
+
+    class Recorder:
+        # A made-up store for the test: fails unless the key names the ticket and step.
+        def __call__(self, step, request):
+            return 200 if request["idempotency_key"] == f"{request['ticket_id']}:{step}" else 500
+
+    out = erasure.dispatch_actions(reqs, Recorder, concurrency=1).collect()
+    assert out and all(r.status_code == 200 for r in out)
