@@ -294,3 +294,26 @@ DEDUPE_RAW_ROWS_SQL = """
 SELECT source, stream, level, timestamp, message, COUNT(*) AS copies
 FROM log_events GROUP BY source, stream, level, timestamp, message
 """
+
+_NORMALIZE_SQL = r"""
+WITH t AS (
+  SELECT source, stream, timestamp, message,
+    make_timestamp(timestamp * 1000) AS wall,
+    strftime(make_timestamp(timestamp * 1000), '%Y-%m-%dT%H:%M:%S')
+      || CASE WHEN timestamp % 1000 <> 0 THEN '.' || lpad(CAST((timestamp % 1000) * 1000 AS VARCHAR), 6, '0') ELSE '' END
+      || '+00:00' AS iso
+  FROM ({source}) e
+)
+SELECT source, stream, timestamp, wall AS event_time,
+  CASE WHEN json_valid(message) AND json_type(message) = 'OBJECT'
+       THEN CAST(json_merge_patch(message, json_object('timestamp', iso)) AS VARCHAR)
+       ELSE CAST(json_object('timestamp', iso, 'event', message) AS VARCHAR) END AS record,
+  '[' || strftime(wall, '%Y-%m-%d %H:%M:%S') || ',' || lpad(CAST(timestamp % 1000 AS VARCHAR), 3, '0') || '] ' || message AS line
+FROM t
+"""
+
+# Records and lines of every event; record is compared as parsed JSON.
+NORMALIZE_LOGS_SQL = _NORMALIZE_SQL.replace("{source}", "SELECT * FROM log_events")
+
+# The shipped events (filter_logs with defaults), normalised.
+LOG_SHIPPING_SQL = _NORMALIZE_SQL.replace("{source}", FILTER_LOGS_SQL)

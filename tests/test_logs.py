@@ -116,3 +116,8 @@ def test_dedupe_copies_sum(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/log_events.parquet")
     out = logs.dedupe_raw_rows(raw)
     assert out.agg({"copies": "sum"}).collect()[0][0] == raw.count()
+
+
+def test_normalize_matches_reference_sql(spark, medium_dir, con):
+    record = 4
+    assert_same(logs.run_normalize_logs(spark, medium_dir), con, logs.NORMALIZE_LOGS_SQL, json_cols=(record,))
