@@ -224,3 +224,13 @@ SELECT id, array_to_string(sideswap_menu_meal_ids, ',') AS sideswaps_text,
   list_sort(list_distinct(list_concat(sideswap_menu_meal_ids, anticombo_menu_meal_ids))) AS all_conflicts
 FROM menu_meals
 """
+
+# Valid JSON, the event member of objects without repeated keys, and the rendered origin.
+LOG_MESSAGE_FIELDS_SQL = """
+SELECT stream, timestamp, COALESCE(json_valid(message), false) AS valid_json,
+  CASE WHEN json_valid(message) AND json_type(message) = 'OBJECT'
+        AND len(json_keys(message)) = len(list_distinct(json_keys(message)))
+       THEN json_extract_string(message, '$.event') END AS event,
+  CAST(json_object('source', source, 'level', level) AS VARCHAR) AS origin
+FROM log_events
+"""
