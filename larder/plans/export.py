@@ -535,3 +535,23 @@ WHERE isodow(order_time) = 7
   AND customer_id IN (SELECT customer_id FROM customers
                       WHERE is_internal_account = false AND is_employee = false)
 """
+
+
+def _csv_field_sql(name: str, dtype: str) -> str:
+    if dtype == "string":
+        return (
+            f"CASE WHEN {name} IS NULL THEN '' WHEN {name} = '' THEN '\"\"' "
+            f"WHEN regexp_matches({name}, '[,\"\\r\\n]') THEN '\"' || replace({name}, '\"', '\"\"') || '\"' "
+            f"ELSE {name} END"
+        )
+    if dtype == "timestamp_ntz":
+        return f"COALESCE(strftime({name}, '%Y-%m-%d %H:%M:%S.%f'), '')"
+    return f"COALESCE(CAST({name} AS VARCHAR), '')"
+
+
+# The weekly export of 2025-06-09 rendered as CSV lines, header first.
+ORDER_EXPORT_CSV_SQL = (
+    "SELECT '" + ",".join(EXPORT_COLUMNS) + "' AS line UNION ALL SELECT "
+    + " || ',' || ".join(_csv_field_sql(n, t) for n, t in EXPORT_LAYOUT)
+    + " AS line FROM (" + WEEKLY_ORDER_EXPORT_SQL + ") w"
+)

@@ -25,6 +25,7 @@ def con(medium_dir):
     "job, sql",
     [
         (export.run_weekly_order_export, export.WEEKLY_ORDER_EXPORT_SQL),
+        (export.run_order_export_csv, export.ORDER_EXPORT_CSV_SQL),
         (export.run_order_export_backfill, export.ORDER_EXPORT_BACKFILL_SQL),
         (export.run_eligible_customers, export.ELIGIBLE_CUSTOMERS_SQL),
         (export.run_first_touch_channel, export.FIRST_TOUCH_CHANNEL_SQL),
