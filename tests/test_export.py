@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import csv
+import datetime as dt
 import glob
 import io
+import os
 
 import pytest
 from pyspark.sql import Row
@@ -150,3 +151,20 @@ def test_csv_lines_quote_only_when_needed(spark):
     assert sorted(lines[1:]) == sorted(want)
     single = spark.createDataFrame([(None,), ("a",)], "v string")
     assert sorted(r.line for r in export.csv_lines(single).collect()) == ["", "a", "v"]
+
+
+def test_backfill_folders_per_week_and_rerun_replaces_only_its_weeks(spark, workdir):
+    t = _tables(spark)
+    out = f"{workdir}/backfill"
+    export.write_backfill(export.order_export_backfill(t, "1998-11-01", "1998-11-30"), out)
+    weeks = sorted(os.path.basename(p) for p in glob.glob(out + "/week=*"))
+    assert weeks == ["week=19981116_19981122"]
+    # A later range holding other rows leaves the earlier week's folder in place.
+    shifted = {k: v for k, v in t.items()}
+    shifted["oven_orders"] = t["oven_orders"].withColumn("order_time", F.col("order_time") + F.expr("INTERVAL 14 DAYS"))
+    shifted["meal_orders"] = t["meal_orders"].withColumn("order_time", F.col("order_time") + F.expr("INTERVAL 14 DAYS"))
+    export.write_backfill(export.order_export_backfill(shifted, "1998-12-01", "1998-12-31"), out)
+    weeks = sorted(os.path.basename(p) for p in glob.glob(out + "/week=*"))
+    assert weeks == ["week=19981116_19981122", "week=19981130_19981206"]
+    first = spark.read.option("header", True).csv(out + "/week=19981116_19981122")
+    assert first.count() == export.weekly_order_export(t, "1998-11-23").count()
