@@ -9,6 +9,8 @@ Lineage (the file a row came from) also comes from ``_metadata``.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -184,6 +186,34 @@ def infer_table(spark: SparkSession, path: str, options: dict | None = None) ->
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Text lines of ``paths`` with their file, the file block they came from and a position.
+
+    Positions increase along each file within a task, so a file's first
+    line is the lowest position among the rows of its first block.
+    """
+    return spark.read.text(paths).select(
+        "value",
+        decoded_path(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """One row per file: the position and text of its first line (one aggregate, no file loop)."""
+    return (
+        lines.where(F.col("_block") == 0)
+        .groupBy("path")
+        .agg(F.min_by(F.struct("_pos", "value"), "_pos").alias("_h"))
+        .select("path", F.col("_h._pos").alias("_head_pos"), F.col("_h.value").alias("_header"))
+    )
+
+
+def _header_names(line: str, sep: str = ",") -> tuple[str, ...]:
+    return tuple(c.strip().lower() for c in next(csv.reader([line], delimiter=sep)))
+
+
 def load_by_name(
     spark: SparkSession,
     files: list[str],
@@ -194,15 +224,16 @@ def load_by_name(
     """Read CSV files whose headers may differ in order, case and extra columns.
 
     Each file's header maps onto the declared schema by name, ignoring
-    case; extra columns are dropped and missing ones are NULL.  Files with
-    the same header share one read, and the layouts are stacked with
-    ``unionByName``.
+    case; extra columns are dropped and missing ones are NULL.  Headers are
+    read for all files in one Spark pass, files with the same header share
+    one read, and the layouts are stacked with ``unionByName``.
     """
     opts = dict(TRIMMED_CSV_OPTIONS, **(options or {}))
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        header = tuple(c.strip().lower() for c in spark.read.options(**opts).csv(f).columns)
-        by_header.setdefault(header, []).append(f)
+    if files:
+        # Headers of all files in one pass; only one short line per file reaches the driver.
+        for row in first_lines(numbered_lines(spark, files)).select("path", "_header").collect():
+            by_header.setdefault(_header_names(row._header or "", opts.get("sep", ",")), []).append(row.path)
     parts = []
     for header, group in by_header.items():
         df = spark.read.options(**opts).csv(group)
@@ -277,18 +308,8 @@ def delimited_records(spark: SparkSession, files: DataFrame, sep: str = PIPE) ->
     paths = [r.path for r in files.select("path").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], "path string, record string, ragged boolean, line string")
-    text = spark.read.text(paths).select(
-        "value",
-        decoded_path(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    heads = (
-        text.where(F.col("_block") == 0)
-        .groupBy("path")
-        .agg(F.min_by(F.struct("_pos", "value"), "_pos").alias("_h"))
-        .select("path", F.col("_h._pos").alias("_head_pos"), F.col("_h.value").alias("_header"))
-    )
+    text = numbered_lines(spark, paths)
+    heads = first_lines(text)
     body = text.join(heads, "path").where(F.col("_pos") != F.col("_head_pos"))
     width = int(
         heads.agg(F.max(F.size(F.split("_header", "\\" + sep, -1)))).collect()[0][0] or 0
