@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import timestamp_literal
 from larder.functions.json import json_text, pairs_last_wins
 from larder.operators.numbering import assign_batches, global_row_number
+from larder.operators.relational import attach_optional
 from larder.sources import catalog
 from larder.sources.files import relative_path, write_jsonl
 from larder.sources.loads import incremental_load
@@ -85,7 +86,7 @@ def customer_request_lines(pending: DataFrame, addresses: DataFrame) -> DataFram
     """One request line per pending customer and address (no address: NULL address fields)."""
     people = pending.select("customer_id", "first_name", "last_name", "email")
     addr = addresses.select("customer_id", "line_1", "line_2", "city", "state", "zip_cd", "phone_number")
-    joined = people.join(addr, "customer_id", "left")
+    joined = attach_optional(people, addr, "customer_id")
     body = request_body(
         F.col("first_name"), F.col("last_name"), F.col("line_1"), F.col("line_2"), F.col("city"),
         F.col("state"), F.col("zip_cd"), F.col("email"), F.col("phone_number"),
@@ -238,11 +239,6 @@ def enrich_batches(
     return work.repartition(concurrency, "batch_id").mapInPandas(call_all, CALL_RESULT_SCHEMA)
 
 
-def records_as_json(decoded: DataFrame) -> DataFrame:
-    """Decoded records as JSON object text, one per record, for landing as JSON lines."""
-    return decoded.select("batch_id", "slot", F.to_json("record").alias("value"))
-
-
 def lead_id(raw: Column) -> Column:
     """The record's ``lead_id`` as bigint; NULL when missing or not an integer."""
     return F.try_variant_get(raw, "$.lead_id", "bigint")

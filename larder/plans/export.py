@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import dates
-from larder.operators.relational import conform_layout
+from larder.operators.relational import attach_optional, conform_layout
 from larder.sources.tables import read_tables
 
 # Oven order statuses that count as a sale for the partner (exact match).
@@ -93,9 +93,7 @@ def first_answers(survey_responses: DataFrame) -> DataFrame:
 
 def first_touch_channel(customers: DataFrame, survey_responses: DataFrame) -> DataFrame:
     """Each customer with the channel of every first survey answer (NULL when none)."""
-    return customers.select("customer_id").join(
-        first_answers(survey_responses), "customer_id", "left"
-    )
+    return attach_optional(customers.select("customer_id"), first_answers(survey_responses), "customer_id")
 
 
 def oven_order_rows(oven_orders: DataFrame, exported_only: bool) -> DataFrame:
@@ -196,9 +194,7 @@ def _export_rows(tables: dict[str, DataFrame], order_filter: Column) -> DataFram
     meal = meal_order_rows(tables["meal_orders"].where(order_filter))
     shipped = shipped_orders(oven, meal, tables["shipments"])
     people = eligible_customers(tables["customers"]).select("customer_id", "email")
-    return shipped.join(people, "customer_id").join(
-        first_answers(tables["survey_responses"]), "customer_id", "left"
-    )
+    return attach_optional(shipped.join(people, "customer_id"), first_answers(tables["survey_responses"]), "customer_id")
 
 
 def weekly_order_export(
