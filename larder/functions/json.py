@@ -57,3 +57,17 @@ def pairs_last_wins(names: Column, values: Column) -> Column:
             F.slice(pairs, i + 2, F.greatest(n - i - 1, F.lit(0))), lambda q: q["name"] == p["name"]
         ),
     )
+
+
+def promote_json_key(df, column: str, path: str, dtype: str, name: str, strict: bool = False):
+    """Lift a field of a JSON value into a typed column.
+
+    ``column`` holds a VARIANT or JSON text; ``path`` is a JSON path such as
+    ``$.lead_id``.  By default a missing field or a value that does not
+    convert gives NULL; ``strict`` fails the job instead.
+    """
+    src = F.col(column)
+    if dict(df.dtypes).get(column) == "string":
+        src = F.try_parse_json(src)
+    getter = F.variant_get if strict else F.try_variant_get
+    return df.withColumn(name, getter(src, path, dtype))

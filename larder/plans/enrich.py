@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.dates import timestamp_literal
-from larder.functions.json import json_text, pairs_last_wins
+from larder.functions.json import json_text, pairs_last_wins, promote_json_key
 from larder.operators.numbering import assign_batches, global_row_number
 from larder.operators.relational import attach_optional
 from larder.sources import catalog
@@ -239,11 +239,6 @@ def enrich_batches(
     return work.repartition(concurrency, "batch_id").mapInPandas(call_all, CALL_RESULT_SCHEMA)
 
 
-def lead_id(raw: Column) -> Column:
-    """The record's ``lead_id`` as bigint; NULL when missing or not an integer."""
-    return F.try_variant_get(raw, "$.lead_id", "bigint")
-
-
 # ---------------------------------------------------------------------------
 # Enrichment responses
 # ---------------------------------------------------------------------------
@@ -264,13 +259,12 @@ def enrichment_reader(spark: SparkSession, landing_root: str, loaded_at: dt.date
 
     def read(paths: list[str]) -> DataFrame:
         lines = spark.read.text(paths)
-        raw = json_text(F.col("value"))
-        return lines.select(
-            raw.alias("raw_data"),
+        rows = lines.select(
+            json_text(F.col("value")).alias("raw_data"),
             relative_path(F.col("_metadata.file_path"), landing_root).alias("filename"),
             timestamp_literal(loaded_at, ntz=False).alias("updated"),
-            lead_id(F.try_parse_json(raw)).alias("customer_id"),
         )
+        return promote_json_key(rows, "raw_data", "$.lead_id", "bigint", "customer_id")
 
     return read
 

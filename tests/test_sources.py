@@ -156,3 +156,11 @@ def test_replaced_file_loads_again(spark, workdir):
     os.utime(path, (st.st_atime, st.st_mtime + 5))
     ingest.sales_projection_load(spark, land, table, dt.datetime(2026, 1, 3))
     assert spark.table(table).count() == 3
+
+
+def test_promote_json_key(spark):
+    from larder.functions.json import promote_json_key
+
+    df = spark.createDataFrame([('{"lead_id": "12"}',), ('{"lead_id": "x"}',), ("{}",), ("nope",), ('{"lead_id": 7}',)], "raw string")
+    got = [r.customer_id for r in promote_json_key(df, "raw", "$.lead_id", "bigint", "customer_id").collect()]
+    assert got == [12, None, None, None, 7]
