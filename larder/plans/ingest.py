@@ -49,6 +49,8 @@ RESPONSE_FILE_PATTERN = r"(.*)CLIENT_OUTPUT_(.*).TXT"
 LANDING_PREFIX = "data_downloads/"
 
 RAW_MAIL_COLUMNS = ("raw_data", "filename", "updated")
+# The folder holding one converted partner file's parts, relative to the converted root.
+OUTPUT_FOLDER = r"^(output_key=[^/]+)/"
 
 # Daily sales projection table, as declared.
 SALES_PROJECTION_SCHEMA = StructType(
@@ -200,7 +202,11 @@ def mail_response_ingest(
                 catalog.replace_table(keys, landed_table)
     finally:
         todo.unpersist()
-    incremental_load(spark, out_dir, raw_table, raw_mail_reader(spark, out_dir, loaded_at), loaded_at=loaded_at)
+    # Each converted output (one folder per output key) is loaded once, even if converted again.
+    incremental_load(
+        spark, out_dir, raw_table, raw_mail_reader(spark, out_dir, loaded_at), loaded_at=loaded_at,
+        unit=OUTPUT_FOLDER,
+    )
     return spark.table(raw_table)
 
 

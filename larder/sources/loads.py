@@ -35,16 +35,31 @@ def ledger_name(table: str) -> str:
 
 
 def new_files(
-    spark: SparkSession, root: str, table: str, pattern: str | None = None, full_refresh: bool = False
+    spark: SparkSession,
+    root: str,
+    table: str,
+    pattern: str | None = None,
+    full_refresh: bool = False,
+    unit: str | None = None,
 ) -> DataFrame:
-    """Landed files under ``root`` (optionally matching ``pattern``) not yet in the ledger."""
+    """Landed files under ``root`` (optionally matching ``pattern``) not yet in the ledger.
+
+    Files are keyed by relative path and modification time.  With ``unit``
+    (a regex whose first group names the folder a file belongs to), the key
+    is that folder alone: a folder, once loaded, is not loaded again even if
+    its part files are rewritten.
+    """
     files = list_files(spark, root)
     if pattern is not None:
         files = files.where(F.col("relative_path").rlike("^(?:" + pattern + ")$"))
+    if unit is not None:
+        files = files.withColumn("_unit", F.regexp_extract("relative_path", unit, 1))
     ledger = ledger_name(table)
     if full_refresh or not catalog.table_exists(spark, table) or not catalog.table_exists(spark, ledger):
         return files
     seen = spark.table(ledger).select("relative_path", "modification_time")
+    if unit is not None:
+        return files.join(seen.select(F.col("relative_path").alias("_unit")), "_unit", "left_anti")
     return files.join(seen, ["relative_path", "modification_time"], "left_anti")
 
 
@@ -56,15 +71,17 @@ def incremental_load(
     pattern: str | None = None,
     full_refresh: bool = False,
     loaded_at: dt.datetime | None = None,
+    unit: str | None = None,
 ) -> int:
     """Append the rows of newly landed files to ``table``; returns the number of new files.
 
     Only file names and times reach the driver (to hand the reader an
-    explicit file list); rows never do.
+    explicit file list); rows never do.  See ``new_files`` for ``unit``.
     """
-    todo = new_files(spark, root, table, pattern, full_refresh).cache()
+    todo = new_files(spark, root, table, pattern, full_refresh, unit).cache()
     try:
-        listing = todo.select("path", "relative_path", "modification_time").collect()
+        cols = ["path", "relative_path", "modification_time"] + (["_unit"] if unit is not None else [])
+        listing = todo.select(*cols).collect()
         replace = full_refresh or not catalog.table_exists(spark, table)
         if not listing:
             return 0
@@ -75,9 +92,11 @@ def incremental_load(
         else:
             target_cols = spark.table(table).columns
             catalog.append_rows(data.select(*target_cols), table)
-        entries = spark.createDataFrame(
-            [(r.relative_path, r.modification_time, stamp) for r in listing], LEDGER_SCHEMA
-        )
+        if unit is None:
+            keys = [(r.relative_path, r.modification_time, stamp) for r in listing]
+        else:
+            keys = [(u, None, stamp) for u in sorted({r._unit for r in listing})]
+        entries = spark.createDataFrame(keys, LEDGER_SCHEMA)
         ledger = ledger_name(table)
         if replace or not catalog.table_exists(spark, ledger):
             catalog.replace_table(entries, ledger)
