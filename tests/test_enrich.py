@@ -119,3 +119,35 @@ def test_numbering_splits_a_hot_group_of_identical_rows(spark):
     assert all(r.k == 7 for r in rows if r.row_number <= 2500)
     per_part = out.groupBy(F.spark_partition_id()).count().collect()
     assert max(r["count"] for r in per_part) < 3000
+
+
+def test_enrichment_run_drops_its_work_table_and_skips_landed(spark, workdir):
+    import datetime as dt
+
+    from larder.sources import catalog
+
+    # Made-up customers and a fake service that echoes every record back.
+    customers = spark.createDataFrame(
+        [(1, "A", "B", "a@x"), (2, "C", None, "c@x"), (3, None, None, None)],
+        "customer_id bigint, first_name string, last_name string, email string",
+    )
+    addresses = spark.createDataFrame(
+        [(1, "1 Main", None, "Town", "IL", "60601", None), (1, "2 Side", None, "Town", "IL", "60601", None)],
+        "customer_id bigint, line_1 string, line_2 string, city string, state string, zip_cd string, phone_number string",
+    )
+    attributes = spark.createDataFrame([(5,), (2,)], "id bigint")
+
+    class Echo:
+        def __call__(self, attribute_list, layout, payload):
+            return json.dumps({"csv_header": layout, **json.loads(payload)})
+
+    db = catalog.scratch_database(spark, workdir + "/db")
+    args = (customers, addresses, attributes, Echo, workdir + "/landing", f"{db}.responses", db)
+    first = enrich.customer_enrichment(spark, *args, run_id="r1", loaded_at=dt.datetime(2026, 1, 1), size=2)
+    assert sorted(r.batch_id for r in first.collect()) == [0, 1]
+    raw = spark.table(f"{db}.responses")
+    assert sorted(r.customer_id for r in raw.collect()) == [1, 1, 2, 3]
+    second = enrich.customer_enrichment(spark, *args, run_id="r2", loaded_at=dt.datetime(2026, 1, 2), size=2)
+    assert second.count() == 0 and spark.table(f"{db}.responses").count() == 4
+    names = {t.name for t in spark.catalog.listTables(db)}
+    assert not any(n.startswith("enrichment_work_") for n in names)
