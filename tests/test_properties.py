@@ -83,3 +83,36 @@ def test_csv_lines_read_back_with_standard_rules(spark, values):
     got = {int(n): v for n, v in parsed[1:]}
     want = {i: ("" if v is None else v) for i, v in enumerate(values)}
     assert got == want
+
+
+FIELD = st.text(alphabet='ab|" é', max_size=6)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(min_value=1, max_value=4).flatmap(lambda w: st.lists(st.lists(FIELD, min_size=w, max_size=w), min_size=1, max_size=6)))
+def test_delimited_records_match_python_reader(spark, workdir, rows):
+    import csv
+    import io
+    import json
+    import os
+    import uuid
+
+    from larder.sources import files
+
+    # Generated partner file, made up for the test.
+    width = len(rows[0])
+    header = [f"c{i}" for i in range(width)]
+    buf = io.StringIO()
+    writer = csv.writer(buf, delimiter="|", quotechar='"', lineterminator="\n")
+    writer.writerow(header)
+    writer.writerows(rows)
+    folder = os.path.join(workdir, uuid.uuid4().hex)
+    os.makedirs(folder)
+    with open(os.path.join(folder, "R_CLIENT_OUTPUT_1.TXT"), "w", encoding="utf-8", newline="") as h:
+        h.write(buf.getvalue())
+    got = files.delimited_records(spark, files.list_files(spark, folder)).collect()
+    assert not any(r.ragged for r in got)
+    want = [dict(zip(header, r)) for r in csv.reader(io.StringIO(buf.getvalue()), delimiter="|")][1:]
+    assert sorted(json.dumps(json.loads(r.record), sort_keys=True) for r in got) == sorted(
+        json.dumps(w, sort_keys=True) for w in want
+    )
