@@ -343,8 +343,10 @@ def _quote_header(name: str) -> str:
 def write_csv_export(df: DataFrame, out_dir: str, start: dt.date, end: dt.date) -> str:
     """Write one week's export as a header CSV folder named with its dates.
 
-    The folder is overwritten, so a rerun replaces an earlier copy of the
-    same week; an empty week still produces a header-only file.
+    The week's folder is overwritten, so a rerun replaces the earlier copy
+    of the same week (and nothing else under ``out_dir``); an empty week
+    still produces a header-only file.  Each part file starts with the
+    header line.
     """
     path = f"{out_dir.rstrip('/')}/{export_name(start, end)}"
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
