@@ -1,9 +1,9 @@
 """Shared scratch space for frozen intermediate results.
 
 Lineage is cut by writing to the cluster-wide folder named by
-``spark.checkpoint.dir``; a machine-local temporary folder would be lost
-with its executor.  Tests that run without that setting create a folder of
-their own and set it on the session first.
+``spark.checkpoint.dir`` (or set with ``SparkContext.setCheckpointDir``); a
+machine-local temporary folder would be lost with its executor.  Tests that
+run without that setting set a folder of their own on the context first.
 """
 
 from __future__ import annotations
