@@ -26,6 +26,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.folds import held_out
 from larder.sources.tables import read_table
 
 NGRAMS = (2, 3, 4)
@@ -150,11 +151,6 @@ def predict(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     )
 
 
-def held_out(key: str, folds: int, fold: int):
-    """True for rows kept from training: the checksum of the key's text modulo ``folds`` is ``fold``."""
-    return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
-
-
 def identify_documents(documents: DataFrame) -> DataFrame:
     """Predict every document's language, learning from two thirds of the labelled ones."""
     split = documents.withColumn("held_out", held_out("doc_id", 3, 1))
