@@ -23,38 +23,65 @@ from pyspark.sql import functions as F
 
 ENCODE_MANY = Callable[[list[str]], list[bytes]]
 
-# Characters of new pieces after which the cache starts anew, and characters of text handled at once.
-CACHE_CHARS = 6_000_000
+# New entries after which the older half of a cache is dropped, and characters of text handled at once.
+CACHE_ENTRIES = 600_000
 BLOCK_CHARS = 1_000_000
 
 # A space between white space belongs to a run that a tokenizer reads as a whole.
 _INSIDE_RUN = re.compile(r" (?<=\s )\s")
+# Latin letters and an ASCII character that is none: tokenizers always split between them.
+_WORD_AND_TAIL = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([\x00-@\[-`{-\x7f].*)", re.DOTALL)
+
+
+class Cache(dict):
+    """A dictionary that keeps what was used lately: entries live on when they are asked for again."""
+
+    def __init__(self, entries: int):
+        super().__init__()
+        self.entries = entries
+        self.older: dict[str, bytes] = {}
+
+    def lacks(self, keys: set[str]) -> set[str]:
+        """Make room, bring back older entries among ``keys`` and return those that are unknown."""
+        if len(self) > self.entries:
+            self.older = dict(self)
+            self.clear()
+        absent = keys.difference(self)
+        back = absent.intersection(self.older) if self.older else set()
+        self.update(zip(back, map(self.older.__getitem__, back), strict=True))
+        return absent - back
 
 
 class PieceCache:
-    """Encodes texts piece by piece; pieces start with the space before a word."""
+    """Encodes texts piece by piece; pieces start with the space before a word.
+
+    A new piece is cut once more where its first letters end, as its word
+    may be known from places with other punctuation.
+    """
 
-    def __init__(self, encode_many: ENCODE_MANY, cache_chars: int = CACHE_CHARS):
+    def __init__(self, encode_many: ENCODE_MANY, entries: int = CACHE_ENTRIES):
         self.encode_many = encode_many
-        self.cache_chars = cache_chars
-        self.known: dict[str, bytes] = {}
-        self.held = 0
+        self.words = Cache(entries)
+        self.tails = Cache(entries // 4)
+
+    def _learn(self, pieces: set[str]) -> None:
+        new = self.words.lacks(pieces)
+        found = [m for m in map(_WORD_AND_TAIL.fullmatch, new) if m]
+        cut = {m[0]: m.groups() for m in found}
+        whole = new.difference(cut)
+        words = list(whole | {word for word, _ in cut.values()}.difference(self.words))
+        tails = list(self.tails.lacks({tail for _, tail in cut.values()}))
+        self.words.update(zip(words, self.encode_many([" " + word for word in words]), strict=True))
+        self.tails.update(zip(tails, self.encode_many(tails), strict=True))
+        self.words.update({piece: self.words[word] + self.tails[tail] for piece, (word, tail) in cut.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text, equal to encoding it whole."""
-        if self.held > self.cache_chars:
-            self.known.clear()
-            self.held = 0
-        whole = [i for i, text in enumerate(texts) if _INSIDE_RUN.search(text)]
-        pieces = [text.split(" ") for text in texts]
-        for i in whole:
-            pieces[i] = [texts[i]]
+        pieces = [[text] if _INSIDE_RUN.search(text) else text.split(" ") for text in texts]
         firsts = self.encode_many([p[0] for p in pieces])
         rest = [p[1:] for p in pieces]
-        new = list(set(chain.from_iterable(rest)).difference(self.known))
-        self.known.update(zip(new, self.encode_many([" " + p for p in new]), strict=True))
-        self.held += sum(map(len, new)) + 8 * len(new)
-        find = self.known.__getitem__
+        self._learn(set(chain.from_iterable(rest)))
+        find = self.words.__getitem__
         return [first + b"".join(map(find, p)) for first, p in zip(firsts, rest, strict=True)]
 
     def encode_array(self, texts: pa.Array) -> Iterator[bytes]:
