@@ -11,10 +11,12 @@ Reading.  Archives are split between tasks at any byte, so a task cannot
 know whether the magic ``WARC/1.1`` it meets starts a record or stands in a
 page about web archives.  Every place with the magic is a *candidate*, and
 its header tells where its *successor* must start.  Only candidates that
-can be reached from the start of their file are records.  They are found by
-pointer jumping: each round doubles the length of the jumps, so a file with
-n records takes log2(n) rounds over a table of offsets, not of pages.
-Pieces of a record that false candidates cut apart are joined again.
+can be reached from the start of their file are records.  Candidates that
+follow each other without a gap form *runs*, and runs that can be reached
+are found by pointer jumping: each round doubles the length of the jumps,
+so n runs take log2(n) rounds over a table of offsets, not of pages.  A file
+without false candidates is one run.  Pieces of a record that false
+candidates cut apart are joined again.
 """
 
 from __future__ import annotations
@@ -108,7 +110,7 @@ def _field(head: Column, name: str) -> Column:
 
 
 def reachable(links: DataFrame) -> DataFrame:
-    """The candidates (file, at) that a chain of links (file, at, to) joins to ``at`` = 0 of their file."""
+    """The places (file, at) that a chain of links (file, at, to) joins to ``at`` = 0 of their file."""
     hops = freeze(links.select("file", "at", "to"))
     reached = freeze(hops.where("at = 0").select("file", "at"))
     count = reached.count()
@@ -143,24 +145,27 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         pieces.withColumn("length", F.octet_length("value")).withColumn("step", F.octet_length(head) + length + size + 2 * len(END)),
         "archive-pieces",
     )
-    # A piece starts after the magic; its place is the sum of all before it, within and before its part of the file.
-    before = lambda by, order: Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = pieces.select("file", "part", "row", "length", "step")
-    parts = sizes.groupBy("file", "part").agg(F.sum(F.col("length") + size).alias("sum"))
-    offsets = freeze(parts.select("file", "part", F.coalesce(F.sum("sum").over(before(["file"], "part")), F.lit(0)).alias("offset")))
-    within = F.coalesce(F.sum(F.col("length") + size).over(before(["file", "part"], "row")), F.lit(0))
+    # A piece starts after the magic; its place follows from the lengths of all pieces before it in its file.
+    in_file = Window.partitionBy("file").orderBy("part", "row")
+    before = F.sum(F.col("length") + size).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
     places = freeze(
-        sizes.withColumn("within", within)
-        .join(offsets, ["file", "part"])
-        .withColumn("at", F.col("offset") + F.col("within") - size)
+        pieces.select("file", "part", "row", "length", "step")
+        .withColumn("at", F.coalesce(before, F.lit(0)) - size)
         .where("at >= 0")
-        .select("file", "part", "row", "at", (F.col("at") + size + F.col("length")).alias("end"), (F.col("at") + F.col("step")).alias("to"))
+        .select("file", "row", "at", (F.col("at") + size + F.col("length")).alias("end"), (F.col("at") + F.col("step")).alias("to"))
     )
-    records = reachable(places.where("to is not null")).withColumn("record", F.lit(True))
-    marked = places.join(records, ["file", "at"], "left")
-    # Pieces that false candidates cut off, and the records they belong to: few or none, as a rule.
-    cut = marked.where(F.col("record").isNull() | (F.col("end") < F.col("to")))
+    # A run starts where the piece before doesn't lead, or where a link that skips pieces does.
+    skipped_to = places.where("to > end").select("file", F.col("to").alias("at"), F.lit(True).alias("skipped_to")).distinct()
     upto = Window.partitionBy("file").orderBy("at")
+    starts = F.col("skipped_to").isNotNull() | ~F.lag("to").over(upto).eqNullSafe(F.col("at"))
+    runs = places.join(freeze_as_table(skipped_to, "skips"), ["file", "at"], "left").withColumn("starts", starts)
+    runs = freeze(runs.withColumn("run", F.max(F.when(F.col("starts"), F.col("at"))).over(upto)).drop("starts", "skipped_to"))
+    links = runs.groupBy("file", F.col("run").alias("at")).agg(F.max_by("to", F.col("at")).alias("to"))
+    records = reachable(links).select("file", F.col("at").alias("run"), F.lit(True).alias("reached"))
+    record = F.col("reached").isNotNull() & F.col("to").isNotNull()
+    marked = runs.join(records, ["file", "run"], "left").withColumn("record", record)
+    # Pieces that false candidates cut off, and the records they belong to: few or none, as a rule.
+    cut = marked.where(~F.col("record") | (F.col("end") < F.col("to")))
     owner = F.last(F.when(F.col("record"), F.struct("at", "to")), ignorenulls=True).over(upto)
     cut = freeze_as_table(cut.withColumn("owner", owner).select("row", "at", "owner"), "cut-pieces")
     whole = pieces.where("length > 0").join(cut, "row", "left_anti").select("value")
