@@ -1,47 +1,41 @@
 """JSON helpers on top of Spark's VARIANT functions.
 
-``try_parse_json`` is lenient in two ways that matter for raw landing
-tables: it accepts trailing text after a complete value ("5 tasks" parses
-as 5) and it refuses objects with a repeated key.  ``json_text`` applies
-the standard JSON rules instead: the whole text must be one value, and a
-repeated key is allowed (its last value wins when read).
+``try_parse_json`` is lenient where raw landing tables need a strict answer:
+it accepts trailing text after a complete value ("5 tasks" parses as 5).  The
+helpers here apply the standard rules: the whole text must be one value.  A
+repeated key is allowed, and its last value wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+def _closed_by_digest(text: Column) -> tuple[Column, Column]:
+    """The text parsed as the first of two list elements, and the second, which no text can hold itself."""
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    digest = F.md5(text.cast("binary"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))), digest
 
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+
+def json_variant(text: Column) -> Column:
+    """The value as VARIANT when ``text`` is exactly one JSON value (white space around it allowed), else NULL."""
+    pair, digest = _closed_by_digest(text)
+    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(digest) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_json(text: Column) -> Column:
     """True when ``text`` is exactly one JSON value (white space around it allowed)."""
-    t = _trimmed(text)
-    parsed = F.try_parse_json(t)
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    container = ((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-    string = (first == '"') & (last == '"') & (F.length(t) >= 2)
-    scalar = t.rlike(_NUMBER) | t.isin("true", "false", "null")
-    keys = F.json_object_keys(t)
-    repeated_keys = keys.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys)))
-    shape_ok = container | string | scalar
-    return F.coalesce(shape_ok & (parsed.isNotNull() | repeated_keys | (t == "null")), F.lit(False))
+    return json_variant(text).isNotNull()
 
 
 def json_text(text: Column) -> Column:
     """The text itself when it is valid JSON, else NULL (the raw-landing form of a value)."""
-    return F.when(is_json(text), _trimmed(text))
-
-
-def json_variant(text: Column) -> Column:
-    """The value as VARIANT when valid JSON without repeated keys, else NULL."""
-    return F.when(is_json(text), F.try_parse_json(_trimmed(text)))
+    return F.when(is_json(text), F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
 
 
 def pairs_last_wins(names: Column, values: Column) -> Column:
@@ -68,6 +62,6 @@ def promote_json_key(df, column: str, path: str, dtype: str, name: str, strict:
     """
     src = F.col(column)
     if dict(df.dtypes).get(column) == "string":
-        src = F.try_parse_json(src)
+        src = json_variant(src)
     getter = F.variant_get if strict else F.try_variant_get
     return df.withColumn(name, getter(src, path, dtype))

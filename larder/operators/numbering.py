@@ -4,10 +4,9 @@
 one task.  Instead:
 
 1. collapse identical rows into one record with its count (map-side, before
-   the shuffle), cut each record into chunks of at most ``chunk_rows`` and
-   spread the chunks, then expand them back to rows tagged with a
-   deterministic tiebreak -- so even a group of identical rows holding a
-   third of the input is sorted by many tasks, not one;
+   the shuffle), then expand it back to rows tagged with a deterministic
+   tiebreak -- so even a group of identical rows holding a third of the
+   input is sorted by many tasks, not one;
 2. range-partition on the order keys plus the tiebreak and sort each
    partition (the keys are now unique, so the order is total);
 3. take each row's partition (``spark_partition_id``) and position within
@@ -31,9 +30,6 @@ from larder.sources.scratch import checkpoint_root
 
 _POSITION_BITS = 33
 
-# Largest number of identical rows expanded by one task.
-DEFAULT_CHUNK_ROWS = 100_000
-
 
 def global_row_number(
     df: DataFrame,
@@ -41,7 +37,6 @@ def global_row_number(
     name: str = "row_number",
     partitions: int | None = None,
     freeze: Callable[[DataFrame], DataFrame] | None = None,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Number rows 1..N in ascending order of the ``order`` columns, without gaps.
 
@@ -54,23 +49,11 @@ def global_row_number(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    # Ordinary groups expand where they are; only groups larger than a chunk are cut and spread.
-    ordinary = grouped.where(F.col("_n") <= chunk_rows).select(
-        *cols, F.lit(0).cast("bigint").alias("_chunk"), F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_k")
-    )
-    last_chunk = F.floor((F.col("_n") - 1) / F.lit(chunk_rows)).cast("bigint")
-    chunks = grouped.where(F.col("_n") > chunk_rows).select(
-        *cols, "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk")
-    )
-    size = F.least(F.lit(chunk_rows).cast("bigint"), F.col("_n") - F.col("_chunk") * chunk_rows)
-    hot = chunks.repartition(n, *cols, "_chunk").select(
-        *cols, "_chunk", F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_k")
-    )
-    rows = ordinary.unionByName(hot)
-    keys = list(order) + [c for c in cols if c not in order] + ["_chunk", "_k"]
+    rows = grouped.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_k"))
+    keys = list(order) + [c for c in cols if c not in order] + ["_k"]
     ranged = rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     # Partition and position are taken in the sorting tasks themselves, then frozen with the rows.
-    located = ranged.drop("_chunk", "_k").withColumns(
+    located = ranged.drop("_k").withColumns(
         {
             "_part": F.spark_partition_id().cast("bigint"),
             "_pos": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),

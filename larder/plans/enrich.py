@@ -32,6 +32,7 @@ from larder.operators.relational import attach_optional
 from larder.sources import catalog
 from larder.sources.files import relative_path, write_jsonl
 from larder.sources.loads import incremental_load
+from larder.sources.scratch import checkpoint_root
 
 # Largest batch the service accepts, and the default.
 MAX_BATCH_SIZE = 300
@@ -202,19 +203,23 @@ def _call_with_retries(call: Client, attributes: str, payload: str, retries: int
     return False, retries + 1, None, error
 
 
+# Calls to the service made by one task.
+BATCHES_PER_TASK = 200
+
+
 def enrich_batches(
     payloads: DataFrame,
     attributes: DataFrame,
     client_factory: Callable[[], Client],
-    concurrency: int = 8,
+    batches_per_task: int = BATCHES_PER_TASK,
     retries: int = CALL_RETRIES,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """Send every batch with the attribute list to the service; one result row per batch.
 
     ``client_factory`` builds one client per task (tokens and sessions are
-    per task, not per row).  ``concurrency`` bounds the number of tasks that
-    call the service at once.  A batch that still fails after ``retries``
+    per task, not per row).  A task sends about ``batches_per_task`` batches,
+    so a lost one repeats no more calls than that; the client limits its rate.  A batch that still fails after ``retries``
     retries comes back with ``ok = false`` instead of failing the job.
     Spark may rerun a task, so the service sees each batch at least once;
     store the result (as ``customer_enrichment`` does) before reusing it.
@@ -236,7 +241,8 @@ def enrich_batches(
             ]
             yield pd.DataFrame(rows, columns=["batch_id", "ok", "attempts", "response", "error"])
 
-    return work.repartition(concurrency, "batch_id").mapInPandas(call_all, CALL_RESULT_SCHEMA)
+    tasks = max(1, -(-payloads.count() // batches_per_task))
+    return work.repartition(tasks, "batch_id").mapInPandas(call_all, CALL_RESULT_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -305,7 +311,7 @@ def customer_enrichment(
     loaded_at: dt.datetime,
     size: int = MAX_BATCH_SIZE,
     full_refresh: bool = False,
-    concurrency: int = 8,
+    batches_per_task: int = BATCHES_PER_TASK,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """Enrich every customer without a stored response; returns one result row per batch.
@@ -316,17 +322,24 @@ def customer_enrichment(
     ``landing_root/run_id=<run>/batch_id=<n>/`` and loaded once into the raw
     table, whose customer ids are skipped by the next run.
     """
-    work = f"{work_database}.enrichment_work_{run_id}"
+    work, answers = (f"{work_database}.enrichment_{kind}_{run_id}" for kind in ("work", "results"))
     try:
         pending = pending_customers(customers, enriched_ids(spark, raw_table), full_refresh)
         lines = customer_request_lines(pending, addresses)
         batches = pending_batches(lines, size, freeze=lambda d: catalog.snapshot_table(d, work))
-        results = enrich_batches(batch_payloads(batches), attributes, client_factory, concurrency, sleep=sleep)
+        results = enrich_batches(batch_payloads(batches), attributes, client_factory, batches_per_task, sleep=sleep)
         # Answers are stored before they are decoded: a rerun task must not call the service again.
-        results = catalog.snapshot_table(results, f"{work_database}.enrichment_results_{run_id}")
-        decoded = decode_responses(results.where(F.col("ok")))
+        results = catalog.snapshot_table(results, answers)
+        # The customer is the one whose line was sent: a separator in a name may shift the answer's fields.
+        sent = batches.select("batch_id", "slot", F.col("customer_id").cast("string").alias("_id"))
+        fields = F.map_filter("record", lambda name, _: name != "lead_id")
+        decoded = decode_responses(results.where(F.col("ok"))).join(sent, ["batch_id", "slot"]).select(
+            "batch_id", "slot", F.map_concat(F.create_map(F.lit("lead_id"), F.col("_id")), fields).alias("record")
+        )
         land_enrichment_records(decoded, landing_root, run_id)
         load_enrichment_responses(spark, landing_root, raw_table, loaded_at, full_refresh)
-        return results.select("batch_id", "ok", "attempts", "error")
+        checkpoint_root(spark)
+        return results.select("batch_id", "ok", "attempts", "error").checkpoint(eager=True)
     finally:
         catalog.drop_table(spark, work)
+        catalog.drop_table(spark, answers)

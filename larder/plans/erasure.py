@@ -386,7 +386,7 @@ OUTCOME_SCHEMA = "ticket_id bigint, step string, status_code int, error string"
 
 
 def dispatch_actions(
-    requests: DataFrame, action_factory: Callable[[], Action], concurrency: int = 8
+    requests: DataFrame, action_factory: Callable[[], Action], requests_per_task: int = 200
 ) -> DataFrame:
     """Apply the erasure steps to every request; one outcome row per request and step run.
 
@@ -397,7 +397,8 @@ def dispatch_actions(
     so actions must be idempotent (deleting twice is harmless).
     """
     cols = ["ticket_id", "requester_id", "user_id", "email", "forms"]
-    work = requests.select(*cols).repartition(concurrency, "ticket_id")
+    tasks = max(1, -(-requests.count() // requests_per_task))
+    work = requests.select(*cols).repartition(tasks, "ticket_id")
 
     def good(step: str, code: int) -> bool:
         return 200 <= code < 300 or code in ACCEPTED_CODES.get(step, ())

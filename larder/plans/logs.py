@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.spread import spread
+from larder.functions.json import json_variant
 from larder.sources.tables import read_tables
 
 # Default minimum level shipped for every source (INFO).
@@ -135,7 +135,7 @@ def _with_record(df: DataFrame, ms: str = "timestamp", message: str = "message",
     )
     staged = staged.withColumn(
         "_members",
-        F.when(F.col("_closed"), F.try_variant_get(F.try_parse_json(msg), "$", "map<string,variant>")),
+        F.when(F.col("_closed"), F.try_variant_get(json_variant(msg), "$", "map<string,variant>")),
     )
     iso = F.col("_iso")
     stamp = F.parse_json(F.concat(F.lit('"'), iso, F.lit('"')))
@@ -144,19 +144,8 @@ def _with_record(df: DataFrame, ms: str = "timestamp", message: str = "message",
             F.map_filter("_members", lambda k, v: k != "timestamp"), F.create_map(F.lit("timestamp"), stamp)
         )
     )
-    keys = F.json_object_keys(msg)
-    repeated = keys.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys)))
-    inner = F.regexp_extract(trimmed, r"(?s)^\{(.*)\}$", 1)
-    tail = F.concat(F.lit('"timestamp":"'), iso, F.lit('"}'))
-    patched = F.when(F.regexp_replace(inner, r"\s", "") == "", F.concat(F.lit("{"), tail)).otherwise(
-        F.concat(F.lit("{"), inner, F.lit(","), tail)
-    )
     wrapped = F.to_json(F.struct(iso.alias("timestamp"), msg.alias("event")))
-    record = (
-        F.when(F.col("_members").isNotNull(), as_object)
-        .when(F.col("_closed") & repeated, patched)
-        .otherwise(wrapped)
-    )
+    record = F.when(F.col("_members").isNotNull(), as_object).otherwise(wrapped)
     return staged.withColumn(out, record).drop("_iso", "_closed", "_members")
 
 
@@ -165,12 +154,11 @@ def normalize_logs(logs: DataFrame) -> DataFrame:
 
     A message that is a JSON object keeps its members with ``timestamp``
     set to the ISO time; any other message is wrapped as
-    ``{"timestamp": ..., "event": message}``.  An object with repeated keys
-    (which the VARIANT parser refuses) keeps its text, with the timestamp
-    member appended last so that the last value of each key wins.
+    ``{"timestamp": ..., "event": message}``.  Of a repeated
+    key the last value counts.
     """
     ms = F.col("timestamp")
-    base = spread(logs).select(
+    base = logs.select(
         "source",
         "stream",
         "timestamp",

@@ -119,10 +119,16 @@ TRIMMED_CSV_OPTIONS = {
 }
 
 
+def _trim_quoted(df: DataFrame) -> DataFrame:
+    """Trim text fields once more: the reader leaves white space inside quotes."""
+    space = F.lit(" \t\r\n")
+    return df.select(*(F.btrim(f"`{c}`", space).alias(c) if kind == "string" else F.col(f"`{c}`") for c, kind in df.dtypes))
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str, options: dict | None = None) -> DataFrame:
     """Header CSV read into a declared schema; fields trimmed; ragged rows tolerated."""
     opts = dict(TRIMMED_CSV_OPTIONS, **(options or {}))
-    return spark.read.options(**opts).schema(schema).csv(path)
+    return _trim_quoted(spark.read.options(**opts).schema(schema).csv(path))
 
 
 def tolerant_load(
@@ -180,7 +186,7 @@ def infer_integer_or_text(df: DataFrame) -> StructType:
 def infer_table(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
     """One CSV file typed by inference (integers or text) with lower-cased column names."""
     opts = dict(TRIMMED_CSV_OPTIONS, **(options or {}))
-    raw = spark.read.options(**opts).csv(path)
+    raw = _trim_quoted(spark.read.options(**opts).csv(path))
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
     schema = infer_integer_or_text(raw)
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

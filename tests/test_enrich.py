@@ -105,7 +105,7 @@ def test_enrich_batches_retries_and_reports_failures(spark):
                 raise RuntimeError("timeout")
             return json.dumps({"attrs": attributes, "layout": layout})
 
-    out = {r.batch_id: r for r in enrich.enrich_batches(payloads, attrs, Flaky, concurrency=2, sleep=lambda s: None).collect()}
+    out = {r.batch_id: r for r in enrich.enrich_batches(payloads, attrs, Flaky, batches_per_task=2, sleep=lambda s: None).collect()}
     assert out[0].ok and out[0].attempts == 2 and json.loads(out[0].response)["attrs"] == "1,3"
     assert not out[1].ok and out[1].attempts == enrich.CALL_RETRIES + 1 and "service down" in out[1].error
 
@@ -113,7 +113,7 @@ def test_enrich_batches_retries_and_reports_failures(spark):
 def test_numbering_splits_a_hot_group_of_identical_rows(spark):
     hot = spark.range(0, 2500).select(F.lit(7).cast("bigint").alias("k"), F.lit("same").alias("v"))
     cold = spark.range(0, 500).select((F.col("id") + 100).alias("k"), F.col("id").cast("string").alias("v"))
-    out = global_row_number(hot.unionByName(cold), ["k", "v"], partitions=4, chunk_rows=100)
+    out = global_row_number(hot.unionByName(cold), ["k", "v"], partitions=4)
     rows = out.collect()
     assert sorted(r.row_number for r in rows) == list(range(1, 3001))
     assert all(r.k == 7 for r in rows if r.row_number <= 2500)

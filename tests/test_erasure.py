@@ -124,7 +124,7 @@ def test_dispatch_stops_after_failure(spark):
                 raise ConnectionError("down")
             return 404 if step == "core_delete" else 200
 
-    out = erasure.dispatch_actions(reqs, Stores, concurrency=2).collect()
+    out = erasure.dispatch_actions(reqs, Stores, requests_per_task=2).collect()
     steps = {t: [r.step for r in out if r.ticket_id == t] for t in (1, 2)}
     assert steps[1] == list(erasure.STEPS)
     assert steps[2] == list(erasure.SIDE_STEPS)
@@ -147,5 +147,5 @@ def test_dispatch_passes_idempotency_keys(spark):
         def __call__(self, step, request):
             return 200 if request["idempotency_key"] == f"{request['ticket_id']}:{step}" else 500
 
-    out = erasure.dispatch_actions(reqs, Recorder, concurrency=1).collect()
+    out = erasure.dispatch_actions(reqs, Recorder, requests_per_task=1).collect()
     assert out and all(r.status_code == 200 for r in out)
