@@ -28,9 +28,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told from their text."""
+    """Documents whose language can be told from their text; those without letters go, ambiguous ones stay."""
     told = language.identify_documents(docs)
-    return told.where((F.col("lang_pred") != language.UNDETERMINED) & ~F.col("ambiguous")).select(*docs.columns)
+    return told.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
