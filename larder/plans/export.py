@@ -19,12 +19,16 @@ the strategy from measured sizes and splits the skewed test-kitchen key.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import dates
 from larder.operators.relational import attach_optional, conform_layout
+from larder.sources.files import write_named_files
+from larder.sources.scratch import checkpoint_root
 from larder.sources.tables import read_tables
 
 # Oven order statuses that count as a sale for the partner (exact match).
@@ -70,6 +74,9 @@ EXAMPLE_RUN_DATE = dt.date(2025, 6, 9)
 # Range of the registered backfill example: every week closing in the first half of 2025.
 EXAMPLE_BACKFILL_FROM = dt.date(2025, 1, 1)
 EXAMPLE_BACKFILL_TO = dt.date(2025, 6, 30)
+# Range of the registered delivery example.
+EXAMPLE_DELIVERY_FROM = dt.date(2024, 1, 1)
+EXAMPLE_DELIVERY_TO = dt.date(2025, 12, 31)
 
 _MONEY = "decimal(18,2)"
 
@@ -323,15 +330,22 @@ def csv_lines(df: DataFrame) -> DataFrame:
     Each row becomes one ``line`` via the JVM-side ``to_csv`` with the same
     options as the file writer; the header is one extra row.
     """
+    header = df.sparkSession.range(1).select(F.lit(csv_header(df.columns)).alias("line"))
+    return header.unionByName(df.select(csv_line(df.columns).alias("line")))
+
+
+def csv_line(columns: Sequence[str]) -> Column:
+    """The columns of a row as one CSV record."""
     options = {k: v for k, v in CSV_WRITE_OPTIONS.items() if k not in ("header", "encoding")}
-    line = F.to_csv(F.struct(*df.columns), options)
-    if len(df.columns) == 1:
+    line = F.to_csv(F.struct(*columns), options)
+    if len(columns) == 1:
         # A single NULL field renders as an empty line, which to_csv cannot return.
-        line = F.when(F.col(df.columns[0]).isNull(), F.lit("")).otherwise(line)
-    body = df.select(line.alias("line"))
-    header_text = ",".join(_quote_header(c) for c in df.columns)
-    header = df.sparkSession.range(1).select(F.lit(header_text).alias("line"))
-    return header.unionByName(body)
+        line = F.when(F.col(columns[0]).isNull(), F.lit("")).otherwise(line)
+    return line
+
+
+def csv_header(columns: Sequence[str]) -> str:
+    return ",".join(_quote_header(c) for c in columns)
 
 
 def _quote_header(name: str) -> str:
@@ -353,27 +367,72 @@ def write_csv_export(df: DataFrame, out_dir: str, start: dt.date, end: dt.date)
     return path
 
 
-def write_backfill(df: DataFrame, out_dir: str) -> None:
-    """Write a backfill as one CSV folder per week, ``week=<start>_<end>``.
+def reporting_weeks(from_date: dt.date | str, to_date: dt.date | str) -> list[dt.date]:
+    """First days of the reporting weeks whose closing Sunday lies in ``[from_date, to_date]``."""
+    first_end = dates.first_sunday_on_or_after(from_date)
+    count = (dates.week_end(to_date) - first_end).days // 7 + 1
+    return [first_end + dt.timedelta(days=7 * i - 6) for i in range(count)]
 
-    Dynamic partition overwrite replaces only the weeks present in this
-    run, leaving earlier weeks outside the range untouched.
+
+def write_backfill(df: DataFrame, out_dir: str, from_date: dt.date | str, to_date: dt.date | str) -> None:
+    """Write the backfill of a date range as one CSV folder per week, ``week=<start>_<end>``.
+
+    Every week of the range is replaced, and no other: a week that has no
+    rows (any more) becomes a header-only file.
     """
-    labelled = df.withColumn(
-        "week",
-        F.concat(
-            F.date_format("week_start", "yyyyMMdd"),
-            F.lit("_"),
-            F.date_format(F.date_add("week_start", 6), "yyyyMMdd"),
-        ),
-    ).drop("week_start")
+    weeks = {f"{s:%Y%m%d}_{s + dt.timedelta(days=6):%Y%m%d}": s for s in reporting_weeks(from_date, to_date)}
+    if not weeks:
+        return
+    filled = Observation()
+    week = F.concat(
+        F.date_format("week_start", "yyyyMMdd"), F.lit("_"), F.date_format(F.date_add("week_start", 6), "yyyyMMdd")
+    )
+    counts = [F.count_if(F.col("week_start") == F.lit(start)).alias(name) for name, start in weeks.items()]
     (
-        labelled.write.mode("overwrite")
+        df.observe(filled, *counts)
+        .withColumn("week", week)
+        .drop("week_start")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_WRITE_OPTIONS)
         .partitionBy("week")
         .csv(out_dir)
     )
+    nothing = df.sparkSession.createDataFrame([], df.drop("week_start").schema).coalesce(1)
+    for name, rows in filled.get.items():
+        if rows == 0:
+            nothing.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{out_dir.rstrip('/')}/week={name}")
+
+
+def deliver_weekly_files(
+    tables: dict[str, DataFrame], out_dir: str, from_date: dt.date | str, to_date: dt.date | str
+) -> None:
+    """Write each reporting week's export as the one plain CSV file that the partner receives.
+
+    All weeks are selected in one pass.  A week's file starts with the
+    header, also if nothing follows; it replaces the week's earlier file and
+    appears only when complete.
+    """
+    spark = tables["customers"].sparkSession
+    starts = reporting_weeks(from_date, to_date)
+    weeks = spark.createDataFrame([(s,) for s in starts], "week_start date")
+    name = F.concat(
+        F.lit("Direct_Mail_"), F.col("week_start").cast("string"), F.lit("-"),
+        F.date_add("week_start", 6).cast("string"), F.lit(".csv"),
+    ).alias("file")
+    header = weeks.select(name, F.lit(0).alias("ord"), F.lit(csv_header(EXPORT_COLUMNS)).alias("line"))
+    body = order_export_backfill(tables, from_date, to_date).select(
+        name, F.lit(1).alias("ord"), csv_line(EXPORT_COLUMNS).alias("line")
+    )
+    write_named_files(header.unionByName(body), out_dir)
+
+
+def delivered_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records of the delivered files as text, headers included; a record may span lines."""
+    options = CSV_WRITE_OPTIONS | {"header": "false", "multiLine": "true", "lineSep": "\n", "nullValue": "\u0000", "emptyValue": ""}
+    schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
+    rows = spark.read.options(**options).option("pathGlobFilter", "Direct_Mail_*.csv").schema(schema).csv(out_dir)
+    return rows.select(F.col("_metadata.file_name").alias("file_name"), csv_line(EXPORT_COLUMNS).alias("record"))
 
 
 # ---------------------------------------------------------------------------
@@ -402,6 +461,16 @@ def run_order_export_csv(
     return csv_lines(run_weekly_order_export(spark, root, run_date, include_end))
 
 
+def run_weekly_order_export_delivery(
+    spark: SparkSession, root: str, from_date: dt.date | str = EXAMPLE_DELIVERY_FROM,
+    to_date: dt.date | str = EXAMPLE_DELIVERY_TO, out_dir: str | None = None,
+) -> DataFrame:
+    """Deliver the weeks' files to ``out_dir`` (default: a new folder for shared work files) and read them back."""
+    out_dir = out_dir or f"{checkpoint_root(spark)}/order-export-{uuid.uuid4().hex}"
+    deliver_weekly_files(read_tables(spark, root, *EXPORT_TABLES), out_dir, from_date, to_date)
+    return delivered_records(spark, out_dir)
+
+
 def run_eligible_customers(spark: SparkSession, root: str) -> DataFrame:
     return eligible_customers(read_tables(spark, root, "customers")["customers"])
 

@@ -10,6 +10,8 @@ Lineage (the file a row came from) also comes from ``_metadata``.
 from __future__ import annotations
 
 import csv
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -294,6 +296,45 @@ def write_jsonl(df: DataFrame, out_dir: str, group_by: list[str], mode: str = "o
     )
 
 
+# ---------------------------------------------------------------------------
+# Files with exact names
+# ---------------------------------------------------------------------------
+
+
+def write_named_files(lines: DataFrame, out_dir: str, compression: str = "none") -> None:
+    """Write rows ``(file, ord, line)`` as one text file per ``file`` under ``out_dir``, in ``ord`` order.
+
+    One task sorts and streams the lines of a file; files are written side
+    by side.  They get their names by a rename once all are complete: a
+    stopped run leaves no partial file, and an earlier file of the same name
+    is replaced in one step.
+    """
+    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    named = lines.select(F.coalesce("file", F.lit("")).alias("file"), "ord", "line")
+    dealt = named.repartition("file").sortWithinPartitions("file", "ord").select("file", "line")
+    dealt.write.partitionBy("file").option("compression", compression).text(staging)
+    _put_in_place(lines.sparkSession, staging, out_dir.rstrip("/"))
+
+
+def _put_in_place(spark: SparkSession, staging: str, out_dir: str) -> None:
+    """Move the only part of each ``file=<name>`` folder to ``out_dir/<name>``; touches metadata only."""
+    context = spark.sparkContext
+    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    root = hadoop.Path(staging)
+    store = root.getFileSystem(conf)
+    rename = getattr(hadoop, "Options$Rename")
+    replace = context._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+    names = hadoop.FileContext.getFileContext(root.toUri() if root.toUri().getScheme() else store.getUri(), conf)
+    for folder in store.listStatus(root):
+        if folder.isDirectory():
+            target = hadoop.Path(f"{out_dir}/{unquote(folder.getPath().getName().partition('=')[2])}")
+            store.mkdirs(target.getParent())
+            (part,) = store.listStatus(folder.getPath())
+            names.rename(part.getPath(), target, replace)
+    store.delete(root, True)
+
+
 # ---------------------------------------------------------------------------
 # Delimited partner files
 # ---------------------------------------------------------------------------

@@ -156,15 +156,39 @@ def test_csv_lines_quote_only_when_needed(spark):
 def test_backfill_folders_per_week_and_rerun_replaces_only_its_weeks(spark, workdir):
     t = _tables(spark)
     out = f"{workdir}/backfill"
-    export.write_backfill(export.order_export_backfill(t, "1998-11-01", "1998-11-30"), out)
+    november = ("1998-11-15", "1998-11-28")
+    export.write_backfill(export.order_export_backfill(t, *november), out, *november)
     weeks = sorted(os.path.basename(p) for p in glob.glob(out + "/week=*"))
-    assert weeks == ["week=19981116_19981122"]
+    assert weeks == ["week=19981109_19981115", "week=19981116_19981122"]
     # A later range holding other rows leaves the earlier week's folder in place.
     shifted = {k: v for k, v in t.items()}
     shifted["oven_orders"] = t["oven_orders"].withColumn("order_time", F.col("order_time") + F.expr("INTERVAL 14 DAYS"))
     shifted["meal_orders"] = t["meal_orders"].withColumn("order_time", F.col("order_time") + F.expr("INTERVAL 14 DAYS"))
-    export.write_backfill(export.order_export_backfill(shifted, "1998-12-01", "1998-12-31"), out)
+    december = ("1998-12-01", "1998-12-06")
+    export.write_backfill(export.order_export_backfill(shifted, *december), out, *december)
     weeks = sorted(os.path.basename(p) for p in glob.glob(out + "/week=*"))
-    assert weeks == ["week=19981116_19981122", "week=19981130_19981206"]
-    first = spark.read.option("header", True).csv(out + "/week=19981116_19981122")
-    assert first.count() == export.weekly_order_export(t, "1998-11-23").count()
+    assert weeks == ["week=19981109_19981115", "week=19981116_19981122", "week=19981130_19981206"]
+    first = f"{out}/week=19981116_19981122"
+    assert spark.read.option("header", True).csv(first).count() == export.weekly_order_export(t, "1998-11-23").count()
+    # The orders have moved away from the first range: its weeks become header-only.
+    export.write_backfill(export.order_export_backfill(shifted, *november), out, *november)
+    (part,) = glob.glob(first + "/part-*")
+    assert open(part, encoding="utf-8").read() == ",".join(export.EXPORT_COLUMNS) + "\n"
+
+
+def test_delivery_writes_one_complete_file_per_week(spark, workdir):
+    t = _tables(spark)
+    name = F.concat("destination_name", F.lit('\nsecond "line", end'))
+    t["shipments"] = t["shipments"].withColumn("destination_name", F.when(F.col("shipment_id") == 1, name).otherwise(F.col("destination_name")))
+    out = f"{workdir}/delivery"
+    weeks = ("1998-11-15", "1998-11-22")
+    files = ["Direct_Mail_1998-11-09-1998-11-15.csv", "Direct_Mail_1998-11-16-1998-11-22.csv"]
+    header = ",".join(export.EXPORT_COLUMNS)
+    want = sorted([(files[0], header)] + [(files[1], r.line) for r in export.csv_lines(export.weekly_order_export(t, weeks[1])).collect()])
+    for _ in range(2):  # a second run leaves the same files
+        export.deliver_weekly_files(t, out, *weeks)
+        assert sorted(f for f in os.listdir(out) if not f.startswith(".")) == files
+        assert sorted(map(tuple, export.delivered_records(spark, out).collect())) == want
+    assert open(f"{out}/{files[0]}", encoding="utf-8", newline="").read() == header + "\n"
+    text = open(f"{out}/{files[1]}", encoding="utf-8", newline="").read()
+    assert text == header + "\n" + text[len(header) + 1 :] and text.count(header) == 1 and text.endswith("\n")
