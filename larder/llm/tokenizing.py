@@ -12,9 +12,9 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -41,12 +41,16 @@ class Cache(dict):
         self.entries = entries
         self.older: dict[str, bytes] = {}
 
-    def lacks(self, keys: set[str]) -> set[str]:
+    def unknown(self, keys: Iterable[str]) -> set[str]:
+        """Keys without an entry; unlike a set's ``difference``, this never walks through all entries."""
+        return set(filterfalse(self.__contains__, keys))
+
+    def lacks(self, keys: Iterable[str]) -> set[str]:
         """Make room, bring back older entries among ``keys`` and return those that are unknown."""
         if len(self) > self.entries:
             self.older = dict(self)
             self.clear()
-        absent = keys.difference(self)
+        absent = self.unknown(keys)
         back = absent.intersection(self.older) if self.older else set()
         self.update(zip(back, map(self.older.__getitem__, back), strict=True))
         return absent - back
@@ -64,12 +68,12 @@ class PieceCache:
         self.words = Cache(entries)
         self.tails = Cache(entries // 4)
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn(self, pieces: Iterable[str]) -> None:
         new = self.words.lacks(pieces)
         found = [m for m in map(_WORD_AND_TAIL.fullmatch, new) if m]
         cut = {m[0]: m.groups() for m in found}
         whole = new.difference(cut)
-        words = list(whole | {word for word, _ in cut.values()}.difference(self.words))
+        words = list(whole | self.words.unknown(word for word, _ in cut.values()))
         tails = list(self.tails.lacks({tail for _, tail in cut.values()}))
         self.words.update(zip(words, self.encode_many([" " + word for word in words]), strict=True))
         self.tails.update(zip(tails, self.encode_many(tails), strict=True))
@@ -80,7 +84,7 @@ class PieceCache:
         pieces = [[text] if _INSIDE_RUN.search(text) else text.split(" ") for text in texts]
         firsts = self.encode_many([p[0] for p in pieces])
         rest = [p[1:] for p in pieces]
-        self._learn(set(chain.from_iterable(rest)))
+        self._learn(chain.from_iterable(rest))
         find = self.words.__getitem__
         return [first + b"".join(map(find, p)) for first, p in zip(firsts, rest, strict=True)]
 
@@ -110,7 +114,7 @@ def library_cache(definition: str) -> PieceCache:
     tokenizer.encode_special_tokens = True
 
     def encode_many(texts: list[str]) -> list[bytes]:
-        found = (e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False))
+        found = (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
     return PieceCache(encode_many)
