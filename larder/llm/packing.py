@@ -42,6 +42,7 @@ SEQUENCE_TOKENS = 4096
 
 PROBLEM_PIECES = 1000
 ISLANDS = 2
+ISLANDS_PER_TASK = 8
 EPOCHS = 2
 GENERATIONS = 6
 POPULATION = 6
@@ -145,6 +146,8 @@ PLACE_SCHEMA = "row bigint, bin bigint, fill bigint, offset bigint"
 def _pack_open(pieces: DataFrame, capacity: int) -> DataFrame:
     """Place ``pieces`` (row, length): the bin of each, the bin's fill and the piece's offset in it."""
     problems = max(1, round(pieces.count() / PROBLEM_PIECES))
+    # Islands are few bytes and much work, so their tasks are sized by number.
+    tasks = -(-problems * ISLANDS // ISLANDS_PER_TASK)
     dealt = pieces.groupBy(F.pmod(F.xxhash64("row"), F.lit(problems)).alias("problem")).agg(
         F.sort_array(F.collect_list(F.struct("length", "row"))).alias("pieces")
     )
@@ -173,7 +176,7 @@ def _pack_open(pieces: DataFrame, capacity: int) -> DataFrame:
             islands = islands.join(migrants, ["problem", "island"]).select(
                 "problem", "island", "rows", "lengths", F.concat("elites", "guests").alias("elites")
             )
-        islands = freeze(islands.mapInArrow(epoch(number), ISLAND_SCHEMA))
+        islands = freeze(islands.repartition(tasks, "problem", "island").mapInArrow(epoch(number), ISLAND_SCHEMA))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
