@@ -297,11 +297,11 @@ def erase_subjects(
     requests: DataFrame,
     response_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Rewrite every target table without the requesters' rows; report counts per table.
+    """Rewrite the target tables that hold requesters' rows without them; report counts per table.
 
-    For each table the removed and remaining rows are counted in one pass
-    over the old copy, then the table is rebuilt by swap (the old copy is
-    dropped last).  A user id found nowhere is simply a zero count.
+    A table's hits are counted first, reading only its key columns; a table
+    without any is left as it is.  The others are rebuilt by swap (the old
+    copy is dropped last).  A user id found nowhere is simply a zero count.
     ``requests`` and ``response_keys`` usually derive from the very tables
     being rewritten, so pass frozen copies (``catalog.snapshot_table``).
     """
@@ -309,13 +309,12 @@ def erase_subjects(
     for target in targets:
         keys = subject_keys(requests, target, response_keys)
         cols = list(target.keys)
-        marked = spark.table(target.table).join(keys.withColumn("_hit", F.lit(True)), cols, "left")
-        counts = marked.agg(
-            F.count_if(F.col("_hit").isNotNull()).alias("removed"),
-            F.count_if(F.col("_hit").isNull()).alias("remaining"),
-        ).collect()[0]
-        catalog.rebuild_table(spark, target.table, lambda old, k=keys, c=cols: old.join(k, c, "left_anti"))
-        report.append((target.label, int(counts.removed), int(counts.remaining)))
+        catalog.restore_table(spark, target.table)
+        table = spark.table(target.table)
+        rows, removed = table.count(), table.join(keys, cols, "left_semi").count()
+        if removed:
+            catalog.rebuild_table(spark, target.table, lambda old, k=keys, c=cols: old.join(k, c, "left_anti"))
+        report.append((target.label, removed, rows - removed))
     return spark.createDataFrame(report, "table_name string, rows_removed bigint, rows_remaining bigint")
 
 
@@ -457,17 +456,24 @@ def erasure_run(
 ) -> DataFrame:
     """Tickets to complete requests, rows erased everywhere, outside actions, status per request.
 
-    Requests and their response keys are frozen in work tables first (they
-    are read from the tables being rewritten); the outcomes of the outside
-    actions are stored before the status is derived from them, so a rerun
-    task never repeats an action for the report.
+    Requests and their response keys are frozen in work tables first, as
+    they are read from the tables being rewritten; so are the outcomes of the
+    outside actions and the status.  A run that stopped goes on from there
+    when it is started again with the same ``run_id``: the outside stores
+    still learn every form id, also after the form table was erased.  At the
+    end only the status table stays; the others hold personal data.
     """
-    valid = valid_requests(triage_requests(tickets, exception_ids))
-    matches = identity_form_matches(valid, form_responses)
-    requests = catalog.snapshot_table(erasure_requests(valid, matches), f"{work_database}.erasure_requests_{run_id}")
-    keys = catalog.snapshot_table(request_response_keys(requests, matches), f"{work_database}.erasure_keys_{run_id}")
-    erase_subjects(spark, targets, requests, keys)
-    outcomes = catalog.snapshot_table(
-        dispatch_actions(requests, action_factory), f"{work_database}.erasure_outcomes_{run_id}"
+    requests_table, keys_table, outcomes_table, status_table = (
+        f"{work_database}.erasure_{part}_{run_id}" for part in ("requests", "keys", "outcomes", "status")
     )
-    return erasure_status(requests, outcomes.where(F.col("error").isNull()))
+    if not catalog.table_exists(spark, status_table):
+        valid = valid_requests(triage_requests(tickets, exception_ids))
+        matches = identity_form_matches(valid, form_responses)
+        requests = catalog.freeze_once(erasure_requests(valid, matches), requests_table)
+        keys = catalog.freeze_once(request_response_keys(requests, matches), keys_table)
+        erase_subjects(spark, targets, requests, keys)
+        outcomes = catalog.freeze_once(dispatch_actions(requests, action_factory), outcomes_table)
+        catalog.freeze_once(erasure_status(requests, outcomes.where(F.col("error").isNull())), status_table)
+    for table in (requests_table, keys_table, outcomes_table):
+        catalog.drop_table(spark, table)
+    return spark.table(status_table)

@@ -9,11 +9,14 @@ Changes are therefore made by writing a new table and swapping names:
 2. rename the old table aside, rename the new one into place;
 3. drop the old table last, which is when removed rows are really gone.
 
+A run that stops between the two renames leaves no table under the name;
+the next rebuild starts with ``restore_table``, which puts the old one back.
 The swap assumes a single writer per table.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -56,13 +59,38 @@ def snapshot_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def freeze_once(df: DataFrame, name: str) -> DataFrame:
+    """The table ``name``, written from ``df`` unless an earlier attempt of the same run completed it.
+
+    The rows are written under a fresh name and renamed, so a table under ``name`` is always whole.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, name):
+        new_name = f"{name}__new_{uuid.uuid4().hex[:8]}"
+        replace_table(df, new_name)
+        spark.sql(f"ALTER TABLE {_quote(new_name)} RENAME TO {_quote(name)}")
+    return spark.table(name)
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    """Drop a table and its files at once, past any trash folder: dropped rows may be personal data."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)} PURGE")
+
+
+def restore_table(spark: SparkSession, name: str) -> None:
+    """Put the old copy back under ``name`` if a swap stopped between its renames; else do nothing."""
+    if table_exists(spark, name):
+        return
+    *database, table = name.split(".")
+    asides = [t.name for t in spark.catalog.listTables(".".join(database) or None) if t.name.startswith(f"{table.lower()}__old_")]
+    if asides:
+        aside = ".".join([*database, max(asides)])
+        spark.sql(f"ALTER TABLE {_quote(aside)} RENAME TO {_quote(name)}")
 
 
 def swap_in(spark: SparkSession, name: str, new_name: str) -> None:
     """Put table ``new_name`` in place of ``name``; the old copy is dropped last."""
-    aside = f"{name}__old_{uuid.uuid4().hex[:8]}"
+    aside = f"{name}__old_{time.time_ns()}"
     spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(aside)}")
     try:
         spark.sql(f"ALTER TABLE {_quote(new_name)} RENAME TO {_quote(name)}")
@@ -80,6 +108,7 @@ def rebuild_table(
     The new rows are written in full under a fresh name before anything is
     renamed, so a failed transform or write leaves the old table readable.
     """
+    restore_table(spark, name)
     new_name = f"{name}__new_{uuid.uuid4().hex[:8]}"
     try:
         replace_table(transform(spark.table(name)), new_name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.plans import erasure
@@ -149,3 +150,29 @@ def test_dispatch_passes_idempotency_keys(spark):
 
     out = erasure.dispatch_actions(reqs, Recorder, requests_per_task=1).collect()
     assert out and all(r.status_code == 200 for r in out)
+
+
+def test_stopped_run_goes_on_with_every_form_id(spark, workdir):
+    db = catalog.scratch_database(spark, workdir + "/stopped")
+    catalog.replace_table(_forms(spark), f"{db}.forms")
+    tickets = _tickets(spark, ["UserID: 7\nEmail: me@x.org\nCommitment: false"])
+    nobody = spark.createDataFrame([], "user_id bigint")
+    targets = [erasure.ErasureTarget("forms", f"{db}.forms", ("form_id", "response_id"))]
+
+    def unreachable():
+        raise ConnectionError("made up for the test")
+
+    class FormStore:
+        # A made-up store for the test: answers only requests that name the forms.
+        def __call__(self, step, request):
+            return 200 if request["forms"] == {"f1": ["r1", "r3"], "f2": ["r2"]} else 500
+
+    def run(actions):
+        return erasure.erasure_run(spark, tickets, nobody, spark.table(f"{db}.forms"), targets, actions, db, "day").collect()
+
+    with pytest.raises(Exception, match="made up for the test"):
+        run(unreachable)
+    assert spark.table(f"{db}.forms").count() == 2
+    for _ in range(2):
+        assert [tuple(r) for r in run(FormStore)] == [(1, True, None)]
+    assert sorted(t.name for t in spark.catalog.listTables(db)) == ["erasure_status_day", "forms"]
