@@ -12,13 +12,15 @@ All are built-in expressions evaluated in the scan stage: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import dates
 from larder.functions.json import is_json, json_variant
 from larder.sources.tables import read_tables
 
+EXAMPLE_AS_OF = "2026-01-01"
+
 
 def contact_fields(customers: DataFrame) -> DataFrame:
     """Text rules on contact fields: joined names, folded e-mail, domain, separators."""
@@ -61,17 +63,26 @@ def order_size_bands(meal_orders: DataFrame) -> DataFrame:
     )
 
 
-def order_calendar(oven_orders: DataFrame) -> DataFrame:
-    """Calendar rules on oven orders: day, weekday, the reporting week holding the order."""
+def order_calendar(oven_orders: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Calendar rules on oven orders: day, weekday, reporting week, ISO text and epoch both ways, age in days.
+
+    The age counts up to ``as_of``, by default the current time.
+    """
     day = F.to_date("order_time")
     end = dates.sunday_week_end(F.col("order_time"))
+    iso = F.date_format("order_time", "yyyy-MM-dd'T'HH:mm:ss")
+    epoch = F.timestamp_diff("SECOND", F.to_timestamp(F.lit("1970-01-01")), F.col("order_time"))
     return oven_orders.select(
         "oven_order_id",
         day.alias("order_date"),
         F.dayofweek(day).alias("weekday"),
         F.date_sub(end, 6).alias("week_start"),
         end.alias("week_end"),
-        F.date_format("order_time", "yyyy-MM-dd'T'HH:mm:ss").alias("order_time_text"),
+        iso.alias("order_time_text"),
+        epoch.alias("order_epoch"),
+        F.to_date(F.timestamp_seconds(epoch)).alias("epoch_date"),
+        F.hour(F.try_to_timestamp(iso)).alias("order_hour"),
+        F.date_diff(F.current_timestamp() if as_of is None else as_of, day).alias("age_days"),
     )
 
 
@@ -103,15 +114,28 @@ def ticket_casts(tickets: DataFrame) -> DataFrame:
 
 
 def menu_meal_lists(menu_meals: DataFrame) -> DataFrame:
-    """List rules on menu meals: joined text, sizes, lookups, union without repeats."""
+    """List and map rules on menu meals: joined text, sizes, lookups, union without repeats.
+
+    ``conflict_kinds`` merges two maps from meal id to the kind of conflict
+    (a side swap wins) and renders them in order of the ids.
+    """
     swaps = F.col("sideswap_menu_meal_ids")
     conflicts = F.col("anticombo_menu_meal_ids")
+
+    def kinds(ids: Column, kind: str) -> Column:
+        known = F.array_distinct(F.array_compact(F.coalesce(ids, F.array().cast("array<bigint>"))))
+        return F.map_from_arrays(known, F.transform(known, lambda _: F.lit(kind)))
+
+    merged = F.map_zip_with(kinds(swaps, "swap"), kinds(conflicts, "other"), lambda _, swap, other: F.coalesce(swap, other))
+    rendered = F.transform(F.array_sort(F.map_keys(merged)), lambda k: F.concat_ws(":", k.cast("string"), F.element_at(merged, k)))
     return menu_meals.select(
         "id",
         F.array_join(F.transform(swaps, lambda x: x.cast("string")), ",").alias("sideswaps_text"),
         F.size(swaps).alias("sideswap_count"),
         F.try_element_at(swaps, F.lit(1)).alias("first_sideswap"),
         F.array_sort(F.array_distinct(F.concat(swaps, conflicts))).alias("all_conflicts"),
+        F.array_join(rendered, ",").alias("conflict_kinds"),
+        F.try_element_at(merged, F.try_element_at(conflicts, F.lit(1))).alias("first_conflict_kind"),
     )
 
 
@@ -145,7 +169,7 @@ def run_order_size_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_order_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return order_calendar(read_tables(spark, root, "oven_orders")["oven_orders"])
+    return order_calendar(read_tables(spark, root, "oven_orders")["oven_orders"], F.lit(EXAMPLE_AS_OF).cast("date"))
 
 
 def run_meal_box_math(spark: SparkSession, root: str) -> DataFrame:
@@ -196,7 +220,10 @@ ORDER_CALENDAR_SQL = """
 SELECT oven_order_id, CAST(order_time AS DATE) AS order_date, dayofweek(order_time) + 1 AS weekday,
   CAST(order_time AS DATE) + CAST((7 - isodow(order_time)) % 7 AS INTEGER) - 6 AS week_start,
   CAST(order_time AS DATE) + CAST((7 - isodow(order_time)) % 7 AS INTEGER) AS week_end,
-  strftime(order_time, '%Y-%m-%dT%H:%M:%S') AS order_time_text
+  strftime(order_time, '%Y-%m-%dT%H:%M:%S') AS order_time_text,
+  CAST(floor(epoch(order_time)) AS BIGINT) AS order_epoch, CAST(order_time AS DATE) AS epoch_date,
+  CAST(hour(order_time) AS INTEGER) AS order_hour,
+  CAST(DATE '2026-01-01' - CAST(order_time AS DATE) AS INTEGER) AS age_days
 FROM oven_orders
 """
 
@@ -221,7 +248,12 @@ FROM tickets
 MENU_MEAL_LISTS_SQL = """
 SELECT id, array_to_string(sideswap_menu_meal_ids, ',') AS sideswaps_text,
   len(sideswap_menu_meal_ids) AS sideswap_count, sideswap_menu_meal_ids[1] AS first_sideswap,
-  list_sort(list_distinct(list_concat(sideswap_menu_meal_ids, anticombo_menu_meal_ids))) AS all_conflicts
+  list_sort(list_distinct(list_concat(sideswap_menu_meal_ids, anticombo_menu_meal_ids))) AS all_conflicts,
+  array_to_string(list_transform(
+    list_sort(list_distinct(list_concat(COALESCE(sideswap_menu_meal_ids, []), COALESCE(anticombo_menu_meal_ids, [])))),
+    lambda x: x || ':' || CASE WHEN list_contains(sideswap_menu_meal_ids, x) THEN 'swap' ELSE 'other' END), ',') AS conflict_kinds,
+  CASE WHEN list_contains(sideswap_menu_meal_ids, anticombo_menu_meal_ids[1]) THEN 'swap'
+       WHEN anticombo_menu_meal_ids[1] IS NOT NULL THEN 'other' END AS first_conflict_kind
 FROM menu_meals
 """
 
