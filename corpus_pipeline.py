@@ -8,7 +8,7 @@ unchanged columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import language, packing, quality, simhash
@@ -16,15 +16,22 @@ from larder.llm.storage import freeze_as_table
 from larder.sources.tables import read_table
 
 
-def _without(docs: DataFrame, verdicts: DataFrame, rejected: Column) -> DataFrame:
-    """``docs`` less those whose id is rejected; ids that are null count as equal."""
-    ids = freeze_as_table(verdicts.where(rejected).select(F.col("doc_id").alias("_id")).distinct(), "rejected")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` frozen in column ``document``, beside a ``row`` that is unique, whatever ids they have."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    return freeze_as_table(rows, "numbered")
+
+
+def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` less the rows in ``rejected``."""
+    return numbered.join(freeze_as_table(rejected.select("row"), "rejected"), "row", "left_anti").select("document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents within the fixed limits and not outliers of their language and source."""
-    return _without(docs, quality.judge(docs), ~F.col("kept"))
+    numbered = _numbered(docs)
+    verdicts = quality.judge(numbered.select("row", "document.text", "document.lang", "document.source"))
+    return _without(numbered, verdicts.where(~F.col("kept")))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,11 +41,11 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; one of its rows, if it has several."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    kept = _without(docs, groups, ~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("_nth", nth).where("_nth = 1").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates; null ids come last."""
+    numbered = _numbered(docs)
+    key = F.struct(F.col("document.doc_id").isNull().alias("no_id"), "document.doc_id", "row").alias("key")
+    groups = simhash.near_duplicates(numbered.select("row", key, "document.text"), "key")
+    return _without(numbered, groups.where(F.col("row") != F.col("component_id.row")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
