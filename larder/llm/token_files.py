@@ -12,12 +12,13 @@ A segment is one self-contained value:
 * header ``<4s4I``: magic, ids per block, blocks, documents, bytes per id;
 * document ids (int64) and their numbers of ids (uint32);
 * the chunk index: the compressed size (uint32) of each plane of each block;
-* the planes, block by block.
+* the planes, block by block;
+* only if an id is null: a byte per document, 0 where its id is.
 
 Segments are stored as rows of a Parquet folder, which gives atomic writes,
 retries of lost tasks and any file system that Spark reaches.  Columns
-beside the segment say which ids it holds, so a reader can pick segments
-without touching their planes.
+beside the segment say which ids it holds, null ones aside, so a reader can
+pick segments without touching their planes.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ _ID_BYTES = 4
 SEGMENT_SCHEMA = "part int, part_start bigint, n_ids bigint, first_key bigint, last_key bigint, segment binary"
 
 
-def pack_segment(keys: list[int], documents: list[bytes], block_ids: int = BLOCK_IDS) -> bytes:
+def pack_segment(keys: list[int | None], documents: list[bytes], block_ids: int = BLOCK_IDS) -> bytes:
     """One segment from documents' keys and packed ids."""
     ids = np.frombuffer(b"".join(documents), np.uint8).reshape(-1, _ID_BYTES)
     compress = zstandard.ZstdCompressor(level=3).compress
@@ -62,15 +63,16 @@ def pack_segment(keys: list[int], documents: list[bytes], block_ids: int = BLOCK
     return b"".join(
         [
             _HEADER.pack(_MAGIC, block_ids, blocks, len(keys), _ID_BYTES),
-            np.array(keys, "<i8").tobytes(),
+            np.array([0 if key is None else key for key in keys], "<i8").tobytes(),
             np.array([len(d) // _ID_BYTES for d in documents], "<u4").tobytes(),
             np.array([len(p) for p in planes], "<u4").tobytes(),
             *planes,
+            bytes(key is not None for key in keys) if None in keys else b"",
         ]
     )
 
 
-def unpack_segment(segment: bytes) -> Iterator[tuple[int, int, bytes]]:
+def unpack_segment(segment: bytes) -> Iterator[tuple[int | None, int, bytes]]:
     """Each document's key, position in the segment and packed ids."""
     magic, _, blocks, documents, width = _HEADER.unpack_from(segment)
     if magic != _MAGIC:
@@ -86,8 +88,9 @@ def unpack_segment(segment: bytes) -> Iterator[tuple[int, int, bytes]]:
     planes = [np.frombuffer(expand(segment[e - s : e]), np.uint8) for e, s in zip(ends, sizes, strict=True)]
     ids = b"".join(np.stack(planes[b : b + width], axis=1).tobytes() for b in range(0, len(planes), width))
     stops = np.cumsum(lengths)
-    for key, stop, length in zip(keys.tolist(), stops.tolist(), lengths.tolist(), strict=True):
-        yield key, stop - length, ids[(stop - length) * width : stop * width]
+    known = segment[ends[-1] :] or b"\1" * documents
+    for key, has_key, stop, length in zip(keys.tolist(), known, stops.tolist(), lengths.tolist(), strict=True):
+        yield key if has_key else None, stop - length, ids[(stop - length) * width : stop * width]
 
 
 def write_token_files(
@@ -96,7 +99,8 @@ def write_token_files(
     """Write the ids of every whole text to ``path``, in ascending order of ``key``.
 
     Each document ends with ``end_id``; a null or empty text is that id
-    alone.  Rows with equal keys keep a stable order by their text's hash.
+    alone.  Rows with equal keys keep a stable order by their text's hash;
+    those with a null key come first and keep it.
     Other columns are ignored.  An empty table writes an empty folder.
     """
     end = struct.pack("<I", end_id)
@@ -106,12 +110,13 @@ def write_token_files(
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, cache = TaskContext.get().partitionId(), library_cache(definition.value)
-        keys: list[int] = []
+        keys: list[int | None] = []
         documents: list[bytes] = []
         start = size = 0
 
         def row() -> pa.RecordBatch:
-            values = [part, start, size, keys[0], keys[-1], pack_segment(keys, documents)]
+            first = next((key for key in keys if key is not None), None)
+            values = [part, start, size, first, keys[-1], pack_segment(keys, documents)]
             kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             names = [c.split()[0] for c in SEGMENT_SCHEMA.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names)

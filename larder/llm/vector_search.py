@@ -81,18 +81,18 @@ class QueryBlock:
         self.high = np.where(done, self.low, self.low + self.width)
         self.width = np.ceil(self.width / BUCKETS)
 
-    def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of some vectors and their scores (vectors by queries); a query doesn't meet itself."""
+    def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids of some vectors, which of them are null, and scores (vectors by queries); a query doesn't meet itself."""
         rows = max(1, SCORES // len(self.ids))
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
-                ids = np.asarray(part.column(0))
+                ids, unnamed = np.asarray(part.column(0).fill_null(0)), np.asarray(part.column(0).is_null())
                 found = _matrix(part.column(1), self.matrix.shape[1]) @ self.matrix.T
                 place = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
-                own = np.flatnonzero(self.ids[place] == ids)
+                own = np.flatnonzero((self.ids[place] == ids) & ~unnamed)
                 found[own, place[own]] = -np.inf
-                yield ids, found
+                yield ids, unnamed, found
 
 
 def _count_buckets(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -101,7 +101,7 @@ def _count_buckets(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         n = len(block.ids)
         counts = np.zeros(n * BUCKETS, np.int64)
         first = np.arange(n) * BUCKETS
-        for _, scores in block.scores(batches):
+        for _, _, scores in block.scores(batches):
             inside = (scores >= block.low) & (scores < block.high)
             bucket = np.floor((scores - block.low) / block.width)
             counts += np.bincount((bucket + first)[inside].astype(np.int64), minlength=n * BUCKETS)
@@ -117,22 +117,23 @@ def _count_buckets(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _reaching(shared, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def best(query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, ...]:
-        order = np.lexsort((ids, -score, query))
-        query, ids, score = query[order], ids[order], score[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        return query[rank < k], ids[rank < k], score[rank < k]
+    def best(query: np.ndarray, ids: np.ndarray, unnamed: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.lexsort((ids, unnamed, -score, query))
+        rank = np.arange(len(query)) - np.searchsorted(query[order], query[order])
+        first = order[rank < k]
+        return query[first], ids[first], unnamed[first], score[first]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: QueryBlock = shared.value
-        kept = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        for ids, scores in block.scores(batches):
+        kept = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0))
+        for ids, unnamed, scores in block.scores(batches):
             vector, query = np.nonzero((scores >= block.low) & (scores > -np.inf))
-            new = (query, ids[vector], scores[vector, query])
+            new = (query, ids[vector], unnamed[vector], scores[vector, query])
             kept = best(*(np.concatenate(pair) for pair in zip(kept, new, strict=True)))
-        query, ids, score = kept
+        query, ids, unnamed, score = kept
         yield pa.RecordBatch.from_arrays(
-            [pa.array(block.ids[query]), pa.array(ids), pa.array(score.astype(np.int64))], ["query_id", "vec_id", "score"]
+            [pa.array(block.ids[query]), pa.array(ids, mask=unnamed), pa.array(score.astype(np.int64))],
+            ["query_id", "vec_id", "score"],
         )
 
     return run
@@ -151,7 +152,7 @@ def _search_block(vectors: DataFrame, block: QueryBlock, k: int) -> DataFrame:
         rows = np.array(found.select("query", "bucket", "above").collect(), np.int64).reshape(-1, 3)
         block.narrow(*rows.T)
     reaching = vectors.mapInArrow(_reaching(broadcast(block), k), "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))
     return freeze(reaching.withColumn("rank", rank).where(F.col("rank") <= k))
 
 
@@ -162,12 +163,14 @@ def search(df: DataFrame, is_query: Column, k: int = TOP, key: str = "vec_id", v
     others if fewer than k.  ``is_query`` is a condition on column ``id``.
     Vectors are quantized first (see ``quantize``); scores are exact below
     2**53.  Rows with a query's own id are not among its results; of
-    queries with equal ids one is searched.  No queries give no rows.
+    queries with equal ids one is searched.  Vectors with a null id are found
+    like others, last among equal scores, but are no queries, since nothing
+    would tell whose results they are.  No queries give no rows.
     """
     vectors = freeze_as_table(quantize(df, key, vector), "vectors")
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     largest = vectors.agg(F.max(norm)).first()[0] or 0.0
-    queries = vectors.where(is_query).groupBy("id").agg(F.min("v").alias("v"))
+    queries = vectors.where(is_query & F.col("id").isNotNull()).groupBy("id").agg(F.min("v").alias("v"))
     blocks = -(-queries.count() // QUERY_BLOCK)
     results = []
     for number in range(blocks):

@@ -60,3 +60,10 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert vector_search.search(df.limit(0), F.col("id") % 10 == 0).count() == 0
     few = vector_search.search(df.where("vec_id < 3"), F.col("id") == 0)
     assert [r.rank for r in few.orderBy("rank").collect()] == [1, 2]
+
+
+def test_vectors_without_an_id_are_found(spark):
+    rows = [(0, [1.0, 0.0]), (None, [3.0, 0.0]), (1, [2.0, 5.0]), (2, [1.0, 1.0]), (None, [1.0, 2.0]), (None, None)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").repartition(2)
+    found = vector_search.search(df, F.col("id").isNull() | (F.col("id") == 0), k=3).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [(0, None, 3 << 16), (0, 1, 2 << 16), (0, 2, 1 << 16)]

@@ -86,6 +86,21 @@ def test_token_files_give_back_every_document(spark, texts, no_texts, monkeypatc
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_token_files_keep_documents_without_a_key(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_IDS", 8)
+    rows = [(None, "one two"), (-1, "three"), (None, ""), (0, "four"), (None, "five six seven"), (8, None)]
+    path = fresh_path(spark, "test")
+    definition = read_definition(tokenizer_file(token_files.TOKENIZER))
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1), path, definition)
+    tokenizer = library(token_files.TOKENIZER)
+    want = [(key, tokenizer.encode(text or "", add_special_tokens=False).ids + [0]) for key, text in rows]
+    found = token_files.read_token_files(spark, path).orderBy("start").collect()
+    assert [row.key for row in found] == [None, None, None, -1, 0, 8]
+    assert sorted((str(row.key), unpack(row.ids)) for row in found) == sorted((str(key), ids) for key, ids in want)
+    held = spark.read.parquet(path).where("first_key <= -1 and last_key >= -1")
+    assert -1 in [key for row in held.collect() for key, _, _ in token_files.unpack_segment(bytes(row.segment))]
+
+
 def test_sequences_hold_every_token_once(texts, no_texts):
     definition = read_definition(tokenizer_file(packing.TOKENIZER))
     pieces = packing.cut_documents(texts, definition, capacity=512)
