@@ -36,8 +36,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told from their text; those without letters go, ambiguous ones stay."""
-    told = language.identify_documents(docs)
-    return told.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    told = language.identify_documents(docs.select("doc_id", "text", "lang", F.struct("*").alias("document")))
+    return told.where(F.col("lang_pred") != language.UNDETERMINED).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

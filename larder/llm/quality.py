@@ -43,6 +43,8 @@ _SPACE_RUN = r"[ \x09-\x0D]+"
 #: smallest deviation into an outlier.
 FEATURES = {"word_length": 0.5, "symbols": 0.3, "repeated_lines": 0.3, "repeated_words": 0.05}
 
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 
 def _pairs(values: Column, by: int, combine) -> Column:
     """``combine`` of each element and the one ``by`` places on."""
@@ -58,8 +60,7 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     ``n_repeat_words``, words inside runs of ``WINDOW_WORDS`` words that
     occur more than once.  Columns with these names are replaced.
     """
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    kept = df.drop(*names)
+    kept = df.drop(*STATISTICS)
     others = [c for c in kept.columns if c != text]
     whole = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split("_text", "\n"), lambda line: F.length(F.translate(line, _SPACES, "")) > 0)
@@ -97,7 +98,7 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
         counted.withColumn("_places", F.when(repeats, places))
         .withColumn("_starts", starts)
         .withColumn("n_repeat_words", F.coalesce(total, F.lit(0)))
-        .select(*others, *(F.col(c).cast("bigint").alias(c) for c in names))
+        .select(*others, *(F.col(c).cast("bigint").alias(c) for c in STATISTICS))
     )
 
 
@@ -168,12 +169,15 @@ def judge(df: DataFrame, text: str = "text", language: str = "lang", source: str
     among them) or mostly repeated ones fail and take no part in the
     estimates.  Of the rest, outliers of their language and source are not
     kept; a null language or source is a value like any other.  Rows and
-    other columns stay, except the text; an empty table stays empty.
+    other columns stay, except the text; columns with the new names are
+    replaced; an empty table stays empty.
     """
-    statistics = text_statistics(df, text)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     group = F.concat_ws("\x1f", *(F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in (F.col(language), F.col(source))))
-    rows = freeze_as_table(statistics.withColumn("base_failed", failed).withColumn("group", group), "statistics")
+    # Other columns travel as one, so that their names can't meet those of the estimates.
+    others = F.struct(*df.drop(text, *STATISTICS, "base_failed", "distance", "kept").columns)
+    statistics = text_statistics(df.select(others.alias("others"), group.alias("group"), F.col(text).alias("text")))
+    rows = freeze_as_table(statistics.withColumn("base_failed", failed), "statistics")
     fit = rows.where(~F.col("base_failed")).select("group", *(c.alias(k) for k, c in _features().items()))
     best = robust_estimates(fit)
     # Half of a group lies within the usual distance once its scatter has the right scale.
@@ -186,7 +190,7 @@ def judge(df: DataFrame, text: str = "text", language: str = "lang", source: str
     distance = F.when(passed, _distance() / F.col("scale"))
     kept = passed & F.coalesce(F.col("distance") <= LIMIT, F.lit(True))
     return known.withColumn("distance", distance).withColumn("kept", kept).select(
-        *(c for c in rows.columns if c != "group"), "distance", "kept"
+        "others.*", *STATISTICS, "base_failed", "distance", "kept"
     )
 
 

@@ -83,6 +83,15 @@ def test_quality_statistics_and_outliers(spark, texts, no_texts):
     assert {r.doc_id for r in judged.where("not kept").collect()} == set(range(200, 230))
 
 
+def test_quality_leaves_other_columns_alone(texts):
+    names = ["start", "scale", "log_det", "group", "word_length", "m_0"]
+    extra = texts.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names}).withColumn("kept", F.lit("old"))
+    judged = quality.judge(extra)
+    assert judged.columns.count("kept") == 1
+    rows = judged.collect()
+    assert len(rows) == len(TEXTS) and all(row[name] == f"{name}{row.doc_id}" for row in rows for name in names)
+
+
 def sentences(seed: int) -> list[tuple[str, str]]:
     draw = random.Random(seed)
     stock = {

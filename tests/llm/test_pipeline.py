@@ -1,9 +1,12 @@
-"""Stages of the corpus pipeline over documents whose ids don't tell them apart."""
+"""Stages of the corpus pipeline over documents with unusual ids and columns."""
 
 from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
@@ -30,3 +33,11 @@ def test_only_near_duplicates_are_merged(spark):
     kept = corpus_pipeline.one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a.upper(), 3), (b, None), (c, 7), (d, 7)])
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.good_quality, corpus_pipeline.known_language])
+def test_stages_leave_other_columns_alone(spark, stage):
+    docs = spark.createDataFrame([(i, text, "en", "web") for i, text in enumerate(made_up_texts(3))], SCHEMA)
+    names = ["start", "scale", "log_det", "score", "lang_pred", "ambiguous", "held_out", "row", "document"]
+    docs = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    assert sorted(stage(spark, docs, "").collect()) == sorted(docs.collect())
