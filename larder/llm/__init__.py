@@ -13,6 +13,9 @@ Each module holds one operator with a general DataFrame interface and a
 * ``token_files``   -- token ids stored as compressed byte planes.
 * ``quality``       -- rejection of robust multivariate outliers.
 * ``sharding``      -- rendezvous hashing of records over weighted shards.
+* ``personal_data`` -- spans of personal data, confirmed by checksums and nearby words.
+* ``conversations`` -- conversations repaired so that their turns alternate.
+* ``hard_negatives`` -- hard negatives of embeddings, by slots of scores.
 
 Token ids travel between these modules packed as little-endian unsigned
 32-bit integers in a binary column.
