@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.relational import merge_matches, stack
-from larder.sources import catalog
+from larder.sources import catalog, versions
 from larder.sources.tables import read_tables
 
 DELETE_TAG = "delete_request"
@@ -297,23 +297,31 @@ def erase_subjects(
     requests: DataFrame,
     response_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Rewrite the target tables that hold requesters' rows without them; report counts per table.
+    """Remove requesters' rows from the target tables; report counts per table.
 
     A table's hits are counted first, reading only its key columns; a table
-    without any is left as it is.  The others are rebuilt by swap (the old
-    copy is dropped last).  A user id found nowhere is simply a zero count.
-    ``requests`` and ``response_keys`` usually derive from the very tables
-    being rewritten, so pass frozen copies (``catalog.snapshot_table``).
+    without any is left as it is.  Of a versioned table only the parts with
+    hits are rewritten, other tables are rebuilt whole.  Readers find the
+    old rows or the remaining ones at any time.  Old files are dropped
+    last; if a run stops before that, the next one does it, also for tables
+    in which it finds no more rows.  A user id found nowhere is simply a
+    zero count.  ``requests`` and ``response_keys`` usually derive from the
+    very tables being rewritten, so pass frozen copies
+    (``catalog.snapshot_table``).
     """
     report = []
     for target in targets:
         keys = subject_keys(requests, target, response_keys)
-        cols = list(target.keys)
-        catalog.restore_table(spark, target.table)
-        table = spark.table(target.table)
-        rows, removed = table.count(), table.join(keys, cols, "left_semi").count()
-        if removed:
-            catalog.rebuild_table(spark, target.table, lambda old, k=keys, c=cols: old.join(k, c, "left_anti"))
+        remaining = lambda rows, k=keys: rows.join(k, k.columns, "left_anti")
+        versions.remove_leftovers(spark, target.table)
+        rows = spark.table(target.table).count()
+        if versions.is_versioned(spark, target.table):
+            removed = versions.rewrite_matching(spark, target.table, keys, remaining)
+        else:
+            removed = spark.table(target.table).join(keys, keys.columns, "left_semi").count()
+            if removed:
+                columns = spark.table(target.table).columns
+                catalog.rebuild_table(spark, target.table, lambda old: remaining(old).select(*(f"`{c}`" for c in columns)))
         report.append((target.label, removed, rows - removed))
     return spark.createDataFrame(report, "table_name string, rows_removed bigint, rows_remaining bigint")
 

@@ -33,7 +33,8 @@ from pyspark.sql.types import (
 
 from larder.functions.dates import timestamp_literal
 from larder.functions.json import json_text
-from larder.sources import catalog
+from larder.operators.relational import only_new
+from larder.sources import catalog, versions
 from larder.sources.files import (
     delimited_records,
     infer_table,
@@ -191,10 +192,10 @@ def mail_response_ingest(
         if todo.limit(1).count() > 0:
             _, rejects = convert_partner_files(spark, todo, out_dir)
             stamp = timestamp_literal(loaded_at, ntz=False)
-            if catalog.table_exists(spark, quarantine_table):
-                catalog.append_rows(rejects.withColumn("quarantined_at", stamp), quarantine_table)
-            else:
-                catalog.replace_table(rejects.withColumn("quarantined_at", stamp), quarantine_table)
+            # Files that a stopped run converted are converted again; their ragged lines are kept once.
+            held_back = rejects.withColumn("quarantined_at", stamp)
+            versions.declare(spark, quarantine_table, held_back.schema)
+            versions.append(only_new(held_back, spark.table(quarantine_table), ["output_key"]), quarantine_table)
             keys = todo.select("landing_key", stamp.alias("landed_at"))
             if catalog.table_exists(spark, landed_table):
                 catalog.append_rows(keys.join(spark.table(landed_table).select("landing_key"), "landing_key", "left_anti"), landed_table)
@@ -253,7 +254,7 @@ def messaging_fanout_load(
 
 def declare_sales_projection(spark: SparkSession, table: str) -> None:
     schema = StructType(list(SALES_PROJECTION_SCHEMA.fields) + [StructField("loaded_at", TimestampType())])
-    catalog.declare_table(spark, table, schema)
+    versions.declare(spark, table, schema)
 
 
 def sales_projection_load(

@@ -191,6 +191,11 @@ def task_logs(logs: DataFrame, grace_ms: int = TASK_GRACE_MS) -> DataFrame:
     return kept.select(safe_stream(F.col("stream")).alias("stream"), "timestamp", "level", "message")
 
 
+#: Names of the log streams of task attempts, and the message with which one ends.
+TASK_STREAM = r"\Adag_id=([^/]+)/run_id=([^/]+)/task_id=([^/]+)/attempt=([0-9]{1,9})\.log\z"
+TASK_EXIT = r"\ATask exited with return code (-?[0-9]{1,9})\z"
+
+
 def error_label(message: Column, rules=ERROR_RULES) -> Column:
     """Label of the first rule whose regex is found in the message; NULL when none."""
     expr = None
@@ -210,6 +215,38 @@ def log_error_counts(shipped: DataFrame, rules=ERROR_RULES) -> DataFrame:
     )
 
 
+def task_attempt_report(logs: DataFrame, rules=ERROR_RULES) -> DataFrame:
+    """One row per task stream: when the attempt ran, how it ended and its first known failure.
+
+    Streams are told by their whole name; all their rows count, whatever
+    their source or level.  The latest exit event tells the end (of several
+    at one time the largest code), and the earliest message that a failure
+    rule knows is the first error (of several at one time the rule listed
+    first).  Everything is one aggregate, combined before the shuffle.
+    """
+    names = [F.regexp_extract("stream", TASK_STREAM, i + 1) for i in range(4)]
+    code = F.regexp_extract("message", TASK_EXIT, 1)
+    labels = F.array(*(F.lit(label) for label, _ in rules))
+    rule = F.array_position(labels, error_label(F.col("message"), rules))
+    ended = F.max(F.when(code != "", F.struct("timestamp", code.try_cast("bigint").alias("code"))))
+    failed = F.min(F.when(rule > 0, F.struct("timestamp", rule.cast("int").alias("rule"))))
+    attempts = logs.where(F.col("stream").rlike(TASK_STREAM)).groupBy("stream").agg(
+        F.count(F.lit(1)).alias("events"), F.min("timestamp").alias("started"), ended.alias("ended"), failed.alias("failed")
+    )
+    state = F.when(F.col("ended").isNull(), "running").when(F.col("ended.code") == 0, "success").otherwise("failed")
+    return attempts.select(
+        "stream",
+        *(name.alias(label) for name, label in zip(names, ("dag_id", "run_id", "task_id"), strict=False)),
+        names[3].cast("bigint").alias("attempt"),
+        "events",
+        F.timestamp_millis("started").alias("started_at"),
+        F.timestamp_millis("ended.timestamp").alias("ended_at"),
+        F.col("ended.code").alias("exit_code"),
+        state.alias("state"),
+        F.try_element_at(labels, F.col("failed.rule")).alias("first_error"),
+    )
+
+
 def dedupe_raw_rows(logs: DataFrame) -> DataFrame:
     """One row per distinct event with its number of exact copies."""
     return logs.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
@@ -240,6 +277,10 @@ def run_log_error_counts(spark: SparkSession, root: str) -> DataFrame:
     return log_error_counts(filter_logs(_logs(spark, root)))
 
 
+def run_task_attempt_report(spark: SparkSession, root: str) -> DataFrame:
+    return task_attempt_report(_logs(spark, root))
+
+
 def run_dedupe_raw_rows(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_raw_rows(_logs(spark, root))
 
@@ -278,6 +319,31 @@ LOG_ERROR_COUNTS_SQL = (
     + "SELECT source, label, COUNT(*) AS events FROM l WHERE label IS NOT NULL GROUP BY source, label"
 )
 
+_ERROR_RANK = "CASE " + " ".join(
+    "WHEN regexp_matches(message, '" + pattern.replace("'", "''") + f"') THEN {rank}" for rank, (_, pattern) in enumerate(ERROR_RULES)
+) + " END"
+
+TASK_ATTEMPT_REPORT_SQL = rf"""
+WITH e AS (
+  SELECT *, string_split(stream, '/') AS names, {_ERROR_RANK} AS rule,
+    TRY_CAST(nullif(regexp_extract(message, '\ATask exited with return code (-?[0-9]{{1,9}})\z', 1), '') AS BIGINT) AS code
+  FROM log_events
+  WHERE regexp_full_match(stream, 'dag_id=[^/]+/run_id=[^/]+/task_id=[^/]+/attempt=[0-9]{{1,9}}\.log')
+), t AS (
+  SELECT stream, any_value(names) AS names, COUNT(*) AS events, MIN(timestamp) AS started,
+    MAX(timestamp) FILTER (code IS NOT NULL) AS ended,
+    MAX({{'at': timestamp, 'code': code}}) FILTER (code IS NOT NULL) AS last,
+    MIN({{'at': timestamp, 'rule': rule}}) FILTER (rule IS NOT NULL) AS first
+  FROM e GROUP BY stream
+)
+SELECT stream, names[1][8:] AS dag_id, names[2][8:] AS run_id, names[3][9:] AS task_id,
+  CAST(replace(names[4][9:], '.log', '') AS BIGINT) AS attempt, events,
+  make_timestamp(started * 1000) AS started_at, make_timestamp(ended * 1000) AS ended_at, last.code AS exit_code,
+  CASE WHEN last IS NULL THEN 'running' WHEN last.code = 0 THEN 'success' ELSE 'failed' END AS state,
+  [{", ".join(f"'{label}'" for label, _ in ERROR_RULES)}][first.rule + 1] AS first_error
+FROM t
+"""
+
 DEDUPE_RAW_ROWS_SQL = """
 SELECT source, stream, level, timestamp, message, COUNT(*) AS copies
 FROM log_events GROUP BY source, stream, level, timestamp, message

@@ -1,21 +1,23 @@
-"""Catalog table maintenance: declare, append, snapshot and rebuild-by-swap.
+"""Catalog table maintenance: declare, append, snapshot and rebuild.
 
 Plain Parquet tables in Spark's built-in catalog cannot be updated in place
 (no UPDATE, DELETE or MERGE) and cannot be overwritten while being read.
-Changes are therefore made by writing a new table and swapping names:
+A change therefore writes a new table and then lets the old name point to
+the new files, which is one step of the catalog: readers find the old rows
+or the new ones.  The old files are dropped last.
 
-1. write the new contents under a fresh name (a failure here leaves the
-   old table untouched and readable);
-2. rename the old table aside, rename the new one into place;
-3. drop the old table last, which is when removed rows are really gone.
+Only a change of columns needs two renames.  A run that stops between them
+leaves no table under the name; ``restore_table`` puts the old one back.
+Tables that change often, or that must never be missing then either, are
+better kept as versioned tables (``larder.sources.versions``).
 
-A run that stops between the two renames leaves no table under the name;
-the next rebuild starts with ``restore_table``, which puts the old one back.
-The swap assumes a single writer per table.
+What a stopped run left behind is dropped by the next change of the same
+table.  One writer per table at a time.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Callable
@@ -24,7 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _quote(name: str) -> str:
+#: Property of a new table: the location of the rows that it replaces.
+_REPLACES = "larder.replaces"
+#: Endings of the names under which old and new rows are kept during a change.
+_OLD, _NEW = "__old_[0-9]+", "__new_[0-9a-f]{8}"
+
+
+def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -66,38 +74,73 @@ def freeze_once(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
+        remove_leftovers(spark, name)
         new_name = f"{name}__new_{uuid.uuid4().hex[:8]}"
         replace_table(df, new_name)
-        spark.sql(f"ALTER TABLE {_quote(new_name)} RENAME TO {_quote(name)}")
+        spark.sql(f"ALTER TABLE {quote(new_name)} RENAME TO {quote(name)}")
     return spark.table(name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table and its files at once, past any trash folder: dropped rows may be personal data."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)} PURGE")
+    spark.sql(f"DROP TABLE IF EXISTS {quote(name)} PURGE")
 
 
-def restore_table(spark: SparkSession, name: str) -> None:
-    """Put the old copy back under ``name`` if a swap stopped between its renames; else do nothing."""
-    if table_exists(spark, name):
-        return
+def tables_named(spark: SparkSession, name: str, ending: str) -> list[str]:
+    """Full names of the tables called ``name`` and an ending that matches this pattern."""
     *database, table = name.split(".")
-    asides = [t.name for t in spark.catalog.listTables(".".join(database) or None) if t.name.startswith(f"{table.lower()}__old_")]
+    pattern = re.compile(re.escape(table) + ending, re.IGNORECASE)
+    return [".".join([*database, t.name]) for t in spark.catalog.listTables(".".join(database) or None) if pattern.fullmatch(t.name)]
+
+
+def restore_table(spark: SparkSession, name: str) -> None:
+    """Put the old copy back under ``name`` if a change stopped between its renames; else do nothing."""
+    asides = [] if table_exists(spark, name) else tables_named(spark, name, _OLD)
     if asides:
-        aside = ".".join([*database, max(asides)])
-        spark.sql(f"ALTER TABLE {_quote(aside)} RENAME TO {_quote(name)}")
+        spark.sql(f"ALTER TABLE {quote(max(asides))} RENAME TO {quote(name)}")
+
+
+def put_aside(spark: SparkSession, name: str) -> None:
+    """Free the name of a table that is about to be replaced."""
+    spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(f'{name}__old_{time.time_ns()}')}")
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").where("col_name = 'Location'").first().data_type
+
+
+def _move(spark: SparkSession, name: str, location: str) -> None:
+    spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{location}'")
+
+
+def remove_leftovers(spark: SparkSession, name: str) -> None:
+    """Drop what stopped changes of ``name`` left behind: new rows never published, and old ones."""
+    restore_table(spark, name)
+    for aside in tables_named(spark, name, _OLD):
+        drop_table(spark, aside)
+    for new_name in tables_named(spark, name, _NEW):
+        _drop_replaced(spark, name, new_name)
+
+
+def _drop_replaced(spark: SparkSession, name: str, new_name: str) -> None:
+    """Drop ``new_name`` with the files that ``name`` doesn't use: the old ones once the new ones are published."""
+    if table_exists(spark, name) and spark.catalog.getTable(name).tableType != "VIEW" and _location(spark, name) == _location(spark, new_name):
+        replaced = spark.sql(f"SHOW TBLPROPERTIES {quote(new_name)} ('{_REPLACES}')").first().value
+        _move(spark, new_name, replaced)
+    drop_table(spark, new_name)
 
 
 def swap_in(spark: SparkSession, name: str, new_name: str) -> None:
-    """Put table ``new_name`` in place of ``name``; the old copy is dropped last."""
-    aside = f"{name}__old_{time.time_ns()}"
-    spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(aside)}")
-    try:
-        spark.sql(f"ALTER TABLE {_quote(new_name)} RENAME TO {_quote(name)}")
-    except Exception:
-        spark.sql(f"ALTER TABLE {_quote(aside)} RENAME TO {_quote(name)}")
-        raise
-    drop_table(spark, aside)
+    """Let ``name`` have the rows and columns of table ``new_name``; the old rows are dropped last."""
+    old, new = spark.table(name), spark.table(new_name)
+    partitioned = any(column.isPartition for column in spark.catalog.listColumns(name))
+    if old.dtypes == new.dtypes and not partitioned:
+        spark.sql(f"ALTER TABLE {quote(new_name)} SET TBLPROPERTIES ('{_REPLACES}' = '{_location(spark, name)}')")
+        _move(spark, name, _location(spark, new_name))
+    else:
+        put_aside(spark, name)
+        spark.sql(f"ALTER TABLE {quote(new_name)} RENAME TO {quote(name)}")
+    remove_leftovers(spark, name)
 
 
 def rebuild_table(
@@ -105,10 +148,10 @@ def rebuild_table(
 ) -> DataFrame:
     """Replace table ``name`` by ``transform`` of its current rows.
 
-    The new rows are written in full under a fresh name before anything is
-    renamed, so a failed transform or write leaves the old table readable.
+    The new rows are written in full under a fresh name before they are
+    published, so a failed transform or write leaves the old table readable.
     """
-    restore_table(spark, name)
+    remove_leftovers(spark, name)
     new_name = f"{name}__new_{uuid.uuid4().hex[:8]}"
     try:
         replace_table(transform(spark.table(name)), new_name)

@@ -8,8 +8,11 @@ table is created when missing; a full refresh replaces the table and the
 ledger with everything currently landed.  A second run with nothing new
 appends nothing.
 
-The ledger (``<table>__loaded_files``) is written after the data; the two
-writes assume one loader per table at a time.
+Rows and the record of their files are committed in one step.  The ledger
+(``<table>__loaded_files``) names the load of each file and is written
+first; its entries count only if the versioned table has that load's rows.
+A load that stops at any point is therefore done in full by the next run,
+or not again.  One loader per table at a time.
 """
 
 from __future__ import annotations
@@ -20,11 +23,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.sources import catalog
+from larder.sources import catalog, versions
 from larder.sources.files import list_files
 
 LEDGER_SUFFIX = "__loaded_files"
-LEDGER_SCHEMA = "relative_path string, modification_time timestamp, loaded_at timestamp"
+LEDGER_SCHEMA = "relative_path string, modification_time timestamp, loaded_at timestamp, load string"
 
 Reader = Callable[[list[str]], DataFrame]
 """Reads a list of file paths into the rows to load."""
@@ -55,9 +58,10 @@ def new_files(
     if unit is not None:
         files = files.withColumn("_unit", F.regexp_extract("relative_path", unit, 1))
     ledger = ledger_name(table)
-    if full_refresh or not catalog.table_exists(spark, table) or not catalog.table_exists(spark, ledger):
+    if full_refresh or not versions.is_versioned(spark, table) or not catalog.table_exists(spark, ledger):
         return files
-    seen = spark.table(ledger).select("relative_path", "modification_time")
+    complete = versions.current_version(spark, table).loads()
+    seen = spark.table(ledger).where(F.col("load").isin(*complete)).select("relative_path", "modification_time")
     if unit is not None:
         return files.join(seen.select(F.col("relative_path").alias("_unit")), "_unit", "left_anti")
     return files.join(seen, ["relative_path", "modification_time"], "left_anti")
@@ -78,30 +82,28 @@ def incremental_load(
     Only file names and times reach the driver (to hand the reader an
     explicit file list); rows never do.  See ``new_files`` for ``unit``.
     """
+    catalog.restore_table(spark, table)
     todo = new_files(spark, root, table, pattern, full_refresh, unit).cache()
     try:
         cols = ["path", "relative_path", "modification_time"] + (["_unit"] if unit is not None else [])
         listing = todo.select(*cols).collect()
-        replace = full_refresh or not catalog.table_exists(spark, table)
         if not listing:
             return 0
-        data = read([r.path for r in listing])
+        replace = full_refresh or not catalog.table_exists(spark, table)
+        load = versions.new_label()
         stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if replace:
-            catalog.replace_table(data, table)
-        else:
-            target_cols = spark.table(table).columns
-            catalog.append_rows(data.select(*target_cols), table)
         if unit is None:
-            keys = [(r.relative_path, r.modification_time, stamp) for r in listing]
+            keys = [(r.relative_path, r.modification_time, stamp, load) for r in listing]
         else:
-            keys = [(u, None, stamp) for u in sorted({r._unit for r in listing})]
+            keys = [(u, None, stamp, load) for u in sorted({r._unit for r in listing})]
         entries = spark.createDataFrame(keys, LEDGER_SCHEMA)
-        ledger = ledger_name(table)
-        if replace or not catalog.table_exists(spark, ledger):
-            catalog.replace_table(entries, ledger)
+        catalog.declare_table(spark, ledger_name(table), entries.schema)
+        catalog.append_rows(entries, ledger_name(table))
+        data = read([r.path for r in listing])
+        if replace:
+            versions.replace(data, table, load=load)
         else:
-            catalog.append_rows(entries, ledger)
+            versions.append(data, table, load=load)
         return len(listing)
     finally:
         todo.unpersist()

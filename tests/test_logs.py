@@ -121,3 +121,28 @@ def test_dedupe_copies_sum(spark, small_dir):
 def test_normalize_matches_reference_sql(spark, medium_dir, con):
     record = 4
     assert_same(logs.run_normalize_logs(spark, medium_dir), con, logs.NORMALIZE_LOGS_SQL, json_cols=(record,))
+
+
+def test_attempts_end_with_their_latest_exit(spark):
+    task = "dag_id=d/run_id=r:1/task_id=t/attempt=2.log"
+    rule = logs.ERROR_RULES[0][0]
+    events = [
+        (task, 10, "start"),
+        (task, 40, "Task exited with return code 0"),
+        (task, 50, "Task exited with return code -9"),
+        (task, 50, "Task exited with return code 1"),
+        (task, 60, "Task exited with return code 1."),
+        ("dag_id=d/run_id=r/task_id=t/attempt=1.log", 5, "hello"),
+        ("dag_id=d/run_id=r/task_id=/attempt=1.log", 5, "hello"),
+        ("scheduler", 5, "Task exited with return code 1"),
+    ]
+    got = {r.stream: r for r in logs.task_attempt_report(spark.createDataFrame(events, "stream string, timestamp bigint, message string")).collect()}
+    assert len(got) == 2 and rule
+    row = got.pop(task)
+    assert (row.dag_id, row.run_id, row.task_id, row.attempt, row.events, row.exit_code, row.state) == ("d", "r:1", "t", 2, 5, 1, "failed")
+    (other,) = got.values()
+    assert (other.state, other.ended_at, other.exit_code, other.first_error) == ("running", None, None, None)
+
+
+def test_attempt_report_matches_reference_sql(spark, medium_dir):
+    assert_same(logs.run_task_attempt_report(spark, medium_dir), duck(medium_dir), logs.TASK_ATTEMPT_REPORT_SQL)
