@@ -1,6 +1,9 @@
-"""Connected components of a link table that no single task could hold.
+"""Connected components of a link table of any size.
 
-Links are turned into stars around the smallest id of each component by two
+Each task first reduces the links it has to a forest: one link from each
+node to the smallest one that they connect it to.  If what is left of all
+links fits in one task, that task finishes the components.  If not, links
+are turned into stars around the smallest id of each component by two
 alternating steps, each of which keeps the components as they are:
 
 * *large star*: every node links its larger neighbours to its smallest one;
@@ -15,14 +18,20 @@ large share of all links.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from larder.sources.scratch import checkpoint_root
 
 
+#: Links that one task may join on its own, about 200 bytes of memory each.
+TASK_LINKS = 1_000_000
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -34,6 +43,27 @@ def _to_smallest(links: DataFrame, freeze: Callable[[DataFrame], DataFrame]) ->
     return links.join(lowest, "a")
 
 
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every node of some links with the smallest node that they connect it to."""
+    parent, schema = {}, None
+
+    def root(node):
+        while parent[node] != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for batch in batches:
+        schema = batch.schema
+        for a, b in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            parent.setdefault(a, a)
+            parent.setdefault(b, b)
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
+    if schema:
+        nodes = list(parent)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, schema.types[0]), pa.array(map(root, nodes), schema.types[1])], schema.names)
+
+
 def connected_components(links: DataFrame, freeze: Callable[[DataFrame], DataFrame] = _checkpoint) -> DataFrame:
     """``node`` and ``component`` (the smallest id in reach) of every node in ``links``.
 
@@ -43,8 +73,12 @@ def connected_components(links: DataFrame, freeze: Callable[[DataFrame], DataFra
     ``freeze`` stores an intermediate result (default: a reliable checkpoint).
     """
     x, y = (F.col(f"`{c}`") for c in links.columns)
-    given = freeze(links.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).where(x.isNotNull() & y.isNotNull()).distinct())
-    edges = given.where("a <> b")
+    ends = links.where(x.isNotNull() & y.isNotNull()).select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b"))
+    forest = StructType([StructField(field.name, field.dataType) for field in ends.schema])
+    given = freeze(ends.mapInArrow(_forest, forest))
+    if given.count() <= TASK_LINKS:
+        return freeze(given.coalesce(1).mapInArrow(_forest, forest).toDF("node", "component"))
+    edges = given.where("a <> b").distinct()
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
