@@ -90,21 +90,21 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     if max_bits > 2 * BLOCKS - 1:
         raise ValueError(f"{BLOCKS} blocks find all pairs up to {2 * BLOCKS - 1} bits only")
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
-    cells = _cells(prints)
-    lowest = freeze(cells.groupBy("block", "own").agg(F.min("fp").alias("low")))
-    to_lowest = cells.select("fp", "block", "own").join(lowest, ["block", "own"]).where(near("fp", "low")).select("fp", "low")
-    grouped = freeze(connected_components(to_lowest, freeze).withColumnsRenamed({"node": "fp", "component": "group"}))
-    placed = freeze(_cells(prints.join(grouped, "fp", "left").withColumn("group", F.coalesce("group", "fp"))))
+    cells = _cells(prints).select("fp", "block", "own")
+    lowest = cells.groupBy("block", "own").agg(F.min("fp").alias("low"))
+    to_lowest = cells.join(lowest, ["block", "own"]).where(near("fp", "low")).select("fp", "low")
+    grouped = connected_components(to_lowest, freeze).toDF("fp", "group")
+    labelled = freeze(prints.join(grouped, "fp", "left").select("fp", F.coalesce("group", "fp").alias("group")))
+    placed = _cells(labelled)
     here = placed.select("block", F.col("own").alias("cell"), F.col("fp").alias("a"), F.col("group").alias("group_a"))
-    same = F.col("own").alias("cell"), F.lit(True).alias("same")
-    above = F.explode("up").alias("cell"), F.lit(False).alias("same")
-    there = [placed.select("block", *probe, F.col("fp").alias("b"), F.col("group").alias("group_b")) for probe in (same, above)]
+    # A cell meets itself and those one step up.
+    step = lambda cell, same: F.struct(cell.alias("cell"), F.lit(same).alias("same"))
+    steps = F.concat(F.array(step(F.col("own"), True)), F.transform("up", lambda cell: step(cell, False)))
+    there = placed.select("block", F.inline(steps), F.col("fp").alias("b"), F.col("group").alias("group_b"))
     linked = (F.col("group_a") != F.col("group_b")) & (~F.col("same") | (F.col("a") < F.col("b"))) & near("a", "b")
-    links = here.join(there[0].unionByName(there[1]), ["block", "cell"]).where(linked).select("group_a", "group_b")
-    merged = freeze(connected_components(links, freeze))
-    return placed.select("fp", "group").distinct().join(merged, F.col("group") == F.col("node"), "left").select(
-        "fp", F.coalesce("component", "group").alias("group")
-    )
+    links = here.join(there, ["block", "cell"]).where(linked).select("group_a", "group_b")
+    merged = connected_components(links, freeze).toDF("group", "component")
+    return labelled.join(merged, "group", "left").select("fp", F.coalesce("component", "group").alias("group"))
 
 
 def near_duplicates(
@@ -119,8 +119,8 @@ def near_duplicates(
     """
     prints = freeze(documents.drop("fingerprint", "component_id").withColumn("_fp", fingerprints(F.col(text), shingle_words)).drop(text))
     first = freeze(prints.groupBy(F.col("_fp").alias("fp")).agg(F.min(key).alias("first")))
-    groups = similar_fingerprints(first.select("fp"), max_bits).join(first, "fp")
-    smallest = freeze(groups.groupBy("group").agg(F.min("first").alias("component_id")))
+    groups = freeze(similar_fingerprints(first.select("fp"), max_bits).join(first, "fp"))
+    smallest = groups.groupBy("group").agg(F.min("first").alias("component_id"))
     components = freeze(groups.join(smallest, "group").select(F.col("fp").alias("_fp"), "component_id"))
     return prints.join(components, "_fp").withColumn("fingerprint", F.lower(F.lpad(F.hex("_fp"), 16, "0"))).drop("_fp")
 
