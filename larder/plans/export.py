@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import dates
+from larder.operators.skew import frequent_keys, spread_join
 from larder.operators.relational import attach_optional, conform_layout
 from larder.sources.files import write_named_files
 from larder.sources.scratch import checkpoint_root
@@ -201,7 +202,10 @@ def _export_rows(tables: dict[str, DataFrame], order_filter: Column) -> DataFram
     meal = meal_order_rows(tables["meal_orders"].where(order_filter))
     shipped = shipped_orders(oven, meal, tables["shipments"])
     people = eligible_customers(tables["customers"]).select("customer_id", "email")
-    return attach_optional(shipped.join(people, "customer_id"), first_answers(tables["survey_responses"]), "customer_id")
+    # Customers get their channels first, so that the orders, with their busiest accounts, are joined to them once.
+    reached = attach_optional(people, first_answers(tables["survey_responses"]), "customer_id")
+    frequent = frequent_keys(oven.select("customer_id").unionByName(meal.select("customer_id")), "customer_id")
+    return spread_join(shipped, reached, "customer_id", "inner", frequent)
 
 
 def weekly_order_export(
@@ -268,8 +272,8 @@ def order_shipments(
     meal = meal_order_rows(meal_orders).select(*cols)
     ship_cols = ("order_id", "shipment_id", "order_kind", "shipped_at", "destination_zip_cd")
     shipped = shipped_orders(oven, meal, shipments, columns=ship_cols)
-    known = customers.select("customer_id")
-    return shipped.join(known, "customer_id", "left_semi").select(
+    frequent = frequent_keys(oven.select("customer_id").unionByName(meal.select("customer_id")), "customer_id")
+    return spread_join(shipped, customers.select("customer_id"), "customer_id", "left_semi", frequent).select(
         "shipment_id", "order_id", "order_kind", "customer_id", "order_time", "shipped_at",
         "destination_zip_cd",
     )
