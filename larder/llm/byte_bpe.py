@@ -31,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _WORD = 256
+#: What the encoder remembers; texts, ids and decoded bytes of a batch need the rest of a worker's memory.
+CACHE_BYTES = 48_000_000
 
 
 class RankQueue:
@@ -133,7 +135,7 @@ def read_ranks(path: str):
 
 @lru_cache(maxsize=2)
 def _encoder(lines: bytes) -> PieceCache:
-    return PieceCache(ByteBpe(parse_ranks(lines)).encode_many)
+    return PieceCache(ByteBpe(parse_ranks(lines)).encode_many, CACHE_BYTES)
 
 
 @lru_cache(maxsize=2)

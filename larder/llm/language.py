@@ -15,7 +15,6 @@ model one number per n-gram bucket and bit, whatever the size of the data.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,7 +37,6 @@ BLOCK_BYTES = 1 << 20
 AMBIGUOUS = 0.1
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _SPREAD = np.uint32(2_654_435_761)
 
 
@@ -78,7 +76,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score of one text; ``und`` and 0 without letters or without learned languages."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         votes, grams = np.zeros(self.code.shape[1]), 0
         for buckets in ngram_buckets(text):

@@ -7,11 +7,12 @@ grouping genetic algorithm on many islands:
 * The pieces are dealt evenly into *problems* of about ``PROBLEM_PIECES``,
   small enough for one task and large enough that the last, part-filled
   sequence of each hardly counts.
-* Several *islands* work on each problem, each with its own population.  A
-  child takes the best-filled whole sequences of one parent, then those of
+* Several *islands* work on each problem, each with its own population,
+  which starts with sequences filled in random order.  A child takes the best-filled whole sequences of one parent, then those of
   the other parent that hold no piece twice; pieces left over go to the
   fullest sequence that has room (best fit).  An island stops as soon as
-  the total length proves that no packing can be better.
+  the total length proves that no packing can be better; if that takes long,
+  the packing by length joins its population.
 * After each epoch every island sends its *elite*, its best packing, to the
   next island of its problem.
 * Sequences with much room left are then opened and their pieces packed
@@ -101,6 +102,18 @@ def best_fit(groups: list[list[int]], pieces: list[int], lengths: list[int], cap
     return groups
 
 
+def in_order(pieces: list[int], lengths: list[int], capacity: int) -> list[list[int]]:
+    """Fill one group after the other with ``pieces`` as they come."""
+    groups, room = [], 0
+    for i in pieces:
+        if lengths[i] > room:
+            groups.append([])
+            room = capacity
+        groups[-1].append(i)
+        room -= lengths[i]
+    return groups
+
+
 def cross(a: Packing, b: Packing, lengths: list[int], capacity: int, draw: random.Random) -> Packing:
     """A child with well-filled whole groups of both parents; displaced pieces are fitted in again."""
     used: set[int] = set()
@@ -119,23 +132,23 @@ def evolve(lengths: list[int], elites: list[list[list[int]]], capacity: int, see
     """One epoch of one island: the best packing found from the given ones."""
     fewest = -(-sum(lengths) // capacity)
     draw = random.Random(seed)
+    by_length = sorted(range(len(lengths)), key=lambda i: -lengths[i])
     people = [Packing(g, lengths) for g in elites]
-    if not people:
-        by_length = sorted(range(len(lengths)), key=lambda i: -lengths[i])
-        people = [Packing(best_fit([], by_length, lengths, capacity), lengths)]
-    best = min(people, key=Packing.quality)
-    if len(best.groups) == fewest:
-        return best.groups
     while len(people) < POPULATION:
-        order = sorted(range(len(lengths)), key=lambda i: -lengths[i] * draw.uniform(0.7, 1))
-        people.append(Packing(best_fit([], order, lengths, capacity), lengths))
-    for _ in range(GENERATIONS * POPULATION):
-        a, b = draw.sample(people, 2)
-        people.append(cross(a, b, lengths, capacity, draw))
-        people.remove(max(people, key=Packing.quality))
-        best = min(best, people[-1], key=Packing.quality)
-        if len(best.groups) == fewest:
-            break
+        people.append(Packing(in_order(draw.sample(by_length, len(by_length)), lengths, capacity), lengths))
+    best = min(people, key=Packing.quality)
+    for generation in range(GENERATIONS):
+        if generation == GENERATIONS // 2:
+            # Crossings alone have not reached the bound: let the packing by length take part.
+            people[-1] = Packing(best_fit([], by_length, lengths, capacity), lengths)
+            best = min(best, people[-1], key=Packing.quality)
+        for _ in range(POPULATION):
+            if len(best.groups) == fewest:
+                return best.groups
+            a, b = draw.sample(people, 2)
+            people.append(cross(a, b, lengths, capacity, draw))
+            best = min(best, people[-1], key=Packing.quality)
+            people.remove(max(people, key=Packing.quality))
     return best.groups
 
 
@@ -216,7 +229,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         .unionByName(first.where(~loose).select("row", (F.col("bin") * 4 + 1).alias("sequence_id"), "offset"))
         .unionByName(again.select("row", (F.col("bin") * 4 + 2).alias("sequence_id"), "offset"))
     )
-    return pieces.join(placed, F.col("_row") == F.col("row")).drop("_row", "row")
+    return pieces.join(placed.withColumnRenamed("row", "_row"), "_row").drop("_row")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, filterfalse
 
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 ENCODE_MANY = Callable[[list[str]], list[bytes]]
 
-# New entries after which the older half of a cache is dropped, and characters of text handled at once.
-CACHE_ENTRIES = 600_000
+# Bytes of new entries after which the older half of a cache is dropped, what an entry takes besides its text and ids,
+# and characters of text handled at once.
+CACHE_BYTES = 128_000_000
+ENTRY_BYTES = 180
 BLOCK_CHARS = 1_000_000
 
 # A space between white space belongs to a run that a tokenizer reads as a whole.
@@ -34,25 +36,34 @@ _WORD_AND_TAIL = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([\x00-@\[-`{-\x7f].*)",
 
 
 class Cache(dict):
-    """A dictionary that keeps what was used lately: entries live on when they are asked for again."""
+    """A dictionary that keeps what was used lately: entries live on when they are asked for again.
 
-    def __init__(self, entries: int):
+    It holds ``limit`` bytes twice, and what one block of text adds.
+    """
+
+    def __init__(self, limit: int):
         super().__init__()
-        self.entries = entries
+        self.limit, self.size = limit, 0
         self.older: dict[str, bytes] = {}
 
+    def learn(self, keys: Collection[str], values: Collection[bytes]) -> None:
+        """Add entries and count their bytes."""
+        self.update(zip(keys, values, strict=True))
+        self.size += ENTRY_BYTES * len(keys) + sum(map(len, keys)) + sum(map(len, values))
+
     def unknown(self, keys: Iterable[str]) -> set[str]:
         """Keys without an entry; unlike a set's ``difference``, this never walks through all entries."""
         return set(filterfalse(self.__contains__, keys))
 
     def lacks(self, keys: Iterable[str]) -> set[str]:
         """Make room, bring back older entries among ``keys`` and return those that are unknown."""
-        if len(self) > self.entries:
+        if self.size > self.limit:
             self.older = dict(self)
             self.clear()
+            self.size = 0
         absent = self.unknown(keys)
         back = absent.intersection(self.older) if self.older else set()
-        self.update(zip(back, map(self.older.__getitem__, back), strict=True))
+        self.learn(back, [self.older[key] for key in back])
         return absent - back
 
 
@@ -63,10 +74,10 @@ class PieceCache:
     may be known from places with other punctuation.
     """
 
-    def __init__(self, encode_many: ENCODE_MANY, entries: int = CACHE_ENTRIES):
+    def __init__(self, encode_many: ENCODE_MANY, limit: int = CACHE_BYTES):
         self.encode_many = encode_many
-        self.words = Cache(entries)
-        self.tails = Cache(entries // 4)
+        self.words = Cache(limit)
+        self.tails = Cache(limit // 4)
 
     def _learn(self, pieces: Iterable[str]) -> None:
         new = self.words.lacks(pieces)
@@ -75,9 +86,9 @@ class PieceCache:
         whole = new.difference(cut)
         words = list(whole | self.words.unknown(word for word, _ in cut.values()))
         tails = list(self.tails.lacks({tail for _, tail in cut.values()}))
-        self.words.update(zip(words, self.encode_many([" " + word for word in words]), strict=True))
-        self.tails.update(zip(tails, self.encode_many(tails), strict=True))
-        self.words.update({piece: self.words[word] + self.tails[tail] for piece, (word, tail) in cut.items()})
+        self.words.learn(words, self.encode_many([" " + word for word in words]))
+        self.tails.learn(tails, self.encode_many(tails))
+        self.words.learn(list(cut), [self.words[word] + self.tails[tail] for word, tail in cut.values()])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text, equal to encoding it whole."""

@@ -63,7 +63,8 @@ def write_warc(
     The record id is ``<urn:page:KEY>``.  A null payload is empty.  Of equal
     payloads of at least ``min_revisit_bytes`` bytes the row with the
     largest key is the response; rows that repeat that key are responses,
-    too.  A null URL leaves its field out; blanks and line ends in a URL are
+    too, and rows without a key revisit it.  A record without a key has no
+    id; other columns are left out.  A null URL leaves its field out; blanks and line ends in a URL are
     escaped.  An empty table writes archives without records.
     """
     stamp = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -71,7 +72,7 @@ def write_warc(
     rows = rows.withColumn("digest", base32_sha1(F.col("html"))).withColumn("bytes", F.octet_length("html"))
     repeated = rows.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest").agg(F.max("key").alias("original"), F.count("*").alias("n"))
     originals = freeze_as_table(repeated.where("n > 1").select("digest", "original"), "originals")
-    linked = rows.join(originals, "digest", "left").withColumn("revisit", F.coalesce(F.col("original") != F.col("key"), F.lit(False)))
+    linked = rows.join(originals, "digest", "left").withColumn("revisit", F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("key")))
     urn = lambda number: F.concat(F.lit("<urn:page:"), number, F.lit(">"))
     if_revisit = lambda value: F.when(F.col("revisit"), value)
     escaped = F.col("url")

@@ -45,6 +45,19 @@ def test_archives_reject_magic_inside_payloads(spark):
     assert warc.read_warc(spark, empty).count() == 0
 
 
+def test_pages_without_a_key_revisit_their_payload(spark):
+    rows = [(None, None, "same"), (1, None, "same"), (2, None, "same"), (None, None, "other")]
+    path = fresh_path(spark, "test")
+    warc.write_warc(spark.createDataFrame(rows, "page_id bigint, url string, html string"), path)
+    found = sorted((str(r.record_id), r.type, str(r.refers_to)) for r in warc.read_warc(spark, path).collect())
+    assert found == [
+        ("<urn:page:1>", "revisit", "<urn:page:2>"),
+        ("<urn:page:2>", "response", "None"),
+        ("None", "response", "None"),
+        ("None", "revisit", "<urn:page:2>"),
+    ]
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
     draw = random.Random(2)

@@ -117,6 +117,13 @@ def test_languages_are_told_apart(spark, texts, no_texts):
     assert {r.lang_pred for r in language.predict(texts, language.train(no_texts)).collect()} == {"und"}
 
 
+def test_numbers_and_signs_are_no_letters(spark):
+    model = language.train(spark.createDataFrame(sentences(1), "lang string, text string"))
+    signs = spark.createDataFrame([("½",), ("² ³",), ("①",), ("12 _ !",), ("ⓐ9 ñ",)], "text string")
+    found = {r.text: r.lang_pred for r in language.predict(signs, model).collect()}
+    assert [text for text, lang in found.items() if lang != "und"] == ["ⓐ9 ñ"]
+
+
 def test_scores_add_up_over_segments(spark, texts, no_texts, monkeypatch):
     whole = {r.doc_id: r for r in ngram_scores.score(texts, ngram_scores.train(texts)).collect()}
     monkeypatch.setattr(ngram_scores, "SLICE_BYTES", 10_000)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import struct
 from collections import defaultdict
 from functools import cache
@@ -11,6 +12,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from larder.llm import byte_bpe, packing, token_files
@@ -128,5 +130,36 @@ def test_an_epoch_never_does_worse_than_best_fit(lengths):
     assert -(-sum(lengths) // 100) <= len(groups) <= len(packing.best_fit([], order, lengths, 100))
 
 
+def test_crossings_find_the_packing(texts, monkeypatch):
+    crossed = []
+    cross = packing.cross
+    monkeypatch.setattr(packing, "cross", lambda *args: crossed.append(args) or cross(*args))
+    draw = random.Random(3)
+    lengths = [min(4095, int(draw.lognormvariate(5.6, 1.1)) + 2) for _ in range(1000)]
+    start = packing.in_order(list(range(len(lengths))), lengths, 4096)
+    groups = packing.evolve(lengths, [], 4096, seed=5)
+    assert len(crossed) > 0 and len(groups) == -(-sum(lengths) // 4096) < len(start)
+    # Best fit by length needs 5 groups here: crossings find the 4 full ones.
+    hard = [40, 5, 55, 30, 15, 55, 20, 60, 20, 20, 40, 40]
+    by_length = sorted(range(len(hard)), key=lambda i: -hard[i])
+    assert len(packing.best_fit([], by_length, hard, 100)) == 5
+    assert len(packing.evolve(hard, [], 100, seed=1)) == 4
+
+
+def test_pieces_keep_columns_with_any_name(texts):
+    pieces = texts.select(F.lit(7).cast("bigint").alias("length"), F.col("doc_id").alias("row"), F.lit("x").alias("bin"))
+    packed = packing.pack(pieces, 20)
+    assert sorted(r.row for r in packed.collect()) == list(range(len(TEXTS))) and packed.select("sequence_id").distinct().count() == len(TEXTS) // 2
+
+
+def test_cache_keeps_to_its_bytes():
+    cache = byte_bpe.PieceCache(lambda texts: [text.encode() for text in texts], limit=200_000)
+    for i in range(200):
+        text = " ".join(f"word{i}x{k}" for k in range(300))
+        assert cache.encode([text]) == [text.encode()]
+        held = sum(len(k) + len(v) + 180 for part in (cache.words, cache.words.older) for k, v in part.items())
+        assert held < 2 * 200_000 + 600 * 250
+
+
 def test_vocabulary_folder_is_a_parameter(tmp_path):
     assert tokenizer_file("a.json", str(tmp_path)) == os.path.join(tmp_path, "a.json")
