@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import timestamp_literal
 from larder.operators.relational import stack
 from larder.plans.logs import event_time_utc
+from larder.sources import catalog, versions
 from larder.sources.tables import read_tables
 
 DEFAULT_WARN_HOURS = 24.0
@@ -64,12 +65,18 @@ def source_freshness(
 
     A table with no value at all is an error.
     """
-    clock = timestamp_literal(as_of)
     parts = []
     for spec in specs:
         newest = tables[spec.table].agg(F.max(spec.expr()).alias("newest"))
         parts.append(newest.select(F.lit(spec.table).alias("table_name"), "newest"))
-    out = stack(*parts)
+    return grade_freshness(stack(*parts), as_of, warn_hours, error_hours)
+
+
+def grade_freshness(
+    newest: DataFrame, as_of: dt.datetime, warn_hours: float = DEFAULT_WARN_HOURS, error_hours: float = DEFAULT_ERROR_HOURS
+) -> DataFrame:
+    """Add ``age_hours`` and ``status`` to each table's ``newest`` time."""
+    clock = timestamp_literal(as_of)
     age = F.timestamp_diff("MICROSECOND", F.col("newest"), clock).cast("double") / F.lit(3.6e9)
     status = (
         F.when(F.col("age_hours").isNull(), F.lit("error"))
@@ -77,7 +84,46 @@ def source_freshness(
         .when(F.col("age_hours") <= error_hours, F.lit("warn"))
         .otherwise(F.lit("error"))
     )
-    return out.withColumn("age_hours", age).withColumn("status", status)
+    return newest.withColumn("age_hours", age).withColumn("status", status)
+
+
+def measure_parts(spark: SparkSession, table: str, results_table: str, measures: dict[str, Column]) -> DataFrame:
+    """One row for each part of a versioned table with these aggregates of its rows.
+
+    Results are kept in ``results_table`` (one for each table and set of
+    measures), so a daily run reads only the parts that were loaded or
+    rewritten since.  Parts that are gone no longer count, and an empty part
+    has no row.  Merge the rows with the aggregate that fits: maxima by
+    ``max``, counts by ``sum``.
+    """
+    parts = versions.current_version(spark, table).parts
+    known: set[str] = set()
+    if catalog.table_exists(spark, results_table):
+        known = {row.part for row in spark.table(results_table).select("part").collect()}
+    if new := parts - known:
+        rows = versions.rows_of(spark, table, new)
+        measured = rows.groupBy(versions.PART).agg(*(measure.alias(name) for name, measure in measures.items()))
+        results = measured.withColumnRenamed(versions.PART, "part")
+        versions.declare(spark, results_table, results.schema)
+        versions.append(results, results_table)
+    return spark.table(results_table).where(F.col("part").isin(*parts))
+
+
+def daily_freshness(
+    spark: SparkSession, tables: dict[str, str], results_database: str, as_of: dt.datetime, specs=LOADED_AT
+) -> DataFrame:
+    """``source_freshness`` of versioned tables (label to catalog name) that reads only new parts."""
+    parts = []
+    for spec in specs:
+        results = measure_parts(spark, tables[spec.table], f"{results_database}.{spec.table}_newest", {"newest": F.max(spec.expr())})
+        parts.append(results.agg(F.max("newest").alias("newest")).select(F.lit(spec.table).alias("table_name"), "newest"))
+    return grade_freshness(stack(*parts), as_of)
+
+
+def daily_violations(spark: SparkSession, table: str, results_table: str, violations: dict[str, Column]) -> DataFrame:
+    """One report row for each named condition that no row of a versioned table should meet; reads only new parts."""
+    counts = measure_parts(spark, table, results_table, {name: F.count_if(condition) for name, condition in violations.items()})
+    return stack(*(check_row(name, counts.agg(F.sum(name).alias("n"))) for name in violations))
 
 
 def check_row(name: str, violations: DataFrame) -> DataFrame:

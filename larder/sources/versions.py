@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 
 from larder.sources import catalog
 
-_PART = "_part"
+#: Column of the table of rows that names each row's part.
+PART = "_part"
 _ROWS = "__rows_"
 
 
@@ -51,11 +52,16 @@ def current_version(spark: SparkSession, name: str) -> Version:
     return Version(rows.replace("`", ""), frozenset(re.findall(r"'([^']+)'", parts)))
 
 
+def rows_of(spark: SparkSession, name: str, parts: Iterable[str]) -> DataFrame:
+    """The rows in some parts of a versioned table, with their part; no file of another part is read."""
+    return spark.table(current_version(spark, name).rows).where(F.col(PART).isin(*parts))
+
+
 def _publish(spark: SparkSession, name: str, columns: list[str], version: Version) -> None:
     """Make ``version`` the one that readers see: a single change of the catalog."""
     parts = ", ".join(f"'{part}'" for part in sorted(version.parts)) or "''"
     selected = ", ".join(f"`{column}`" for column in columns)
-    query = f"SELECT {selected} FROM {catalog.quote(version.rows)} WHERE `{_PART}` IN ({parts})"
+    query = f"SELECT {selected} FROM {catalog.quote(version.rows)} WHERE `{PART}` IN ({parts})"
     verb = "ALTER" if catalog.table_exists(spark, name) else "CREATE"
     spark.sql(f"{verb} VIEW {catalog.quote(name)} AS {query}")
 
@@ -68,10 +74,10 @@ def new_label() -> str:
 def _in_parts(df: DataFrame, load: str, split_by: list[str] | None, parts: int) -> tuple[DataFrame, frozenset[str]]:
     """``df`` with the part of each row, and all parts of this load."""
     if not split_by:
-        return df.withColumn(_PART, F.lit(f"{load}-0")), frozenset([f"{load}-0"])
+        return df.withColumn(PART, F.lit(f"{load}-0")), frozenset([f"{load}-0"])
     share = F.pmod(F.xxhash64(*split_by), F.lit(parts)).cast("string")
     # Rebalanced rather than dealt by part, so that a key with many rows is written by several tasks.
-    placed = df.withColumn(_PART, F.concat(F.lit(f"{load}-"), share)).hint("rebalance", F.col(_PART))
+    placed = df.withColumn(PART, F.concat(F.lit(f"{load}-"), share)).hint("rebalance", F.col(PART))
     return placed, frozenset(f"{load}-{i}" for i in range(parts))
 
 
@@ -87,7 +93,7 @@ def replace(df: DataFrame, name: str, split_by: list[str] | None = None, parts:
     catalog.restore_table(spark, name)
     rows = f"{name}{_ROWS}{new_label()}"
     placed, labels = _in_parts(df, load or new_label(), split_by, parts)
-    placed.write.partitionBy(_PART).format("parquet").saveAsTable(rows)
+    placed.write.partitionBy(PART).format("parquet").saveAsTable(rows)
     if catalog.table_exists(spark, name) and not is_versioned(spark, name):
         catalog.put_aside(spark, name)
     _publish(spark, name, df.columns, Version(rows, labels))
@@ -124,15 +130,15 @@ def rewrite_matching(spark: SparkSession, name: str, keys: DataFrame, change: Ca
     """
     remove_leftovers(spark, name)
     before = current_version(spark, name)
-    live = spark.table(before.rows).where(F.col(_PART).isin(*before.parts))
+    live = spark.table(before.rows).where(F.col(PART).isin(*before.parts))
     # One row for each part, whatever the number of rows.
-    hits = {r[_PART]: r["count"] for r in live.join(keys, keys.columns, "left_semi").groupBy(_PART).count().collect()}
+    hits = {r[PART]: r["count"] for r in live.join(keys, keys.columns, "left_semi").groupBy(PART).count().collect()}
     if hits:
         stamp = new_label()
         renamed = {part: f"{part.split('.')[0]}.{stamp}" for part in hits}
         columns = spark.table(name).columns
-        changed = change(live.where(F.col(_PART).isin(*hits))).select(*(f"`{c}`" for c in columns), _PART)
-        moved = changed.withColumn(_PART, F.concat(F.substring_index(_PART, ".", 1), F.lit(f".{stamp}"))).hint("rebalance", F.col(_PART))
+        changed = change(live.where(F.col(PART).isin(*hits))).select(*(f"`{c}`" for c in columns), PART)
+        moved = changed.withColumn(PART, F.concat(F.substring_index(PART, ".", 1), F.lit(f".{stamp}"))).hint("rebalance", F.col(PART))
         moved.write.insertInto(before.rows)
         _publish(spark, name, columns, Version(before.rows, before.parts - set(hits) | set(renamed.values())))
         remove_leftovers(spark, name)
@@ -140,7 +146,7 @@ def rewrite_matching(spark: SparkSession, name: str, keys: DataFrame, change: Ca
 
 
 def _drop_parts(spark: SparkSession, rows: str, parts: Iterable[str]) -> None:
-    listed = ", ".join(f"PARTITION (`{_PART}` = '{part}')" for part in parts)
+    listed = ", ".join(f"PARTITION (`{PART}` = '{part}')" for part in parts)
     if listed:
         spark.sql(f"ALTER TABLE {catalog.quote(rows)} DROP IF EXISTS {listed} PURGE")
 
