@@ -371,6 +371,13 @@ def write_csv_export(df: DataFrame, out_dir: str, start: dt.date, end: dt.date)
     return path
 
 
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of written exports with their types; an empty text stays apart from NULL."""
+    reading = {"multiLine": "true", "lineSep": "\n", "nullValue": "\u0000", "emptyValue": ""}
+    schema = ", ".join(f"{name} {kind}" for name, kind in EXPORT_LAYOUT)
+    return spark.read.options(**CSV_WRITE_OPTIONS | reading).schema(schema).csv(path)
+
+
 def reporting_weeks(from_date: dt.date | str, to_date: dt.date | str) -> list[dt.date]:
     """First days of the reporting weeks whose closing Sunday lies in ``[from_date, to_date]``."""
     first_end = dates.first_sunday_on_or_after(from_date)
@@ -465,12 +472,37 @@ def run_order_export_csv(
     return csv_lines(run_weekly_order_export(spark, root, run_date, include_end))
 
 
+def _export_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """``out_dir``, or a new folder for shared work files."""
+    return out_dir or f"{checkpoint_root(spark)}/order-export-{uuid.uuid4().hex}"
+
+
+def run_written_week(
+    spark: SparkSession, root: str, run_date: dt.date | str = EXAMPLE_RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Write last week's export to its dated folder and read it back."""
+    start, end, _ = dates.reporting_week(run_date)
+    return read_csv_export(spark, write_csv_export(run_weekly_order_export(spark, root, run_date), _export_folder(spark, out_dir), start, end))
+
+
+def run_written_backfill(
+    spark: SparkSession, root: str, from_date: dt.date | str = EXAMPLE_BACKFILL_FROM,
+    to_date: dt.date | str = EXAMPLE_BACKFILL_TO, out_dir: str | None = None,
+) -> DataFrame:
+    """Write the export of every week in the range to its own folder and read all of them back."""
+    folder = _export_folder(spark, out_dir)
+    write_backfill(run_order_export_backfill(spark, root, from_date, to_date), folder, from_date, to_date)
+    week = F.regexp_extract(F.col("_metadata.file_path"), "week=([0-9]{8})_", 1)
+    rows = read_csv_export(spark, f"{folder}/week=*")
+    return rows.select(F.to_date(week, "yyyyMMdd").alias("week_start"), *EXPORT_COLUMNS)
+
+
 def run_weekly_order_export_delivery(
     spark: SparkSession, root: str, from_date: dt.date | str = EXAMPLE_DELIVERY_FROM,
     to_date: dt.date | str = EXAMPLE_DELIVERY_TO, out_dir: str | None = None,
 ) -> DataFrame:
     """Deliver the weeks' files to ``out_dir`` (default: a new folder for shared work files) and read them back."""
-    out_dir = out_dir or f"{checkpoint_root(spark)}/order-export-{uuid.uuid4().hex}"
+    out_dir = _export_folder(spark, out_dir)
     deliver_weekly_files(read_tables(spark, root, *EXPORT_TABLES), out_dir, from_date, to_date)
     return delivered_records(spark, out_dir)
 

@@ -39,6 +39,12 @@ def test_matches_reference_sql(spark, medium_dir, con, job, sql):
     assert_same(job(spark, medium_dir), con, sql)
 
 
+def test_written_exports_hold_the_same_rows(spark, small_dir, workdir):
+    small = duck(small_dir)
+    assert_same(export.run_written_week(spark, small_dir, out_dir=workdir), small, export.WEEKLY_ORDER_EXPORT_SQL)
+    assert_same(export.run_written_backfill(spark, small_dir, out_dir=f"{workdir}/weeks"), small, export.ORDER_EXPORT_BACKFILL_SQL)
+
+
 def test_week_bounds():
     for run in ("1998-11-22", "1998-11-23", "1998-11-28"):
         start, end, upper = dates.reporting_week(run)
