@@ -319,13 +319,13 @@ LOG_ERROR_COUNTS_SQL = (
     + "SELECT source, label, COUNT(*) AS events FROM l WHERE label IS NOT NULL GROUP BY source, label"
 )
 
-_ERROR_RANK = "CASE " + " ".join(
+LOG_ERROR_RANK_SQL = "CASE " + " ".join(
     "WHEN regexp_matches(message, '" + pattern.replace("'", "''") + f"') THEN {rank}" for rank, (_, pattern) in enumerate(ERROR_RULES)
 ) + " END"
 
 TASK_ATTEMPT_REPORT_SQL = rf"""
 WITH e AS (
-  SELECT *, string_split(stream, '/') AS names, {_ERROR_RANK} AS rule,
+  SELECT *, string_split(stream, '/') AS names, {LOG_ERROR_RANK_SQL} AS rule,
     TRY_CAST(nullif(regexp_extract(message, '\ATask exited with return code (-?[0-9]{{1,9}})\z', 1), '') AS BIGINT) AS code
   FROM log_events
   WHERE regexp_full_match(stream, 'dag_id=[^/]+/run_id=[^/]+/task_id=[^/]+/attempt=[0-9]{{1,9}}\.log')
