@@ -7,6 +7,7 @@ import json
 import os
 
 from larder.plans import logs
+from larder.sources import catalog
 from larder.streaming import loads as stream_loads
 from larder.streaming import logs as stream_logs
 
@@ -34,18 +35,31 @@ def _land(spark, rows, folder):
 
 
 def test_error_counts_stream_matches_batch_across_restarts(spark, workdir):
-    landing, table, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"
+    landing, ckpt = f"{workdir}/in", f"{workdir}/ckpt"
+    table = f"{catalog.scratch_database(spark, f'{workdir}/db')}.counts"
     _land(spark, EVENTS[:3], f"{landing}/a")
     _run(stream_logs.start_error_counts(spark, landing, table, ckpt, max_files_per_trigger=1))
     _land(spark, EVENTS[3:], f"{landing}/b")
     _run(stream_logs.start_error_counts(spark, landing, table, ckpt, max_files_per_trigger=1))
     _run(stream_logs.start_error_counts(spark, landing, table, ckpt))  # nothing new
-    streamed = {(r.source, r.label): r.events for r in spark.read.parquet(table).collect()}
+    streamed = {(r.source, r.label): r.events for r in spark.table(table).collect()}
     batch = logs.log_error_counts(logs.filter_logs(spark.createDataFrame(EVENTS, LOG_SCHEMA)))
     assert streamed == {(r.source, r.label): r.events for r in batch.collect()}
     assert streamed[("task", "TaskInstanceFailure")] == 2 and streamed[("scheduler", "DagRunFailure")] == 2
 
 
+def test_late_event_joins_incidents_across_restarts(spark, workdir):
+    landing, ckpt = f"{workdir}/in", f"{workdir}/ckpt"
+    table = f"{catalog.scratch_database(spark, f'{workdir}/db')}.incidents"
+    seen = []
+    for minute in (0, 50, 25, 200):
+        event = ("scheduler", f"s{minute}", 40, minute * 60_000, "Marking run r1 failed")
+        _land(spark, [event], f"{landing}/at={minute}")
+        _run(stream_logs.start_failure_incidents(spark, landing, table, ckpt))
+        seen.append(sorted((r.events, r.streams) for r in spark.table(table).collect()))
+    assert seen == [[(1, 1)], [(1, 1), (1, 1)], [(3, 3)], [(1, 1), (3, 3)]]
+
+
 def test_log_shipping_stream_matches_batch(spark, workdir):
     landing, table, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"
     _land(spark, EVENTS[:4], f"{landing}/a")
