@@ -30,7 +30,7 @@ from larder.functions.json import json_text, pairs_last_wins, promote_json_key
 from larder.operators.numbering import assign_batches, global_row_number
 from larder.operators.relational import attach_optional
 from larder.sources import catalog
-from larder.sources.files import relative_path, write_jsonl
+from larder.sources.files import relative_path, write_named_files
 from larder.sources.loads import incremental_load
 from larder.sources.scratch import checkpoint_root
 
@@ -251,13 +251,13 @@ def enrich_batches(
 
 
 def land_enrichment_records(decoded: DataFrame, landing_root: str, run_id: str) -> None:
-    """Write decoded records as JSON lines grouped by run and batch (one folder each)."""
-    rows = decoded.select(
-        F.to_json("record").alias("value"),
-        F.lit(run_id).alias("run_id"),
-        F.col("batch_id").cast("string").alias("batch_id"),
-    )
-    write_jsonl(rows, landing_root, ["run_id", "batch_id"])
+    """Write decoded records as JSON lines in slot order, one file per batch of the run.
+
+    A file appears only when complete, so a load never sees half a batch.
+    """
+    name = F.concat(F.lit(f"parsed_responses_{run_id}_batch"), F.col("batch_id").cast("string"), F.lit(".json"))
+    rows = decoded.select(name.alias("file"), F.col("slot").alias("ord"), F.to_json("record").alias("line"))
+    write_named_files(rows, landing_root)
 
 
 def enrichment_reader(spark: SparkSession, landing_root: str, loaded_at: dt.datetime):
@@ -318,9 +318,9 @@ def customer_enrichment(
 
     Pending lines are numbered and frozen in a work table (dropped when the
     run ends), packed per batch and sent to the service; answers of
-    successful batches are decoded, landed as JSON lines under
-    ``landing_root/run_id=<run>/batch_id=<n>/`` and loaded once into the raw
-    table, whose customer ids are skipped by the next run.
+    successful batches are decoded, landed as one file of JSON lines per
+    batch under ``landing_root`` and loaded once into the raw table, whose
+    customer ids are skipped by the next run.
     """
     work, answers = (f"{work_database}.enrichment_{kind}_{run_id}" for kind in ("work", "results"))
     try:

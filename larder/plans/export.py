@@ -438,6 +438,14 @@ def deliver_weekly_files(
     write_named_files(header.unionByName(body), out_dir)
 
 
+def deliver_week(export: DataFrame, out_dir: str, start: dt.date, end: dt.date) -> None:
+    """Write one week's export as the plain CSV file that the partner receives, in place of the week's earlier file."""
+    file = F.lit(f"Direct_Mail_{start}-{end}.csv").alias("file")
+    header = export.sparkSession.range(1).select(file, F.lit(0).alias("ord"), F.lit(csv_header(export.columns)).alias("line"))
+    body = export.select(file, F.lit(1).alias("ord"), csv_line(export.columns).alias("line"))
+    write_named_files(header.unionByName(body), out_dir)
+
+
 def delivered_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """The records of the delivered files as text, headers included; a record may span lines."""
     options = CSV_WRITE_OPTIONS | {"header": "false", "multiLine": "true", "lineSep": "\n", "nullValue": "\u0000", "emptyValue": ""}
@@ -497,6 +505,16 @@ def run_written_backfill(
     return rows.select(F.to_date(week, "yyyyMMdd").alias("week_start"), *EXPORT_COLUMNS)
 
 
+def run_written_csv(
+    spark: SparkSession, root: str, run_date: dt.date | str = EXAMPLE_RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Deliver last week's CSV file and read its records back, the header among them."""
+    folder = _export_folder(spark, out_dir)
+    start, end, _ = dates.reporting_week(run_date)
+    deliver_week(run_weekly_order_export(spark, root, run_date), folder, start, end)
+    return delivered_records(spark, folder).select(F.col("record").alias("line"))
+
+
 def run_weekly_order_export_delivery(
     spark: SparkSession, root: str, from_date: dt.date | str = EXAMPLE_DELIVERY_FROM,
     to_date: dt.date | str = EXAMPLE_DELIVERY_TO, out_dir: str | None = None,

@@ -40,7 +40,8 @@ from larder.sources.files import (
     infer_table,
     list_files,
     load_by_name,
-    write_jsonl,
+    relative_path,
+    write_named_files,
 )
 from larder.sources.loads import incremental_load
 
@@ -50,8 +51,8 @@ RESPONSE_FILE_PATTERN = r"(.*)CLIENT_OUTPUT_(.*).TXT"
 LANDING_PREFIX = "data_downloads/"
 
 RAW_MAIL_COLUMNS = ("raw_data", "filename", "updated")
-# The folder holding one converted partner file's parts, relative to the converted root.
-OUTPUT_FOLDER = r"^(output_key=[^/]+)/"
+# A converted partner file, relative to the converted root; the load knows it by its path alone.
+OUTPUT_FILE = r"^(.+)$"
 
 # Daily sales projection table, as declared.
 SALES_PROJECTION_SCHEMA = StructType(
@@ -135,18 +136,21 @@ def unprocessed_files(manifest: DataFrame, landed_keys: DataFrame, fetch_all: bo
 def convert_partner_files(
     spark: SparkSession, files: DataFrame, out_dir: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Convert listed files to gzipped JSON lines under ``out_dir``, one folder per output key.
+    """Convert each listed file to one file of gzipped JSON lines, named by its output key under ``out_dir``.
 
     Returns the written records ``(output_key, record)`` read back from the
     files, and the ragged lines ``(output_key, line)`` that were held back.
+    Records keep the order of their lines.  A file without records gives no
+    file.
     """
     parsed = delimited_records(spark, files.select("path"))
     name = F.element_at(F.split("path", "/"), -1)
     keyed = parsed.withColumn("output_key", output_key(F.concat(F.lit(LANDING_PREFIX), name)))
-    good = keyed.where(~F.col("ragged")).select(F.col("record").alias("value"), "output_key")
-    write_jsonl(good, out_dir, ["output_key"])
+    good = keyed.where(~F.col("ragged"))
+    write_named_files(good.select(F.col("output_key").alias("file"), F.col("position").alias("ord"), F.col("record").alias("line")), out_dir, "gzip")
     rejects = keyed.where(F.col("ragged")).select("output_key", "line")
-    written = spark.read.text(out_dir).select("output_key", F.col("value").alias("record"))
+    lines = spark.read.schema("value string").option("recursiveFileLookup", "true").text(out_dir)
+    written = lines.select(relative_path(F.col("_metadata.file_path"), out_dir).alias("output_key"), F.col("value").alias("record"))
     return written, rejects
 
 
@@ -154,10 +158,9 @@ def raw_mail_reader(spark: SparkSession, out_dir: str, loaded_at: dt.datetime):
     """Reader of converted files: one raw row per JSON line with its output key and load time."""
 
     def read(paths: list[str]) -> DataFrame:
-        lines = spark.read.option("basePath", out_dir).text(paths)
-        return lines.select(
+        return spark.read.text(paths).select(
             json_text(F.col("value")).alias("raw_data"),
-            F.col("output_key").alias("filename"),
+            relative_path(F.col("_metadata.file_path"), out_dir).alias("filename"),
             timestamp_literal(loaded_at, ntz=False).alias("updated"),
         )
 
@@ -203,10 +206,10 @@ def mail_response_ingest(
                 catalog.replace_table(keys, landed_table)
     finally:
         todo.unpersist()
-    # Each converted output (one folder per output key) is loaded once, even if converted again.
+    # Each converted file is loaded once, even if converted again.
     incremental_load(
         spark, out_dir, raw_table, raw_mail_reader(spark, out_dir, loaded_at), loaded_at=loaded_at,
-        unit=OUTPUT_FOLDER,
+        unit=OUTPUT_FILE,
     )
     return spark.table(raw_table)
 

@@ -281,21 +281,6 @@ def json_raw_scan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_jsonl(df: DataFrame, out_dir: str, group_by: list[str], mode: str = "overwrite") -> None:
-    """Write JSON text column ``value`` as gzipped JSON lines, one folder per group.
-
-    Dynamic partition overwrite replaces only the groups present in ``df``.
-    """
-    (
-        df.select("value", *group_by)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "gzip")
-        .partitionBy(*group_by)
-        .text(out_dir)
-    )
-
-
 # ---------------------------------------------------------------------------
 # Files with exact names
 # ---------------------------------------------------------------------------
@@ -351,10 +336,11 @@ def delimited_records(spark: SparkSession, files: DataFrame, sep: str = PIPE) ->
     each have their own header.  Values are unquoted ('"' quoting, doubled
     inner quotes); an empty field is "" and never NULL.  Lines whose field
     count differs from the header's come back with ``ragged = true``.
+    ``position`` sorts a file's lines as they stand in it.
     """
     paths = [r.path for r in files.select("path").distinct().collect()]
     if not paths:
-        return spark.createDataFrame([], "path string, record string, ragged boolean, line string")
+        return spark.createDataFrame([], "path string, record string, ragged boolean, line string, position struct<block: bigint, line: bigint>")
     text = numbered_lines(spark, paths)
     heads = first_lines(text)
     body = text.join(heads, "path").where(F.col("_pos") != F.col("_head_pos"))
@@ -368,7 +354,8 @@ def delimited_records(spark: SparkSession, files: DataFrame, sep: str = PIPE) ->
         {"sep": sep, "quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "", "mode": "PERMISSIVE"},
     )
     header = F.split(F.col("_header"), "\\" + sep, -1)
-    parsed = body.select("path", "value", header.alias("_names"), fields.alias("_f"))
+    position = F.struct(F.col("_block").alias("block"), F.col("_pos").alias("line")).alias("position")
+    parsed = body.select("path", "value", header.alias("_names"), fields.alias("_f"), position)
     # Field count from the separators outside quoted sections (the parser turns "" into NULL).
     unquoted = F.regexp_replace(F.col("value"), r'"([^"]|"")*"', "")
     count = F.size(F.split(unquoted, "\\" + sep, -1))
@@ -381,4 +368,5 @@ def delimited_records(spark: SparkSession, files: DataFrame, sep: str = PIPE) ->
         record.alias("record"),
         ragged.alias("ragged"),
         F.col("value").alias("line"),
+        "position",
     )

@@ -48,9 +48,9 @@ def new_files(
     """Landed files under ``root`` (optionally matching ``pattern``) not yet in the ledger.
 
     Files are keyed by relative path and modification time.  With ``unit``
-    (a regex whose first group names the folder a file belongs to), the key
-    is that folder alone: a folder, once loaded, is not loaded again even if
-    its part files are rewritten.
+    (a regex whose first group names the folder a file belongs to, or the
+    file itself), the key is that name alone: what was loaded once is not
+    loaded again even if its files are rewritten.
     """
     files = list_files(spark, root)
     if pattern is not None:

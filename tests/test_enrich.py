@@ -147,6 +147,7 @@ def test_enrichment_run_drops_its_work_table_and_skips_landed(spark, workdir):
     assert sorted(r.batch_id for r in first.collect()) == [0, 1]
     raw = spark.table(f"{db}.responses")
     assert sorted(r.customer_id for r in raw.collect()) == [1, 1, 2, 3]
+    assert {r.filename for r in raw.collect()} == {"parsed_responses_r1_batch0.json", "parsed_responses_r1_batch1.json"}
     second = enrich.customer_enrichment(spark, *args, run_id="r2", loaded_at=dt.datetime(2026, 1, 2), size=2)
     assert second.count() == 0 and spark.table(f"{db}.responses").count() == 4
     names = {t.name for t in spark.catalog.listTables(db)}

@@ -43,6 +43,9 @@ def test_written_exports_hold_the_same_rows(spark, small_dir, workdir):
     small = duck(small_dir)
     assert_same(export.run_written_week(spark, small_dir, out_dir=workdir), small, export.WEEKLY_ORDER_EXPORT_SQL)
     assert_same(export.run_written_backfill(spark, small_dir, out_dir=f"{workdir}/weeks"), small, export.ORDER_EXPORT_BACKFILL_SQL)
+    for _ in range(2):  # the second run replaces the file
+        assert_same(export.run_written_csv(spark, small_dir, out_dir=f"{workdir}/csv"), small, export.ORDER_EXPORT_CSV_SQL)
+    assert [f for f in os.listdir(f"{workdir}/csv") if f.endswith(".csv")] == ["Direct_Mail_2025-06-02-2025-06-08.csv"]
 
 
 def test_week_bounds():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 import os
 
@@ -30,6 +31,8 @@ def test_ingest_quarantines_skips_landed_and_loads_once(spark, workdir):
     rows = run(1).collect()
     assert sorted(json.loads(r.raw_data)["name"] for r in rows) == ["Ann", "B|x"]
     assert {r.filename for r in rows} == {"data_downloads/RESP_CLIENT_OUTPUT_1.gz"}
+    with gzip.open(f"{out}/data_downloads/RESP_CLIENT_OUTPUT_1.gz", "rt") as converted:
+        assert [json.loads(line)["lead_id"] for line in converted] == ["1", "2"]
     assert [r.line for r in spark.table(tables[2]).collect()] == ["3"]
     assert run(2).count() == 2  # nothing new
     _write(f"{inbox}/resp_client_output_2.txt", "lead_id|name\n9|Zoë\n")
