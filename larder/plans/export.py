@@ -446,12 +446,18 @@ def deliver_week(export: DataFrame, out_dir: str, start: dt.date, end: dt.date)
     write_named_files(header.unionByName(body), out_dir)
 
 
-def delivered_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The records of the delivered files as text, headers included; a record may span lines."""
+def delivered_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The delivered files' fields as text, headers included, with ``file_name`` and the ``position`` in it."""
     options = CSV_WRITE_OPTIONS | {"header": "false", "multiLine": "true", "lineSep": "\n", "nullValue": "\u0000", "emptyValue": ""}
     schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
     rows = spark.read.options(**options).option("pathGlobFilter", "Direct_Mail_*.csv").schema(schema).csv(out_dir)
-    return rows.select(F.col("_metadata.file_name").alias("file_name"), csv_line(EXPORT_COLUMNS).alias("record"))
+    # A record may span lines, so one task reads a file from its start to its end.
+    return rows.select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("position"), *EXPORT_COLUMNS)
+
+
+def delivered_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records of the delivered files as text, headers included."""
+    return delivered_rows(spark, out_dir).select("file_name", csv_line(EXPORT_COLUMNS).alias("record"))
 
 
 # ---------------------------------------------------------------------------

@@ -140,17 +140,18 @@ def convert_partner_files(
 
     Returns the written records ``(output_key, record)`` read back from the
     files, and the ragged lines ``(output_key, line)`` that were held back.
-    Records keep the order of their lines.  A file without records gives no
-    file.
+    Records keep the order of their lines.  A file without records gives an
+    empty file.
     """
     parsed = delimited_records(spark, files.select("path"))
     name = F.element_at(F.split("path", "/"), -1)
     keyed = parsed.withColumn("output_key", output_key(F.concat(F.lit(LANDING_PREFIX), name)))
     good = keyed.where(~F.col("ragged"))
-    write_named_files(good.select(F.col("output_key").alias("file"), F.col("position").alias("ord"), F.col("record").alias("line")), out_dir, "gzip")
+    lines = good.select(F.col("output_key").alias("file"), F.col("position").alias("ord"), F.col("record").alias("line"))
+    write_named_files(lines, out_dir, "gzip", [r.output_key for r in files.select("output_key").collect()])
     rejects = keyed.where(F.col("ragged")).select("output_key", "line")
-    lines = spark.read.schema("value string").option("recursiveFileLookup", "true").text(out_dir)
-    written = lines.select(relative_path(F.col("_metadata.file_path"), out_dir).alias("output_key"), F.col("value").alias("record"))
+    landed = spark.read.schema("value string").option("recursiveFileLookup", "true").text(out_dir)
+    written = landed.select(relative_path(F.col("_metadata.file_path"), out_dir).alias("output_key"), F.col("value").alias("record"))
     return written, rejects
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import uuid
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -286,22 +287,31 @@ def json_raw_scan(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def write_named_files(lines: DataFrame, out_dir: str, compression: str = "none") -> None:
+def write_named_files(lines: DataFrame, out_dir: str, compression: str = "none", names: Iterable[str] = ()) -> None:
     """Write rows ``(file, ord, line)`` as one text file per ``file`` under ``out_dir``, in ``ord`` order.
 
     One task sorts and streams the lines of a file; files are written side
     by side.  They get their names by a rename once all are complete: a
     stopped run leaves no partial file, and an earlier file of the same name
-    is replaced in one step.
+    is replaced in one step.  Those of ``names`` that have no lines become
+    empty files.
     """
+    spark = lines.sparkSession
     staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     named = lines.select(F.coalesce("file", F.lit("")).alias("file"), "ord", "line")
     dealt = named.repartition("file").sortWithinPartitions("file", "ord").select("file", "line")
     dealt.write.partitionBy("file").option("compression", compression).text(staging)
-    _put_in_place(lines.sparkSession, staging, out_dir.rstrip("/"))
+    if names:
+        nothing = spark.createDataFrame([], "line string").coalesce(1)
+        nothing.write.option("compression", compression).text(f"{staging}/{_NOTHING}")
+    _put_in_place(spark, staging, out_dir.rstrip("/"), names)
 
 
-def _put_in_place(spark: SparkSession, staging: str, out_dir: str) -> None:
+#: Folder beside the staged files that holds an empty file.
+_NOTHING = "nothing"
+
+
+def _put_in_place(spark: SparkSession, staging: str, out_dir: str, names: Iterable[str]) -> None:
     """Move the only part of each ``file=<name>`` folder to ``out_dir/<name>``; touches metadata only."""
     context = spark.sparkContext
     hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
@@ -310,13 +320,24 @@ def _put_in_place(spark: SparkSession, staging: str, out_dir: str) -> None:
     rename = getattr(hadoop, "Options$Rename")
     replace = context._gateway.new_array(rename, 1)
     replace[0] = rename.OVERWRITE
-    names = hadoop.FileContext.getFileContext(root.toUri() if root.toUri().getScheme() else store.getUri(), conf)
-    for folder in store.listStatus(root):
-        if folder.isDirectory():
-            target = hadoop.Path(f"{out_dir}/{unquote(folder.getPath().getName().partition('=')[2])}")
-            store.mkdirs(target.getParent())
-            (part,) = store.listStatus(folder.getPath())
-            names.rename(part.getPath(), target, replace)
+    context_of = hadoop.FileContext.getFileContext(root.toUri() if root.toUri().getScheme() else store.getUri(), conf)
+
+    def only_part(folder):
+        (part,) = (f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith("part-"))
+        return part
+
+    def place(part, name: str) -> None:
+        target = hadoop.Path(f"{out_dir}/{name}")
+        store.mkdirs(target.getParent())
+        context_of.rename(part, target, replace)
+
+    staged = {unquote(f.getPath().getName().partition("=")[2]): f.getPath() for f in store.listStatus(root) if f.getPath().getName().startswith("file=")}
+    for name, folder in staged.items():
+        place(only_part(folder), name)
+    for name in set(names) - set(staged):
+        copy = hadoop.Path(root, uuid.uuid4().hex)
+        hadoop.FileUtil.copy(store, only_part(hadoop.Path(root, _NOTHING)), store, copy, False, conf)
+        place(copy, name)
     store.delete(root, True)
 
 
