@@ -52,7 +52,7 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     lengths = np.asarray(vectors.value_lengths())
     flat = np.asarray(vectors.flatten()).astype(np.float64)
     if (lengths == width).all():
-        return flat.reshape(-1, width)
+        return flat.reshape(len(lengths), width)
     rows = np.zeros((len(lengths), width))
     for row, end, n in zip(rows, np.cumsum(lengths), lengths, strict=True):
         n_used = min(n, width)
@@ -61,10 +61,10 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 class QueryBlock:
-    """Queries sorted by id, with the range of scores in which each k-th one lies."""
+    """Queries sorted by their row, with the range of scores in which each k-th one lies."""
 
-    def __init__(self, ids: np.ndarray, matrix: np.ndarray, largest: float, k: int):
-        self.ids, self.matrix = ids, matrix
+    def __init__(self, rows: np.ndarray, ids: np.ndarray, matrix: np.ndarray, largest: float, k: int):
+        self.rows, self.ids, self.matrix = rows, ids, matrix
         # No inner product exceeds the product of the norms.
         reach = np.ceil(np.sqrt((matrix**2).sum(axis=1)) * largest) + 1
         self.low, self.high = -reach, reach + 1
@@ -89,8 +89,9 @@ class QueryBlock:
                 part = batch.slice(at, rows)
                 ids, unnamed = np.asarray(part.column(0).fill_null(0)), np.asarray(part.column(0).is_null())
                 found = _matrix(part.column(1), self.matrix.shape[1]) @ self.matrix.T
-                place = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
-                own = np.flatnonzero((self.ids[place] == ids) & ~unnamed)
+                numbers = np.asarray(part.column(2))
+                place = np.minimum(np.searchsorted(self.rows, numbers), len(self.rows) - 1)
+                own = np.flatnonzero(self.rows[place] == numbers)
                 found[own, place[own]] = -np.inf
                 yield ids, unnamed, found
 
@@ -132,8 +133,9 @@ def _reaching(shared, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             kept = best(*(np.concatenate(pair) for pair in zip(kept, new, strict=True)))
         query, ids, unnamed, score = kept
         yield pa.RecordBatch.from_arrays(
-            [pa.array(block.ids[query]), pa.array(ids, mask=unnamed), pa.array(score.astype(np.int64))],
-            ["query_id", "vec_id", "score"],
+            [pa.array(c) for c in (block.rows[query], block.ids[query])]
+            + [pa.array(ids, mask=unnamed), pa.array(score.astype(np.int64))],
+            ["query_row", "query_id", "vec_id", "score"],
         )
 
     return run
@@ -151,8 +153,8 @@ def _search_block(vectors: DataFrame, block: QueryBlock, k: int) -> DataFrame:
         found = above.where((F.col("above") < F.col("missing")) & (F.col("above") + F.col("n") >= F.col("missing")))
         rows = np.array(found.select("query", "bucket", "above").collect(), np.int64).reshape(-1, 3)
         block.narrow(*rows.T)
-    reaching = vectors.mapInArrow(_reaching(broadcast(block), k), "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))
+    reaching = vectors.mapInArrow(_reaching(broadcast(block), k), "query_row bigint, query_id bigint, vec_id bigint, score bigint")
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))
     return freeze(reaching.withColumn("rank", rank).where(F.col("rank") <= k))
 
 
@@ -162,23 +164,24 @@ def search(df: DataFrame, is_query: Column, k: int = TOP, key: str = "vec_id", v
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; all
     others if fewer than k.  ``is_query`` is a condition on column ``id``.
     Vectors are quantized first (see ``quantize``); scores are exact below
-    2**53.  Rows with a query's own id are not among its results; of
-    queries with equal ids one is searched.  Vectors with a null id are found
+    2**53.  A query doesn't find itself, but other rows with its id; each of
+    several queries with one id gets its own ranks.  Vectors with a null id are found
     like others, last among equal scores, but are no queries, since nothing
     would tell whose results they are.  No queries give no rows.
     """
-    vectors = freeze_as_table(quantize(df, key, vector), "vectors")
+    vectors = freeze_as_table(quantize(df, key, vector).withColumn("row", F.monotonically_increasing_id()), "vectors")
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     largest = vectors.agg(F.max(norm)).first()[0] or 0.0
-    queries = vectors.where(is_query & F.col("id").isNotNull()).groupBy("id").agg(F.min("v").alias("v"))
+    queries = vectors.where(is_query & F.col("id").isNotNull()).select("row", "id", "v")
     blocks = -(-queries.count() // QUERY_BLOCK)
     results = []
     for number in range(blocks):
-        rows = sorted(queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).collect())
+        rows = sorted(queries.where(F.pmod(F.xxhash64("row"), F.lit(blocks)) == number).collect())
         if rows:
             width = max(len(row.v) for row in rows)
             matrix = _matrix(pa.array([row.v for row in rows], pa.list_(pa.int64())), width)
-            results.append(_search_block(vectors, QueryBlock(np.array([row.id for row in rows]), matrix, largest, k), k))
+            numbers, ids = (np.array([row[i] for row in rows]) for i in range(2))
+            results.append(_search_block(vectors, QueryBlock(numbers, ids, matrix, largest, k), k))
     if not results:
         return df.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     return reduce(DataFrame.unionByName, results).select("query_id", "rank", "vec_id", "score")

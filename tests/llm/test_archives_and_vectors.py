@@ -80,3 +80,16 @@ def test_vectors_without_an_id_are_found(spark):
     df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").repartition(2)
     found = vector_search.search(df, F.col("id").isNull() | (F.col("id") == 0), k=3).orderBy("rank").collect()
     assert [(r.query_id, r.vec_id, r.score) for r in found] == [(0, None, 3 << 16), (0, 1, 2 << 16), (0, 2, 1 << 16)]
+
+
+def test_rows_with_a_repeated_id_are_told_apart(spark):
+    rows = [(0, [1.0]), (0, [2.0]), (1, [3.0]), (1, [3.0])]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").repartition(3)
+    found = [(r.query_id, r.rank, r.vec_id, r.score >> 16) for r in vector_search.search(df, F.col("id") == 0, k=3).collect()]
+    assert sorted(found) == sorted([(0, 1, 1, 3), (0, 2, 1, 3), (0, 3, 0, 2), (0, 1, 1, 6), (0, 2, 1, 6), (0, 3, 0, 2)])
+
+
+def test_search_with_empty_vectors(spark):
+    df = spark.createDataFrame([(0, []), (1, []), (2, [1.0])], "vec_id bigint, embedding array<float>")
+    found = vector_search.search(df, F.col("id") == 0)
+    assert sorted((r.rank, r.vec_id, r.score) for r in found.collect()) == [(1, 1, 0), (2, 2, 0)]
