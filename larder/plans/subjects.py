@@ -1,4 +1,4 @@
-"""What the business holds about a person outside its tables' normal use: copies for them, and files sent to partners.
+"""Records about a person: copies for them before an erasure, and their removal from files exchanged with partners.
 
 Before an erasure each requester gets a copy of all their records, one file
 per request.  The erasure of tables leaves the files alone that were
