@@ -7,7 +7,18 @@ import io
 
 import pytest
 
-from larder.plans import checks, erasure, export, fields, logs, menu
+from larder.plans import (
+    checks,
+    erasure,
+    export,
+    fields,
+    incidents,
+    logs,
+    menu,
+    profiles,
+    reorders,
+    spells,
+)
 
 JOBS = [
     export.run_weekly_order_export,
@@ -34,6 +45,10 @@ JOBS = [
     checks.run_data_checks,
     fields.run_contact_fields,
     fields.run_log_message_fields,
+    incidents.run_unknown_failures,
+    profiles.run_table_profile,
+    reorders.run_reorder_scores,
+    spells.run_order_spells,
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas")
