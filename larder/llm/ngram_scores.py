@@ -9,24 +9,23 @@ n-gram; it may take a few unseen ones for seen once.
 Counting covers every training text.  Tasks count hashed tokens and pairs
 of tokens in blocks and send sorted arrays, cut by hash into *slices* whose
 number follows the size of the corpus.  Each slice's reducer adds up its
-counts and builds its own part of the filter.  Neighbouring slices form
-*segments* of bounded size; only one segment of token counts and one of the
-filter are broadcast at a time, and the texts are scored once for each pair
-of segments.  A token's share of the score needs only the counts of the
-token and of its pair, so the shares simply add up.
+counts and builds its own part of the filter.
+
+The model stays where its slices are, whatever its size.  Texts are scored
+in blocks: a block asks each slice for the distinct tokens and pairs that
+fall into it, the slice looks them up in its counts and its filter, and the
+answers meet the block's texts again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +38,17 @@ STRENGTH = 64.0
 PROBES = 4
 BITS_PER_ENTRY = 10
 
-#: Bytes of training text per slice, bytes of model per broadcast segment, tokens counted at once.
+#: Bytes of training text per slice, bytes of text scored together, tokens counted and looked up at once.
 SLICE_BYTES = 16 << 20
-SEGMENT_BYTES = 256 << 20
+SEGMENT_BYTES = 4 << 20
 COUNT_TOKENS = 4_000_000
-SCORE_BYTES = 1 << 20
+LOOKUP_TOKENS = 500_000
 
 #: Stands for the end of a text, and for the history of its first word; no word holds a blank.
 END = xxhash.xxh64_intdigest(b" ")
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
-MODEL_SCHEMA = "slice int, tokens binary, counts binary, total bigint, bits binary"
+MODEL_SCHEMA = "slice int, slice_bits int, tokens binary, counts binary, total bigint, bits binary"
 
 
 def token_hashes(text: bytes) -> np.ndarray:
@@ -75,6 +74,21 @@ def _slice_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
 
+def _cut(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
+    """Ascending hashes by slice; a slice may have none."""
+    return np.split(np.arange(len(hashes)), np.searchsorted(_slice_of(hashes, bits), np.arange(1, 1 << bits)))
+
+
+def pack(hashes: np.ndarray) -> bytes:
+    """Ascending hashes as their gaps, equal bytes side by side: most high bytes are zero and compress well."""
+    return np.diff(hashes, prepend=np.zeros(1, np.uint64)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T)
+    return np.cumsum(gaps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def _positions(pairs: np.ndarray, level: int, size: np.ndarray) -> Iterator[np.ndarray]:
     """Bits that stand for (pair, level), within a slice of ``size`` bits."""
     seed = _scramble(pairs + np.uint64(level) * _MIX[:1])
@@ -130,9 +144,8 @@ def train(df: DataFrame, text: str = "text") -> DataFrame:
             parts = []
             for kind, hashes in enumerate((tokens, pair_hashes(tokens))):
                 hashes, counts = np.unique(hashes, return_counts=True)
-                ends = np.searchsorted(_slice_of(hashes, bits), np.arange(1, 1 << bits))
-                cut = zip(np.split(hashes, ends), np.split(counts.astype("<u4"), ends), strict=True)
-                parts += [(i, kind, h.tobytes(), c.tobytes()) for i, (h, c) in enumerate(cut) if len(h)]
+                counts = counts.astype("<u4")
+                parts += [(i, kind, pack(hashes[at]), counts[at].tobytes()) for i, at in enumerate(_cut(hashes, bits)) if len(at)]
             kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
             columns = [pa.array(c, kind) for c, kind in zip(zip(*parts, strict=True), kinds, strict=True)]
             return pa.RecordBatch.from_arrays(columns, ["slice", "kind", "hashes", "counts"])
@@ -152,10 +165,10 @@ def train(df: DataFrame, text: str = "text") -> DataFrame:
         tokens, pairs = Tally(), Tally()
         for part in parts:
             for kind, hashes, counts in zip(part["kind"], part["hashes"], part["counts"], strict=True):
-                (pairs if kind else tokens).add(np.frombuffer(hashes, np.uint64), np.frombuffer(counts, "<u4"))
+                (pairs if kind else tokens).add(unpack(hashes), np.frombuffer(counts, "<u4"))
         known, counts = tokens.total()
-        row = [key[0], known.tobytes(), counts.tobytes(), int(counts.sum()), build_filter(*pairs.total()).tobytes()]
-        yield pd.DataFrame([row], columns=["slice", "tokens", "counts", "total", "bits"])
+        row = [key[0], bits, known.tobytes(), counts.tobytes(), int(counts.sum()), build_filter(*pairs.total()).tobytes()]
+        yield pd.DataFrame([row], columns=["slice", "slice_bits", "tokens", "counts", "total", "bits"])
 
     texts = df.select(F.col(text).cast("binary"))
     counted = texts.mapInArrow(count, "slice int, kind int, hashes binary, counts binary")
@@ -164,7 +177,7 @@ def train(df: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class Segment:
-    """Token counts of some neighbouring slices, the filter of some others, and the model's totals."""
+    """Token counts of some neighbouring slices, the filter of these or others, and the model's totals."""
 
     slice_bits: int
     all_tokens: int
@@ -201,53 +214,32 @@ class Segment:
             levels[left] = level
         return levels
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """This segment's share of each text's tokens, known tokens, base score and score."""
-        hashed = [token_hashes(text) for text in texts]
-        tokens = np.concatenate(hashed)
-        pairs = pair_hashes(tokens)
-        text = np.repeat(np.arange(len(texts)), [len(h) for h in hashed])
-        token_slice, pair_slice = _slice_of(tokens, self.slice_bits), _slice_of(pairs, self.slice_bits)
-        here = (token_slice >= self.token_slices.start) & (token_slice < self.token_slices.stop)
-        here &= (pair_slice >= self.filter_slices.start) & (pair_slice < self.filter_slices.stop)
-        tokens, pairs, text = tokens[here], pairs[here], text[here]
-        counts, levels = self.counts_of(tokens), self.levels_of(pairs)
-        base = (counts + 1) / (self.all_tokens + self.all_types + 1)
-        # Each token is predicted once and is a history once, the end of a text standing before its first word.
-        seen = np.where(levels > 0, np.exp2(levels - 1), 0)
-        share = np.log10(seen + STRENGTH * base) - np.log10(counts + STRENGTH)
-        columns = (np.ones(len(tokens)), counts > 0, np.log10(base), share)
-        return np.stack([np.bincount(text, c, len(texts)) for c in columns], axis=1)
 
+def _segment(row: dict, totals: tuple[int, int, int]) -> Segment:
+    """One slice of the model."""
+    only, bits = range(row["slice"], row["slice"] + 1), np.frombuffer(row["bits"], np.uint8)
+    tokens, counts = np.frombuffer(row["tokens"], np.uint64), np.frombuffer(row["counts"], np.int64)
+    return Segment(*totals, only, only, tokens, counts, bits, np.zeros(1, np.int64), np.array([8 * len(bits)], np.uint64))
 
-def _runs(sizes: dict[int, int], slices: int) -> Iterator[range]:
-    """Neighbouring slices of at most SEGMENT_BYTES together, or one alone."""
+
+def _together(sizes: list[int], most: int) -> Iterator[slice]:
+    """Neighbours of at most ``most`` in all, or one alone."""
     start = held = 0
-    for i in range(slices):
-        if i > start and held + sizes.get(i, 0) > SEGMENT_BYTES:
-            yield range(start, i)
+    for i, size in enumerate(sizes):
+        if i > start and held + size > most:
+            yield slice(start, i)
             start, held = i, 0
-        held += sizes.get(i, 0)
-    yield range(start, slices)
-
-
-def segments(model: DataFrame) -> Iterator[Segment]:
-    """The model in pieces of bounded size: every pair of token counts and filter, loaded one at a time."""
-    index = model.select("slice", F.octet_length("tokens").alias("t"), F.octet_length("bits").alias("f"), "total").collect()
-    slice_bits = max((row.slice for row in index), default=0).bit_length()
-    all_tokens, all_types = sum(row.total for row in index), sum(row.t for row in index) // 8
-    rows = lambda run, *columns: sorted(model.where(F.col("slice").between(run.start, run.stop - 1)).select("slice", *columns).toLocalIterator())
-    for run in _runs({row.slice: 2 * row.t for row in index}, 1 << slice_bits):
-        found = rows(run, "tokens", "counts")
-        tokens = np.frombuffer(b"".join(row.tokens for row in found), np.uint64)
-        counts = np.frombuffer(b"".join(row.counts for row in found), np.int64)
-        for part in _runs({row.slice: row.f for row in index}, 1 << slice_bits):
-            filters = {row.slice: row.bits for row in rows(part, "bits")}
-            bits = [filters.get(i, bytes(8)) for i in part]
-            sizes = np.array([8 * len(b) for b in bits], np.uint64)
-            starts = np.cumsum(sizes).astype(np.int64) - sizes.astype(np.int64)
-            whole = np.frombuffer(b"".join(bits), np.uint8)
-            yield Segment(slice_bits, all_tokens, all_types, run, part, tokens, counts, whole, starts, sizes)
+        held += size
+    yield slice(start, len(sizes))
+
+
+def _look_up(asked: list[bytes], find) -> list[np.ndarray]:
+    """``find`` applied to each array of hashes, many small ones at a time."""
+    found = []
+    for run in _together([len(a) // 8 for a in asked], LOOKUP_TOKENS):
+        hashes = [unpack(a) for a in asked[run]]
+        found += np.split(find(np.concatenate(hashes)), np.cumsum([len(h) for h in hashes])[:-1])
+    return found
 
 
 def score(df: DataFrame, model: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -256,44 +248,57 @@ def score(df: DataFrame, model: DataFrame, key: str = "doc_id", text: str = "tex
     A null text is scored as an empty one, which has one token, its end.
     Without training texts every token is unknown.  Repeated rows stay.
     """
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    schema = f"_key {dict(df.dtypes)[key]}, _hash bigint, " + ", ".join(f"{name} double" for name in names)
-    texts = df.select(F.col(key).alias("_key"), F.col(text).cast("binary").alias("_text"), F.xxhash64(text).alias("_hash"))
-
-    def apply(shared):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sums, block, held = [np.zeros((0, len(names)))], [], 0
-                for value in batch.column(1):
-                    block.append(value.as_py() or b"")
-                    held += len(block[-1])
-                    if held >= SCORE_BYTES:
-                        sums.append(shared.value.score(block))
-                        block, held = [], 0
-                if block:
-                    sums.append(shared.value.score(block))
-                columns = [batch.column(0), batch.column(2), *(pa.array(c) for c in np.concatenate(sums).T)]
-                yield pa.RecordBatch.from_arrays(columns, ["_key", "_hash", *names])
-
-        return run
-
-    passes, train_tokens = [], 0
-    for segment in segments(model):
-        train_tokens = segment.all_tokens
-        shared = SparkContext.getOrCreate().broadcast(segment)
-        passes.append(texts.mapInArrow(apply(shared), schema))
-    # Equal rows are summed together and taken apart again.
-    copies = (F.count(F.lit(1)) / len(passes)).cast("int")
-    sums = reduce(DataFrame.unionByName, passes).groupBy("_key", "_hash").agg(
-        F.array_repeat(F.lit(0), copies).alias("_copies"), *((F.sum(name) / copies).alias(name) for name in names)
+    size = df.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 1)).first()[0] or 0
+    trained = model.agg(F.max("slice_bits"), F.sum("total"), F.sum(F.octet_length("tokens") / 8)).first()
+    slice_bits, all_tokens, all_types = totals = tuple(int(total or 0) for total in trained)
+    block = F.pmod(F.xxhash64(key, text), F.lit(size // SEGMENT_BYTES + 1))
+    texts = df.select(F.col(key).alias("_key"), F.col(text).cast("binary").alias("_text"), block.alias("_block"))
+
+    def hashed(table: pa.Table) -> list[np.ndarray]:
+        return [token_hashes(value.as_py() or b"") for value in table["_text"]]
+
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        tokens = np.concatenate(hashed(table))
+        distinct = np.unique(tokens), np.unique(pair_hashes(tokens))
+        cut = zip(*(_cut(hashes, slice_bits) for hashes in distinct), strict=True)
+        rows = [(i, *(pack(hashes[at]) for hashes, at in zip(distinct, places, strict=True))) for i, places in enumerate(cut) if any(map(len, places))]
+        slices, *asked = zip(*rows, strict=True)
+        columns = {"slice": pa.array(slices, pa.int32()), "_block": pa.array([key[0].as_py()] * len(rows), pa.int64())}
+        return pa.table(columns | {name: pa.array(a, pa.binary()) for name, a in zip(("tokens", "pairs"), asked, strict=True)})
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        tokens, pairs = asked["tokens"].to_pylist(), asked["pairs"].to_pylist()
+        if known.num_rows and len(tokens):
+            segment = _segment(known.to_pylist()[0], totals)
+            counts, levels = _look_up(tokens, segment.counts_of), _look_up(pairs, segment.levels_of)
+        else:
+            counts, levels = ([np.zeros(len(a) // 8, np.int64) for a in kind] for kind in (tokens, pairs))
+        found = {"counts": [c.astype("<i8").tobytes() for c in counts], "levels": [n.astype(np.uint8).tobytes() for n in levels]}
+        columns = {"slice": asked["slice"], "_block": asked["_block"]}
+        return pa.table(columns | {name: pa.array(a, pa.binary()) for name, a in found.items()})
+
+    def add_up(table: pa.Table, answers: pa.Table) -> pa.Table:
+        words = hashed(table)
+        tokens = np.concatenate(words)
+        answers = answers.sort_by("slice")
+        counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), "<i8")[np.unique(tokens, return_inverse=True)[1]]
+        levels = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8)[np.unique(pair_hashes(tokens), return_inverse=True)[1]]
+        base = (counts + 1) / (all_tokens + all_types + 1)
+        # Each token is predicted once and is a history once, the end of a text standing before its first word.
+        seen = np.where(levels > 0, np.exp2(levels.astype(np.float64) - 1), 0)
+        share = np.log10(seen + STRENGTH * base) - np.log10(counts + STRENGTH)
+        lengths = np.array([len(w) for w in words], np.int64)
+        of = np.repeat(np.arange(len(words)), lengths)
+        known, base, share = (np.bincount(of, c, len(words)) for c in (counts > 0, np.log10(base), share))
+        columns = {"n_tokens": lengths, "n_known": known.astype(np.int64), "base_score": base, "score": share}
+        return pa.table({"_key": table["_key"]} | {name: pa.array(c) for name, c in columns.items()})
+
+    asked = texts.groupBy("_block").applyInArrow(ask, "slice int, _block bigint, tokens binary, pairs binary")
+    answers = asked.groupBy("slice").cogroup(model.groupBy("slice")).applyInArrow(answer, "slice int, _block bigint, counts binary, levels binary")
+    scored = texts.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(
+        add_up, f"_key {dict(df.dtypes)[key]}, n_tokens bigint, n_known bigint, base_score double, score double"
     )
-    return sums.select(
-        F.col("_key").alias(key),
-        F.explode("_copies").alias("_copy"),
-        *(F.round(name).cast("bigint").alias(name) for name in names[:2]),
-        F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        *names[2:],
-    ).drop("_copy")
+    return scored.select(F.col("_key").alias(key), "n_tokens", "n_known", F.lit(all_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
 def run_ngram_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

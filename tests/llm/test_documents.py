@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import xxhash
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from larder.llm import language, ngram_scores, quality, sharding, simhash
@@ -140,6 +141,16 @@ def test_scores_add_up_over_segments(spark, texts, no_texts, monkeypatch):
     assert len(unknown) == len(TEXTS) and not any(r.n_known or r.train_tokens for r in unknown)
 
 
+def test_model_stays_out_of_the_driver(texts, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the model grows with the corpus")
+
+    model = ngram_scores.train(texts)
+    monkeypatch.setattr(SparkContext, "broadcast", refuse)
+    monkeypatch.setattr(type(model), "toLocalIterator", refuse)
+    assert ngram_scores.score(texts, model).count() == len(TEXTS)
+
+
 def test_filter_never_loses_a_pair():
     pairs = np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64)
     counts = np.arange(1, 5001)
