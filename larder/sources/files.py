@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import csv
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -291,16 +293,22 @@ def write_named_files(lines: DataFrame, out_dir: str, compression: str = "none",
     """Write rows ``(file, ord, line)`` as one text file per ``file`` under ``out_dir``, in ``ord`` order.
 
     One task sorts and streams the lines of a file; files are written side
-    by side.  They get their names by a rename once all are complete: a
+    by side.  Rows without ``ord`` are streamed unsorted, in any order, so a
+    large file takes no more memory than a small one.  Files get their names by a rename once all are complete: a
     stopped run leaves no partial file, and an earlier file of the same name
     is replaced in one step.  Those of ``names`` that have no lines become
     empty files.
     """
     spark = lines.sparkSession
     staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    named = lines.select(F.coalesce("file", F.lit("")).alias("file"), "ord", "line")
-    dealt = named.repartition("file").sortWithinPartitions("file", "ord").select("file", "line")
-    dealt.write.partitionBy("file").option("compression", compression).text(staging)
+    # A fixed number of tasks: many small files take long to write, though they hold few bytes.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = lines.withColumn("file", F.coalesce("file", F.lit(""))).repartition(tasks, "file")
+    if "ord" in lines.columns:
+        dealt = dealt.sortWithinPartitions("file", "ord")
+    with _open_files(spark, 0 if "ord" in lines.columns else OPEN_FILES):
+        # Tasks move their own files; nobody reads the staging folder before all are done.
+        dealt.select("file", "line").write.partitionBy("file").options(**_TASKS_COMMIT, compression=compression).text(staging)
     if names:
         nothing = spark.createDataFrame([], "line string").coalesce(1)
         nothing.write.option("compression", compression).text(f"{staging}/{_NOTHING}")
@@ -309,6 +317,23 @@ def write_named_files(lines: DataFrame, out_dir: str, compression: str = "none",
 
 #: Folder beside the staged files that holds an empty file.
 _NOTHING = "nothing"
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+#: Files that a task writes side by side before it sorts its lines by file, and renames under way at once.
+OPEN_FILES = 100
+RENAMES = 32
+
+
+@contextmanager
+def _open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let a task write up to ``most`` files side by side instead of sorting its rows by file."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _put_in_place(spark: SparkSession, staging: str, out_dir: str, names: Iterable[str]) -> None:
@@ -328,12 +353,18 @@ def _put_in_place(spark: SparkSession, staging: str, out_dir: str, names: Iterab
 
     def place(part, name: str) -> None:
         target = hadoop.Path(f"{out_dir}/{name}")
-        store.mkdirs(target.getParent())
-        context_of.rename(part, target, replace)
+        # A plain rename is much cheaper, but need not replace a file.
+        if name in present or not store.rename(part, target):
+            context_of.rename(part, target, replace)
 
     staged = {unquote(f.getPath().getName().partition("=")[2]): f.getPath() for f in store.listStatus(root) if f.getPath().getName().startswith("file=")}
-    for name, folder in staged.items():
-        place(only_part(folder), name)
+    present = set()
+    for folder in {name.rpartition("/")[0] for name in {*staged, *names}}:
+        path = hadoop.Path(f"{out_dir}/{folder}" if folder else out_dir)
+        store.mkdirs(path)
+        present |= {f"{folder}/{f.getPath().getName()}".lstrip("/") for f in store.listStatus(path)}
+    with ThreadPoolExecutor(RENAMES) as pool:
+        list(pool.map(lambda item: place(only_part(item[1]), item[0]), staged.items()))
     for name in set(names) - set(staged):
         copy = hadoop.Path(root, uuid.uuid4().hex)
         hadoop.FileUtil.copy(store, only_part(hadoop.Path(root, _NOTHING)), store, copy, False, conf)

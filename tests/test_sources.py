@@ -164,3 +164,20 @@ def test_promote_json_key(spark):
     df = spark.createDataFrame([('{"lead_id": "12"}',), ('{"lead_id": "x"}',), ("{}",), ("nope",), ('{"lead_id": 7}',)], "raw string")
     got = [r.customer_id for r in promote_json_key(df, "raw", "$.lead_id", "bigint", "customer_id").collect()]
     assert got == [12, None, None, None, 7]
+
+
+def test_small_named_files_are_written_by_many_tasks(spark, workdir, monkeypatch):
+    tasks = set()
+    put_in_place = files._put_in_place
+
+    def watch(spark, staging, *args):
+        tasks.update(name.split("-")[1] for _, _, names in os.walk(staging) for name in names if name.startswith("part-"))
+        put_in_place(spark, staging, *args)
+
+    monkeypatch.setattr(files, "_put_in_place", watch)
+    rows = spark.range(80).select(F.concat(F.lit("f"), F.col("id") % 40).alias("file"), F.col("id").alias("ord"), F.col("id").cast("string").alias("line"))
+    for _ in range(2):  # the second time replaces the files
+        files.write_named_files(rows, workdir)
+    assert len(tasks) > 1
+    texts = {name: open(f"{workdir}/{name}").read() for name in os.listdir(workdir) if not name.startswith(".")}
+    assert texts == {f"f{i}": f"{i}\n{i + 40}\n" for i in range(40)}
