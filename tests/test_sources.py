@@ -181,3 +181,12 @@ def test_small_named_files_are_written_by_many_tasks(spark, workdir, monkeypatch
     assert len(tasks) > 1
     texts = {name: open(f"{workdir}/{name}").read() for name in os.listdir(workdir) if not name.startswith(".")}
     assert texts == {f"f{i}": f"{i}\n{i + 40}\n" for i in range(40)}
+
+
+def test_lines_without_an_order_are_streamed_to_their_files(spark, workdir):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(900).select(F.concat(F.lit("in/f"), F.col("id") % 3).alias("file"), F.col("id").cast("string").alias("line"))
+    files.write_named_files(rows, workdir)
+    found = {i: sorted(map(int, open(f"{workdir}/in/f{i}").read().split())) for i in range(3)}
+    assert found == {i: list(range(i, 900, 3)) for i in range(3)}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
