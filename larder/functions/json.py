@@ -45,12 +45,13 @@ def pairs_last_wins(names: Column, values: Column) -> Column:
     """
     n = F.least(F.size(names), F.size(values))
     pairs = F.arrays_zip(F.slice(names, 1, n).alias("name"), F.slice(values, 1, n).alias("value"))
-    return F.filter(
-        pairs,
-        lambda p, i: ~F.exists(
-            F.slice(pairs, i + 2, F.greatest(n - i - 1, F.lit(0))), lambda q: q["name"] == p["name"]
-        ),
-    )
+
+    def last_ones(pairs: Column) -> Column:
+        later = lambda i: F.slice(pairs, i + 2, F.greatest(F.size(pairs) - i - 1, F.lit(0)))
+        return F.filter(pairs, lambda p, i: ~F.exists(later(i), lambda q: q["name"] == p["name"]))
+
+    # The pairs are an element of a list here, since an expression inside a lambda is computed anew for every element.
+    return F.transform(F.array(pairs), last_ones)[0]
 
 
 def promote_json_key(df, column: str, path: str, dtype: str, name: str, strict: bool = False):

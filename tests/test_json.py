@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from larder.functions.json import is_json, json_text, promote_json_key
+from larder.functions.json import is_json, json_text, pairs_last_wins, promote_json_key
 from larder.plans.logs import normalize_logs
 
 VALID = [' {"a": 1} ', '{"a":{"b":1,"b":2}}', '[{"a":1,"a":2}]', '{"a":1,"a":2}', "null", "5", '"x"', "[]", "-1.5e3"]
@@ -35,3 +35,13 @@ def test_log_records_are_always_valid(texts):
     for row in normalize_logs(logs.withColumn("level", F.lit(20).cast("bigint"))).collect():
         record = json.loads(row.record)
         assert "timestamp" in record and (record.get("event") in INVALID + VALID or "a" in record)
+
+
+def test_pairs_are_made_once_and_keep_the_last_value(spark):
+    pairs = pairs_last_wins(F.split("names", ","), F.split("fields", ","))
+    rows = [("a,b,a", "1,2,3"), ("a,b,a", "1,2"), ("a", "1,2"), (None, "1")]
+    records = spark.createDataFrame(rows, "names string, fields string")
+    per_field = records.select(pairs).columns[0].split("lambdafunction(", 1)[1]
+    assert "split(" not in per_field  # else each field splits the record again
+    found = records.select(F.map_from_entries(pairs).alias("m")).collect()
+    assert [r.m for r in found] == [{"b": "2", "a": "3"}, {"a": "1", "b": "2"}, {"a": "1"}, None]
