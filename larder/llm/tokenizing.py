@@ -14,9 +14,11 @@ import re
 import struct
 from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import compress, filterfalse, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +29,9 @@ ENCODE_MANY = Callable[[list[str]], list[bytes]]
 # and characters of text handled at once.
 CACHE_BYTES = 128_000_000
 ENTRY_BYTES = 180
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 2_000_000
+# Words handed to a tokenizer as one text.
+LINE_WORDS = 256
 
 # A space between white space belongs to a run that a tokenizer reads as a whole.
 _INSIDE_RUN = re.compile(r" (?<=\s )\s")
@@ -71,11 +75,13 @@ class PieceCache:
     """Encodes texts piece by piece; pieces start with the space before a word.
 
     A new piece is cut once more where its first letters end, as its word
-    may be known from places with other punctuation.
+    may be known from places with other punctuation.  ``encode_words`` may
+    give a faster way for words of letters alone, each after a space.
     """
 
-    def __init__(self, encode_many: ENCODE_MANY, limit: int = CACHE_BYTES):
+    def __init__(self, encode_many: ENCODE_MANY, limit: int = CACHE_BYTES, encode_words: ENCODE_MANY | None = None):
         self.encode_many = encode_many
+        self.encode_words = encode_words or (lambda words: encode_many([" " + word for word in words]))
         self.words = Cache(limit)
         self.tails = Cache(limit // 4)
 
@@ -86,18 +92,29 @@ class PieceCache:
         whole = new.difference(cut)
         words = list(whole | self.words.unknown(word for word, _ in cut.values()))
         tails = list(self.tails.lacks({tail for _, tail in cut.values()}))
-        self.words.learn(words, self.encode_many([" " + word for word in words]))
+        letters = [word for word in words if word.isalpha()]
+        others = [" " + word for word in words if not word.isalpha()]
+        self.words.learn(letters, self.encode_words(letters))
+        self.words.learn([other[1:] for other in others], self.encode_many(others))
         self.tails.learn(tails, self.encode_many(tails))
         self.words.learn(list(cut), [self.words[word] + self.tails[tail] for word, tail in cut.values()])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text, equal to encoding it whole."""
-        pieces = [[text] if _INSIDE_RUN.search(text) else text.split(" ") for text in texts]
-        firsts = self.encode_many([p[0] for p in pieces])
-        rest = [p[1:] for p in pieces]
-        self._learn(chain.from_iterable(rest))
-        find = self.words.__getitem__
-        return [first + b"".join(map(find, p)) for first, p in zip(firsts, rest, strict=True)]
+        whole = [_INSIDE_RUN.search(text) is not None for text in texts]
+        firsts = self.encode_many([t if run else t.partition(" ")[0] for t, run in zip(texts, whole, strict=True)])
+        split = pc.split_pattern(pa.array(["" if run else t for t, run in zip(texts, whole, strict=True)], pa.large_string()), " ")
+        # Equal pieces of a block are looked up once; ids of first pieces, which follow no space, stand behind the others.
+        pieces = split.values.dictionary_encode()
+        starts = split.offsets.to_numpy()
+        places = pieces.indices.to_numpy().copy()
+        places[starts[:-1]] = len(pieces.dictionary) + np.arange(len(texts))
+        used = np.zeros(len(pieces.dictionary) + len(texts), bool)
+        used[places] = True
+        names = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(compress(names, used.tolist()))
+        ids = pa.array([self.words.get(name, b"") for name in names] + firsts, pa.large_binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(pa.array(places))), pa.scalar(b"", ids.type)).to_pylist()
 
     def encode_array(self, texts: pa.Array) -> Iterator[bytes]:
         """The packed ids of an Arrow array of texts, a bounded block at a time; null counts as empty."""
@@ -128,7 +145,30 @@ def library_cache(definition: str) -> PieceCache:
         found = (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
-    return PieceCache(encode_many)
+    # Tokens that start or end a word tell the words of a line apart.
+    vocabulary = tokenizer.get_vocab()
+    ends_marked = any(token.endswith("</w>") for token in vocabulary)
+    edge = np.zeros(max(vocabulary.values()) + 1, bool)
+    edge[[i for token, i in vocabulary.items() if (token.endswith("</w>") if ends_marked else token.startswith("Ġ"))]] = True
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        found: list[bytes] = []
+        lines = [words[at : at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
+        encoded = tokenizer.encode_batch_fast([" " + " ".join(line) for line in lines], add_special_tokens=False)
+        for line, encoding in zip(lines, encoded, strict=True):
+            ids = np.array(encoding.ids, "<u4")
+            edges = np.flatnonzero(edge[ids])
+            if len(edges) != len(line):
+                # A word has several parts for this tokenizer, or the vocabulary marks none.
+                found += encode_many([" " + word for word in line])
+                continue
+            cuts = (4 * (edges + 1 if ends_marked else edges)).tolist()
+            cuts = [0, *cuts] if ends_marked else [*cuts, 4 * len(ids)]
+            packed = ids.tobytes()
+            found += [packed[a:b] for a, b in pairwise(cuts)]
+        return found
+
+    return PieceCache(encode_many, encode_words=encode_words)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -161,5 +161,20 @@ def test_cache_keeps_to_its_bytes():
         assert held < 2 * 200_000 + 600 * 250
 
 
+@pytest.mark.parametrize("name", [token_files.TOKENIZER, packing.TOKENIZER])
+def test_new_words_are_encoded_in_lines(name):
+    with open(tokenizer_file(name), encoding="utf-8") as file:
+        cache = library_cache.__wrapped__(file.read())
+    alone = []
+    encode_many = cache.encode_many
+    cache.encode_many = lambda texts: alone.extend(texts) or encode_many(texts)
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)] + ["ключ", "鍵", "ǅ", "鍵1", "x\ny", "it's", ""]
+    texts = [" ".join(words), "", "one", " " + " ".join(reversed(words)), "a \n b"]
+    assert [unpack(ids) for ids in cache.encode(texts)] == [library(name).encode(t, add_special_tokens=False).ids for t in texts]
+    assert " waa" not in alone and " 鍵1" in alone
+    # The lower case of the first letter is two characters, and one of them is no letter.
+    assert unpack(cache.encode(["x İzmir yol"])[0]) == library(name).encode("x İzmir yol", add_special_tokens=False).ids
+
+
 def test_vocabulary_folder_is_a_parameter(tmp_path):
     assert tokenizer_file("a.json", str(tmp_path)) == os.path.join(tmp_path, "a.json")
