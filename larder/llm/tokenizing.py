@@ -30,8 +30,9 @@ ENCODE_MANY = Callable[[list[str]], list[bytes]]
 CACHE_BYTES = 128_000_000
 ENTRY_BYTES = 180
 BLOCK_CHARS = 2_000_000
-# Words handed to a tokenizer as one text.
+# Words handed to a tokenizer as one text, and texts encoded at once: what the library returns takes much more room than ids.
 LINE_WORDS = 256
+TEXTS_AT_ONCE = 64
 
 # A space between white space belongs to a run that a tokenizer reads as a whole.
 _INSIDE_RUN = re.compile(r" (?<=\s )\s")
@@ -127,6 +128,8 @@ class PieceCache:
                 yield from self.encode(block)
                 block, size = [], 0
         yield from self.encode(block)
+        # Arrow would keep the room of the largest block for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)
@@ -142,8 +145,11 @@ def library_cache(definition: str) -> PieceCache:
     tokenizer.encode_special_tokens = True
 
     def encode_many(texts: list[str]) -> list[bytes]:
-        found = (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
+        found: list[bytes] = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            encoded = tokenizer.encode_batch_fast(texts[at : at + TEXTS_AT_ONCE], add_special_tokens=False)
+            found += [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in encoded)]
+        return found
 
     # Tokens that start or end a word tell the words of a line apart.
     vocabulary = tokenizer.get_vocab()
@@ -153,9 +159,9 @@ def library_cache(definition: str) -> PieceCache:
 
     def encode_words(words: list[str]) -> list[bytes]:
         found: list[bytes] = []
-        lines = [words[at : at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
-        encoded = tokenizer.encode_batch_fast([" " + " ".join(line) for line in lines], add_special_tokens=False)
-        for line, encoding in zip(lines, encoded, strict=True):
+        for at in range(0, len(words), LINE_WORDS):
+            line = words[at : at + LINE_WORDS]
+            (encoding,) = tokenizer.encode_batch_fast([" " + " ".join(line)], add_special_tokens=False)
             ids = np.array(encoding.ids, "<u4")
             edges = np.flatnonzero(edge[ids])
             if len(edges) != len(line):

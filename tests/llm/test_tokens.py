@@ -7,9 +7,12 @@ import random
 import struct
 from collections import defaultdict
 from functools import cache
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 import tiktoken
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -176,5 +179,30 @@ def test_new_words_are_encoded_in_lines(name):
     assert unpack(cache.encode(["x İzmir yol"])[0]) == library(name).encode("x İzmir yol", add_special_tokens=False).ids
 
 
+def test_encoding_takes_little_memory_besides_the_cache(monkeypatch):
+    sizes, released = [], []
+
+    class Watched:
+        """A tokenizer that notes how many characters it is given at once."""
+
+        def __init__(self, definition):
+            self.inner = Tokenizer.from_str(definition)
+            self.get_vocab = self.inner.get_vocab
+
+        def encode_batch_fast(self, given, **options):
+            sizes.append(sum(map(len, given)))
+            return self.inner.encode_batch_fast(given, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", SimpleNamespace(from_str=Watched))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(True)))
+    with open(tokenizer_file(packing.TOKENIZER), encoding="utf-8") as file:
+        encoder = library_cache.__wrapped__(file.read())
+    letters = [f"x{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(3000)]
+    texts = [f"a{gap}b {'word' * 20} n{i} {word}" for gap in ("  ", " ") for i, word in enumerate(letters)]
+    expected = [library(packing.TOKENIZER).encode(text, add_special_tokens=False).ids for text in texts]
+    assert [unpack(ids) for ids in encoder.encode_array(pa.array(texts))] == expected
+    assert max(sizes) < 10_000 and released
+
+
 def test_vocabulary_folder_is_a_parameter(tmp_path):
     assert tokenizer_file("a.json", str(tmp_path)) == os.path.join(tmp_path, "a.json")
