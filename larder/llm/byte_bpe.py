@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -31,8 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _WORD = 256
-#: What the encoder remembers; texts, ids and decoded bytes of a batch need the rest of a worker's memory.
-CACHE_BYTES = 48_000_000
+#: What the encoder remembers: merging a word again takes far longer than a lookup.
+CACHE_BYTES = 96_000_000
 
 
 class RankQueue:
@@ -143,6 +143,11 @@ def _token_bytes(lines: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in parse_ranks(lines).items()}
 
 
+def _decode(packed: Iterable[bytes], lines: bytes) -> pa.Array:
+    find = _token_bytes(lines).__getitem__
+    return pa.array((b"".join(map(find, memoryview(ids).cast("I"))) for ids in packed), pa.binary())
+
+
 def encode(df: DataFrame, ranks, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add column ``ids``: the packed ids of each whole text.
 
@@ -154,7 +159,8 @@ def encode(df: DataFrame, ranks, text: str = "text", ids: str = "ids") -> DataFr
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(ranks.value)
         for texts in batches:
-            yield pa.array(encoder.encode_array(texts), pa.binary())
+            for packed in encoder.encode_blocks(texts):
+                yield pa.array(packed, pa.binary())
 
     return df.withColumn(ids, encode_texts(F.col(text)))
 
@@ -164,19 +170,36 @@ def decode(df: DataFrame, ranks, ids: str = "ids", decoded: str = "decoded") ->
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        find = _token_bytes(ranks.value).__getitem__
         for packed in batches:
-            values = (value.as_py() or b"" for value in packed)
-            yield pa.array((b"".join(map(find, memoryview(v).cast("I"))) for v in values), pa.binary())
+            yield _decode((value.as_py() or b"" for value in packed), ranks.value)
 
     return df.withColumn(decoded, decode_ids(F.col(ids)))
 
 
+def encode_and_decode(df: DataFrame, ranks, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add the columns of ``encode`` and then ``decode`` in one pass over the texts.
+
+    One Python worker per task does both, a block of texts at a time, so a
+    task holds one encoder and never the ids of a whole batch.
+    """
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(ranks.value)
+        for texts in batches:
+            for packed in encoder.encode_blocks(texts):
+                columns = [pa.array(packed, pa.binary()), _decode(packed, ranks.value)]
+                yield pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+    pairs = df.withColumn("_tokens", both(F.col(text)))
+    return pairs.withColumns({ids: F.col("_tokens.ids"), decoded: F.col("_tokens.decoded")}).drop("_tokens")
+
+
 def run_byte_bpe(spark: SparkSession, tables_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded bytes."""
     ranks = read_ranks(tokenizer_file(RANK_FILE, vocabulary_dir))
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return decode(encode(documents, ranks), ranks).select(
+    return encode_and_decode(documents, ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

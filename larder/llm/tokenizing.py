@@ -14,7 +14,7 @@ import re
 import struct
 from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import lru_cache
-from itertools import compress, filterfalse, pairwise
+from itertools import chain, compress, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -117,7 +117,7 @@ class PieceCache:
         ids = pa.array([self.words.get(name, b"") for name in names] + firsts, pa.large_binary())
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(pa.array(places))), pa.scalar(b"", ids.type)).to_pylist()
 
-    def encode_array(self, texts: pa.Array) -> Iterator[bytes]:
+    def encode_blocks(self, texts: pa.Array) -> Iterator[list[bytes]]:
         """The packed ids of an Arrow array of texts, a bounded block at a time; null counts as empty."""
         block: list[str] = []
         size = 0
@@ -125,12 +125,16 @@ class PieceCache:
             block.append(text.as_py() or "")
             size += len(block[-1])
             if size >= BLOCK_CHARS:
-                yield from self.encode(block)
+                yield self.encode(block)
                 block, size = [], 0
-        yield from self.encode(block)
+        yield self.encode(block)
         # Arrow would keep the room of the largest block for as long as the worker lives.
         pa.default_memory_pool().release_unused()
 
+    def encode_array(self, texts: pa.Array) -> Iterator[bytes]:
+        """The packed ids of each text of an Arrow array."""
+        return chain.from_iterable(self.encode_blocks(texts))
+
 
 @lru_cache(maxsize=2)
 def library_cache(definition: str) -> PieceCache:
@@ -195,6 +199,7 @@ def token_ids(text: Column, definition) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = library_cache(definition.value)
         for texts in batches:
-            yield pa.array(cache.encode_array(texts), pa.binary())
+            for ids in cache.encode_blocks(texts):
+                yield pa.array(ids, pa.binary())
 
     return encode(text)

@@ -76,6 +76,24 @@ def test_encode_and_decode(texts, no_texts, reference):
     assert byte_bpe.encode(no_texts, ranks).count() == 0
 
 
+def test_one_python_step_encodes_and_decodes(texts, no_texts, reference):
+    ranks = byte_bpe.read_ranks(tokenizer_file(byte_bpe.RANK_FILE))
+    both = byte_bpe.encode_and_decode(texts.withColumn("ids", F.lit("old")), ranks).select("text", F.sha2("ids", 256), "ids", "decoded")
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    rows = both.collect()
+    assert sorted(row.text or "" for row in rows) == sorted(text or "" for text in TEXTS)
+    for row in rows:
+        assert unpack(row.ids) == reference[0].encode_ordinary(row.text or "")
+        assert bytes(row.decoded) == (row.text or "").encode()
+    assert byte_bpe.encode_and_decode(no_texts, ranks).count() == 0
+
+
+def test_documents_are_encoded_in_one_python_step(spark, texts, tmp_path):
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    plan = byte_bpe.run_byte_bpe(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_token_files_give_back_every_document(spark, texts, no_texts, monkeypatch):
     monkeypatch.setattr(token_files, "SEGMENT_IDS", 50)
     definition = read_definition(tokenizer_file(token_files.TOKENIZER))
