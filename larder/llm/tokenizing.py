@@ -14,7 +14,8 @@ import re
 import struct
 from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, compress, filterfalse, pairwise
+from itertools import chain, filterfalse, pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ TEXTS_AT_ONCE = 64
 _INSIDE_RUN = re.compile(r" (?<=\s )\s")
 # Latin letters and an ASCII character that is none: tokenizers always split between them.
 _WORD_AND_TAIL = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([\x00-@\[-`{-\x7f].*)", re.DOTALL)
+# Marks that join with some small letters but not with their capitals: texts with them keep their capitals.
+_JOINING_MARKS = "[\u0300-\u036f]"
 
 
 class Cache(dict):
@@ -56,17 +59,19 @@ class Cache(dict):
         self.update(zip(keys, values, strict=True))
         self.size += ENTRY_BYTES * len(keys) + sum(map(len, keys)) + sum(map(len, values))
 
-    def unknown(self, keys: Iterable[str]) -> set[str]:
-        """Keys without an entry; unlike a set's ``difference``, this never walks through all entries."""
-        return set(filterfalse(self.__contains__, keys))
-
-    def lacks(self, keys: Iterable[str]) -> set[str]:
-        """Make room, bring back older entries among ``keys`` and return those that are unknown."""
+    def make_room(self) -> None:
+        """Let a full cache grow old; what is not asked for until the next time is dropped."""
         if self.size > self.limit:
             self.older = dict(self)
             self.clear()
             self.size = 0
-        absent = self.unknown(keys)
+
+    def lacks(self, keys: Iterable[str]) -> set[str]:
+        """Bring back older entries among ``keys`` and return those that are unknown.
+
+        Unlike a set's ``difference``, this never walks through all entries.
+        """
+        absent = set(filterfalse(self.__contains__, keys))
         back = absent.intersection(self.older) if self.older else set()
         self.learn(back, [self.older[key] for key in back])
         return absent - back
@@ -77,24 +82,27 @@ class PieceCache:
 
     A new piece is cut once more where its first letters end, as its word
     may be known from places with other punctuation.  ``encode_words`` may
-    give a faster way for words of letters alone, each after a space.
+    give a faster way for words of letters alone, each after a space.  With
+    ``lower``, for tokenizers that ignore case, A-Z and a-z share entries.
     """
 
-    def __init__(self, encode_many: ENCODE_MANY, limit: int = CACHE_BYTES, encode_words: ENCODE_MANY | None = None):
+    def __init__(
+        self, encode_many: ENCODE_MANY, limit: int = CACHE_BYTES, encode_words: ENCODE_MANY | None = None, lower: bool = False
+    ):
         self.encode_many = encode_many
         self.encode_words = encode_words or (lambda words: encode_many([" " + word for word in words]))
+        self.lower = lower
         self.words = Cache(limit)
         self.tails = Cache(limit // 4)
 
     def _learn(self, pieces: Iterable[str]) -> None:
         new = self.words.lacks(pieces)
-        found = [m for m in map(_WORD_AND_TAIL.fullmatch, new) if m]
-        cut = {m[0]: m.groups() for m in found}
-        whole = new.difference(cut)
-        words = list(whole | self.words.unknown(word for word, _ in cut.values()))
-        tails = list(self.tails.lacks({tail for _, tail in cut.values()}))
-        letters = [word for word in words if word.isalpha()]
-        others = [" " + word for word in words if not word.isalpha()]
+        cut = {m[0]: m.groups() for m in map(_WORD_AND_TAIL.fullmatch, filterfalse(str.isalpha, new)) if m}
+        words = new.difference(cut) | self.words.lacks(word for word, _ in cut.values())
+        self.tails.make_room()
+        tails = list(self.tails.lacks(tail for _, tail in cut.values()))
+        letters = list(filter(str.isalpha, words))
+        others = [" " + word for word in filterfalse(str.isalpha, words)]
         self.words.learn(letters, self.encode_words(letters))
         self.words.learn([other[1:] for other in others], self.encode_many(others))
         self.tails.learn(tails, self.encode_many(tails))
@@ -104,7 +112,10 @@ class PieceCache:
         """The packed ids of each text, equal to encoding it whole."""
         whole = [_INSIDE_RUN.search(text) is not None for text in texts]
         firsts = self.encode_many([t if run else t.partition(" ")[0] for t, run in zip(texts, whole, strict=True)])
-        split = pc.split_pattern(pa.array(["" if run else t for t, run in zip(texts, whole, strict=True)], pa.large_string()), " ")
+        rest = pa.array(["" if run else t for t, run in zip(texts, whole, strict=True)], pa.large_string())
+        if self.lower:
+            rest = pc.if_else(pc.match_substring_regex(rest, _JOINING_MARKS), rest, pc.ascii_lower(rest))
+        split = pc.split_pattern(rest, " ")
         # Equal pieces of a block are looked up once; ids of first pieces, which follow no space, stand behind the others.
         pieces = split.values.dictionary_encode()
         starts = split.offsets.to_numpy()
@@ -112,9 +123,15 @@ class PieceCache:
         places[starts[:-1]] = len(pieces.dictionary) + np.arange(len(texts))
         used = np.zeros(len(pieces.dictionary) + len(texts), bool)
         used[places] = True
+        used = used.tolist()
         names = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(compress(names, used.tolist()))
-        ids = pa.array([self.words.get(name, b"") for name in names] + firsts, pa.large_binary())
+        self.words.make_room()
+        found = list(map(self.words.get, names))
+        new = [k for k, ids in enumerate(found) if ids is None and used[k]]
+        self._learn([names[k] for k in new])
+        for k in new:
+            found[k] = self.words[names[k]]
+        ids = pa.array(found + firsts, pa.large_binary())
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(pa.array(places))), pa.scalar(b"", ids.type)).to_pylist()
 
     def encode_blocks(self, texts: pa.Array) -> Iterator[list[bytes]]:
@@ -178,7 +195,8 @@ def library_cache(definition: str) -> PieceCache:
             found += [packed[a:b] for a, b in pairwise(cuts)]
         return found
 
-    return PieceCache(encode_many, encode_words=encode_words)
+    ignores_case = encode_many(list(ascii_uppercase)) == encode_many(list(ascii_lowercase))
+    return PieceCache(encode_many, encode_words=encode_words, lower=ignores_case)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

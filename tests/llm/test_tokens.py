@@ -197,6 +197,20 @@ def test_new_words_are_encoded_in_lines(name):
     assert unpack(cache.encode(["x İzmir yol"])[0]) == library(name).encode("x İzmir yol", add_special_tokens=False).ids
 
 
+def test_words_in_capitals_are_encoded_once():
+    with open(tokenizer_file(packing.TOKENIZER), encoding="utf-8") as file:
+        cache = library_cache.__wrapped__(file.read())
+    learned = []
+    encode_words = cache.encode_words
+    cache.encode_words = lambda words: learned.extend(words) or encode_words(words)
+    # Small h, t, w and j join with the marks that follow; their capitals don't.
+    texts = ["a Zebra zebra ZEBRA, zEBRA", "a H\u0331 T\u0308a W\u030a J\u030c H\u0325\u0331 h\u0331", "a IT'S it's É é İ"]
+    assert [unpack(ids) for ids in cache.encode(texts)] == [
+        library(packing.TOKENIZER).encode(text, add_special_tokens=False).ids for text in texts
+    ]
+    assert [word for word in learned if word.lower() == "zebra"] == ["zebra"]
+
+
 def test_encoding_takes_little_memory_besides_the_cache(monkeypatch):
     sizes, released = [], []
 
